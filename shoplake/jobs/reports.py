@@ -22,6 +22,7 @@ from shoplake.plans.revenue import (
 )
 from shoplake.plans.silver import latest_rates
 from shoplake.sources.feeds import rate_lines
+from shoplake.jobs.sql_fragments import CURRENT_ORDERS, PRICED_ORDERS, RATE_LINES, with_ctes
 from shoplake.sources.tables import feeds
 
 # The span of days the feeds cover.
@@ -340,3 +341,95 @@ def approx_order_amount_quantiles(spark: SparkSession, root: str, accuracy: int
         F.col("q")[2].cast("decimal(10,2)").alias("p99"),
     )
 
+
+
+# Reference SQL (DuckDB) stating the results of the reports above.
+
+REVENUE_BY_CURRENCY_DAY_SQL = with_ctes(CURRENT_ORDERS, RATE_LINES, PRICED_ORDERS) + """
+SELECT order_day, currency, count(*) AS orders,
+       CAST(sum(total_amount) AS DECIMAL(38, 2)) AS amount_original,
+       count(*) FILTER (WHERE usd_cents IS NULL) AS unconverted,
+       CAST(coalesce(sum(usd_cents), 0) AS DECIMAL(38, 0)) * 0.01 AS revenue_usd
+FROM priced GROUP BY ALL
+"""
+
+REVENUE_BY_STATUS_PAYMENT_SQL = with_ctes(CURRENT_ORDERS, RATE_LINES, PRICED_ORDERS) + """
+SELECT order_day, status, payment_method, count(*) AS orders,
+       count(*) FILTER (WHERE usd_cents IS NULL) AS unconverted,
+       CAST(coalesce(sum(usd_cents), 0) AS DECIMAL(38, 0)) * 0.01 AS revenue_usd
+FROM priced GROUP BY ALL
+"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = with_ctes(CURRENT_ORDERS, RATE_LINES, PRICED_ORDERS) + """
+SELECT customer_id, count(*) AS orders,
+       CAST(coalesce(sum(usd_cents), 0) AS DECIMAL(38, 0)) * 0.01 AS revenue_usd,
+       count(*) FILTER (WHERE usd_cents IS NULL) AS unconverted,
+       min(order_time) AS first_order, max(order_time) AS last_order
+FROM priced GROUP BY ALL
+"""
+
+UNCONVERTED_ORDERS_SQL = with_ctes(CURRENT_ORDERS, RATE_LINES) + """
+SELECT o.order_id, o.order_day, o.currency,
+       CASE WHEN o.order_day IS NULL THEN 'null_date'
+            WHEN r.currency IS NULL THEN 'no_rate'
+            WHEN r.exchange_rate_to_usd IS NULL THEN 'null_rate'
+            ELSE 'zero_rate' END AS reason
+FROM orders o
+LEFT JOIN (SELECT * FROM silver_rates WHERE rate_date IS NOT NULL AND currency IS NOT NULL) r
+  ON r.rate_date = o.order_day AND r.currency = o.currency
+WHERE o.currency <> 'USD'
+  AND (o.order_day IS NULL OR r.currency IS NULL OR r.exchange_rate_to_usd IS NULL OR r.exchange_rate_to_usd = 0)
+"""
+
+REVENUE_ROLLUP_CALENDAR_SQL = with_ctes(CURRENT_ORDERS, RATE_LINES, PRICED_ORDERS) + """
+SELECT CASE grouping(year, quarter, month) WHEN 0 THEN 'month' WHEN 1 THEN 'quarter' WHEN 3 THEN 'year'
+            ELSE 'total' END AS level,
+       year, quarter, month, count(*) AS orders,
+       CAST(coalesce(sum(usd_cents), 0) AS DECIMAL(38, 0)) * 0.01 AS revenue_usd
+FROM (SELECT CAST(year(order_day) AS INTEGER) AS year, CAST(quarter(order_day) AS INTEGER) AS quarter,
+             CAST(month(order_day) AS INTEGER) AS month, usd_cents
+      FROM priced WHERE order_day IS NOT NULL)
+GROUP BY ROLLUP (year, quarter, month)
+"""
+
+TOP_CUSTOMERS_BY_MONTH_SQL = with_ctes(CURRENT_ORDERS, RATE_LINES, PRICED_ORDERS) + """
+SELECT month, CAST(rank AS INTEGER) AS rank, customer_id, revenue_usd, orders FROM (
+    SELECT *, row_number() OVER (PARTITION BY month ORDER BY revenue_usd DESC, customer_id) AS rank FROM (
+        SELECT CAST(date_trunc('month', order_day) AS DATE) AS month, customer_id,
+               CAST(sum(usd_cents) AS DECIMAL(38, 0)) * 0.01 AS revenue_usd, count(*) AS orders
+        FROM priced WHERE usd_cents IS NOT NULL AND order_day IS NOT NULL GROUP BY ALL))
+WHERE rank <= 5
+"""
+
+ROLLING_7DAY_REVENUE_SQL = with_ctes(CURRENT_ORDERS, RATE_LINES, PRICED_ORDERS) + """
+, daily AS (
+    SELECT order_day AS day, coalesce(sum(usd_cents), 0) AS cents FROM priced WHERE order_day IS NOT NULL GROUP BY 1
+), days AS (
+    SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM daily
+)
+SELECT d.day,
+       CAST(coalesce(x.cents, 0) AS DECIMAL(38, 0)) * 0.01 AS revenue_usd,
+       CAST(coalesce((SELECT sum(cents) FROM daily y WHERE y.day BETWEEN d.day - 6 AND d.day), 0)
+            AS DECIMAL(38, 0)) * 0.01 AS revenue_7d
+FROM days d LEFT JOIN daily x ON x.day = d.day
+"""
+
+CURRENCY_MIX_WEEKLY_SQL = with_ctes(CURRENT_ORDERS) + """
+SELECT week, currency, orders, orders / sum(orders) OVER (PARTITION BY week) AS share FROM (
+    SELECT CAST(date_trunc('week', order_day) AS DATE) AS week, currency, count(*) AS orders
+    FROM orders WHERE order_day IS NOT NULL GROUP BY ALL)
+"""
+
+HOURLY_ORDER_PROFILE_SQL = with_ctes(CURRENT_ORDERS) + """
+SELECT strftime(order_time, '%a') AS weekday, CAST(hour(order_time) AS INTEGER) AS hour,
+       count(*) AS orders, count(DISTINCT order_day) AS days
+FROM orders WHERE order_time IS NOT NULL GROUP BY ALL
+"""
+
+RESTATED_RATES_SQL = with_ctes(RATE_LINES) + """
+SELECT rate_date, currency, count(*) AS versions,
+       arg_min_null(exchange_rate_to_usd, (event_date, landed_at, line_no)) AS first_rate,
+       arg_max_null(exchange_rate_to_usd, (event_date, landed_at, line_no)) AS final_rate
+FROM typed_rates WHERE rate_date IS NOT NULL AND currency IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT file_id) > 1
+"""

@@ -24,6 +24,7 @@ from shoplake.plans.gold import (
 from shoplake.plans.revenue import silver_rates_all, star_revenue_by_day, usd_value
 from shoplake.plans.silver import latest_orders, readable_clicks, type_clicks, type_orders
 from shoplake.sources.feeds import click_records
+from shoplake.jobs.sql_fragments import CURRENT_ORDERS, RATE_LINES, with_ctes
 from shoplake.sources.tables import feeds
 
 
@@ -179,3 +180,36 @@ def insert_orders_if_absent(spark: SparkSession, root: str) -> DataFrame:
     return earliest.select(
         "order_id", "customer_id", "order_date", "total_amount", "currency", "status", "payment_method", "event_date"
     )
+
+
+# Reference SQL (DuckDB) stating the results of some jobs above.
+
+DAILY_REVENUE_USD_SQL = with_ctes(CURRENT_ORDERS, RATE_LINES) + """
+, fact AS (
+    SELECT order_id, currency, total_amount, strftime(order_day, '%Y-%m-%d') AS date_id,
+           md5(coalesce(strftime(order_day, '%Y-%m-%d'), '__null__') || '-' || coalesce(currency, '__null__')) AS rate_sk
+    FROM orders
+), dim AS (
+    SELECT rate_sk, exchange_rate_to_usd FROM (
+        SELECT *, row_number() OVER (PARTITION BY rate_sk ORDER BY event_date DESC, exchange_rate_to_usd DESC NULLS LAST) AS rn
+        FROM (SELECT md5(coalesce(strftime(rate_date, '%Y-%m-%d'), '__null__') || '-' || coalesce(currency, '__null__')) AS rate_sk,
+                     exchange_rate_to_usd, event_date FROM silver_rates))
+    WHERE rn = 1
+), priced AS (
+    SELECT f.*, CASE WHEN f.currency = 'USD' THEN CAST(f.total_amount * 100 AS HUGEINT)
+             WHEN d.exchange_rate_to_usd IS NULL OR d.exchange_rate_to_usd = 0 THEN NULL
+             ELSE (2 * CAST(f.total_amount * 100 AS HUGEINT) * 10000 + CAST(d.exchange_rate_to_usd * 10000 AS HUGEINT))
+                  // (2 * CAST(d.exchange_rate_to_usd * 10000 AS HUGEINT)) END AS usd_cents
+    FROM fact f LEFT JOIN dim d USING (rate_sk)
+)
+SELECT date_id, count(*) AS order_count, count(*) FILTER (WHERE usd_cents IS NULL) AS unconverted_count,
+       CAST(coalesce(sum(usd_cents), 0) AS DECIMAL(38, 0)) * 0.01 AS revenue_usd
+FROM priced GROUP BY ALL
+"""
+
+INSERT_ORDERS_IF_ABSENT_SQL = """
+SELECT order_id, customer_id, order_date, total_amount, currency, status, payment_method, event_date FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY event_date, landed_at, file_name) AS rn
+    FROM order_feed)
+WHERE rn = 1
+"""
