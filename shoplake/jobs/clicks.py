@@ -288,3 +288,26 @@ def click_to_order_attribution(spark: SparkSession, root: str, window_minutes: i
         (F.timestamp_diff("MICROSECOND", "checkout_time", "order_time") / F.lit(60_000_000.0)).alias("minutes_before"),
         F.col("checkout_time").isNotNull().alias("attributed"),
     )
+
+
+def quarantine_bad_clicks(spark: SparkSession, root: str) -> DataFrame:
+    """Click records whose time text cannot be read, and app files that are not one valid JSON array."""
+    from shoplake.plans.silver import unreadable_clicks
+    from shoplake.sources.feeds import invalid_click_files
+
+    click_events, click_payloads = _clicks(spark, root)
+    bad = unreadable_clicks(click_records(click_events, click_payloads)).select(
+        "source", "file_name", "timestamp", F.lit("bad_timestamp").alias("reason")
+    )
+    files = invalid_click_files(click_payloads).select(
+        F.lit("arrays").alias("source"), "file_name", F.lit(None).cast("string").alias("timestamp"),
+        F.lit("invalid_json").alias("reason"),
+    )
+    return bad.unionByName(files)
+
+
+def split_clicks(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Readable and quarantined click records, to be written apart."""
+    from shoplake.plans.silver import readable_clicks, unreadable_clicks
+
+    return readable_clicks(records), unreadable_clicks(records)
