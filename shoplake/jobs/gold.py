@@ -62,9 +62,93 @@ def table_summary(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFram
     )
 
 
+# Partition column of each stored table (None: written whole).
+STORED_PARTITIONING = {
+    "silver_orders": "event_date",
+    "silver_clickstream": "event_date",
+    "silver_exchange_rate": "event_date",
+    "dim_customer": None,
+    "dim_date": None,
+    "dim_exchange_rates": "event_date",
+    "fact_orders": "event_date",
+    "fact_clickstream": "event_date",
+}
+
+
+def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], warehouse_root: str) -> dict[str, DataFrame]:
+    """Write tables to the warehouse by whole-partition replacement and return them read back.
+
+    Publishing the same tables again rewrites the same partitions with the same
+    rows, so a publish stopped part-way is completed by running it again.
+    """
+    from shoplake.plans.storage import Warehouse
+
+    wh = Warehouse(spark, warehouse_root)
+    for name, df in tables.items():
+        part = STORED_PARTITIONING[name]
+        if part is None:
+            wh.overwrite(name, df)
+        else:
+            wh.replace_partitions(name, df, part)
+    return {name: wh.read(name) for name in tables}
+
+
+def replay_into_warehouse(spark: SparkSession, root: str, warehouse_root: str) -> dict[str, DataFrame]:
+    """Write every table as it stands after the last landing day's run; silver first, facts from stored silver.
+
+    Parsing happens once: the facts are projections of the stored silver tables,
+    and only the dimensions, whose history depends on which run saw a row, are
+    derived from the tagged raw feeds.
+    """
+    from shoplake.plans.gold import click_fact_rows, order_fact_rows
+
+    order_feed, click_events, click_payloads, rate_files = feeds(
+        spark, root, "order_feed", "click_events", "click_payloads", "rate_files"
+    )
+    stored = publish_tables(
+        spark,
+        {
+            "silver_orders": history.silver_orders_final(order_feed),
+            "silver_clickstream": history.silver_clickstream_final(click_events, click_payloads),
+            "silver_exchange_rate": history.silver_rates_final(rate_files),
+        },
+        warehouse_root,
+    )
+    stored.update(
+        publish_tables(
+            spark,
+            {
+                "dim_customer": history.dim_customer_final(order_feed, click_events, click_payloads),
+                "dim_date": dim_date(spark),
+                "dim_exchange_rates": history.dim_exchange_rates_final(rate_files),
+                "fact_orders": order_fact_rows(stored["silver_orders"]),
+                "fact_clickstream": click_fact_rows(stored["silver_clickstream"]),
+            },
+            warehouse_root,
+        )
+    )
+    return stored
+
+
 def daily_refresh_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Rows and failing checks per table after the daily chain has run for every landing day."""
-    return table_summary(spark, replayed_tables(spark, root))
+    """Rows and failing checks per table after the daily chain has run for every landing day.
+
+    The tables are computed as they stand after the last landing day's run (one
+    pass over the history), written to a warehouse under the checkpoint folder,
+    and summarized from storage.
+    """
+    from shoplake.session import work_dir
+
+    return table_summary(spark, replay_into_warehouse(spark, root, work_dir(spark, "warehouse")))
+
+
+def resume_daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """As :func:`daily_refresh_summary`, run twice into one warehouse: the repeat changes nothing."""
+    from shoplake.session import work_dir
+
+    target = work_dir(spark, "warehouse")
+    replay_into_warehouse(spark, root, target)
+    return table_summary(spark, replay_into_warehouse(spark, root, target))
 
 
 def full_rebuild(spark: SparkSession, root: str) -> DataFrame:
