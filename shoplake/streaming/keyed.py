@@ -1,0 +1,88 @@
+"""A keyed table that micro-batches merge into, rewriting only the hash buckets they touch.
+
+Rows are stored under ``<path>/bucket=<n>/`` by a hash of the key, so a key
+never moves between partitions and a merge replaces only the buckets holding
+the batch's keys. The merged content is checkpointed before it overwrites its
+own buckets. Merges are written so that replaying a micro-batch after a
+restart gives the same table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class KeyedTable:
+    """Rows stored by hash bucket of ``keys``; every rewritten bucket carries the id of the batch that wrote it."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 16):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.buckets = buckets
+
+    def bucket_of(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def _stored(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return None
+
+    def read(self) -> DataFrame | None:
+        df = self._stored()
+        return None if df is None else df.drop("bucket", "_batch")
+
+    def merge(
+        self, batch: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame], batch_id: int
+    ) -> None:
+        """Replace the touched buckets with ``combine(existing rows of those buckets, batch)``.
+
+        Buckets already stamped with ``batch_id`` were written by an earlier
+        attempt of this micro-batch and are left alone, so a replayed batch is
+        applied once.
+        """
+        batch = batch.withColumn("bucket", self.bucket_of())
+        touched = {r[0] for r in batch.select("bucket").distinct().collect()}
+        stored = self._stored()
+        if stored is not None and touched:
+            done = {
+                r[0]
+                for r in stored.where(F.col("bucket").isin(list(touched)))
+                .groupBy("bucket")
+                .agg(F.max("_batch").alias("b"))
+                .where(F.col("b") == batch_id)
+                .collect()
+            }
+            touched -= done
+        if not touched:
+            return
+        batch = batch.where(F.col("bucket").isin(list(touched)))
+        existing = None if stored is None else stored.where(F.col("bucket").isin(list(touched))).drop("bucket", "_batch")
+        merged = combine(existing, batch.drop("bucket"))
+        merged = merged.withColumn("bucket", self.bucket_of()).withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        merged = merged.checkpoint(eager=True)
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
+            self.path
+        )
+
+
+def replace_by_key(keys: Sequence[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
+    """Combine rule: batch rows replace stored rows of equal key (NULL-safe key equality)."""
+
+    def combine(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
+        if existing is None:
+            return batch
+        cond = None
+        for k in keys:
+            c = existing[k].eqNullSafe(batch[k])
+            cond = c if cond is None else cond & c
+        kept = existing.join(batch.select(*keys), cond, "left_anti")
+        return kept.unionByName(batch)
+
+    return combine
