@@ -39,14 +39,34 @@ def replayed_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
+def gold_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The five gold tables after the last daily run, each computed once and checkpointed.
+
+    The checks read each table several times; checkpointing to the shared
+    checkpoint folder computes every table once and survives executor loss.
+    """
+    order_feed, click_events, click_payloads, rate_files = feeds(
+        spark, root, "order_feed", "click_events", "click_payloads", "rate_files"
+    )
+    from shoplake.plans.gold import click_fact_rows, order_fact_rows
+
+    return {
+        "dim_customer": history.dim_customer_final(order_feed, click_events, click_payloads).checkpoint(),
+        "dim_date": dim_date(spark),
+        "dim_exchange_rates": history.dim_exchange_rates_final(rate_files).checkpoint(),
+        "fact_orders": order_fact_rows(history.silver_orders_final(order_feed)).checkpoint(),
+        "fact_clickstream": click_fact_rows(history.silver_clickstream_final(click_events, click_payloads)).checkpoint(),
+    }
+
+
 def gold_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The 18 declared star checks after the last daily run, with failures and pass flags."""
-    return quality_report(spark, replayed_tables(spark, root))
+    return quality_report(spark, gold_tables(spark, root))
 
 
 def quality_offending_rows(spark: SparkSession, root: str) -> DataFrame:
     """For each failing star check, the offending values and how many rows carry each."""
-    return offending_values(replayed_tables(spark, root))
+    return offending_values(gold_tables(spark, root))
 
 
 def table_summary(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:

@@ -22,7 +22,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.operators.sizing import broadcast_if_small
 
 
 def high_water_mark(target: DataFrame | None, col: str = "event_date") -> dt.date | None:
@@ -93,6 +92,17 @@ def run_marks(rows: DataFrame, landed_col: str = "landed_at", event_col: str = "
     )
 
 
+def collect_marks(marks: DataFrame) -> DataFrame:
+    """The per-landing-day marks as a small literal table, computed once.
+
+    The schedule has one row per landing day, so it is bounded by the calendar,
+    not by the data; collecting it proves its size and avoids recomputing the
+    aggregate in every join that uses it.
+    """
+    rows = marks.select("landing_day", "mark_before", "mark_after").collect()
+    return marks.sparkSession.createDataFrame(rows, "landing_day date, mark_before date, mark_after date")
+
+
 def replay_runs(
     rows: DataFrame,
     landed_col: str = "landed_at",
@@ -106,9 +116,8 @@ def replay_runs(
     """
     if marks is None:
         marks = run_marks(rows, landed_col, event_col)
+    schedule = F.broadcast(collect_marks(marks).select("landing_day", "mark_before"))
     tagged = rows.withColumn("landing_day", landing_day(landed_col))
-    joined = tagged.join(
-        broadcast_if_small(marks.select("landing_day", "mark_before")), "landing_day", "left"
-    )
+    joined = tagged.join(schedule, "landing_day", "left")
     loaded = F.col("mark_before").isNull() | (F.col(event_col) > F.col("mark_before"))
     return joined.withColumn("loaded", loaded)

@@ -14,6 +14,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap on a side that
     turns out to be large; that side then takes the shuffle join Catalyst picks.
+    The sides checked here are dimension-sized, so computing them again for the
+    join costs little.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from shoplake.functions.keys import surrogate_key
 from shoplake.operators.dedupe import latest_per_key, latest_per_key_keep_null
 from shoplake.operators.incremental import replay_runs, run_marks
-from shoplake.operators.sizing import broadcast_if_small
 from shoplake.plans.gold import (
     DIM_CUSTOMER_COLUMNS,
     click_fact_rows,
@@ -133,7 +132,7 @@ def _visible_customer_rows(
     schedule = loaded_marks.join(per_run, "landing_day", "left").select(
         "landing_day", F.col("mark_after").alias("run_date"), "batch_max"
     )
-    thresholds = broadcast_if_small(_customer_thresholds(spark, schedule))
+    thresholds = F.broadcast(_customer_thresholds(spark, schedule))
     return batch_rows.join(thresholds, "landing_day").where(
         F.col("threshold").isNull() | (F.col("event_date") > F.col("threshold"))
     )
