@@ -126,3 +126,32 @@ def partition_date_from_path(spark: SparkSession, root: str) -> DataFrame:
         "event_date",
         F.coalesce(path_date == F.col("event_date"), F.lit(False)).alias("matches"),
     )
+
+
+# Reference SQL (DuckDB) stating the results of some audits above.
+MISSING_FEED_DAYS_SQL = """
+WITH present AS (
+    SELECT 'orders' AS feed, event_date AS day FROM order_feed
+    UNION SELECT 'clickstream', event_date FROM click_events
+    UNION SELECT 'clickstream', event_date FROM click_payloads
+    UNION SELECT 'rates', event_date FROM rate_files
+), grid AS (
+    SELECT feed, CAST(day AS DATE) AS day
+    FROM (VALUES ('orders'), ('clickstream'), ('rates')) f(feed),
+         generate_series(DATE '2024-01-01', DATE '2024-03-31', INTERVAL 1 DAY) g(day)
+)
+SELECT feed, day FROM grid EXCEPT SELECT feed, day FROM present
+"""
+
+PARTITION_DATE_FROM_PATH_SQL = """
+WITH files AS (
+    SELECT 'orders' AS feed, file_name, min(event_date) AS event_date FROM order_feed GROUP BY 1, 2
+    UNION ALL SELECT 'clickstream_lines', file_name, min(event_date) FROM click_events GROUP BY 1, 2
+    UNION ALL SELECT 'clickstream_arrays', file_name, min(event_date) FROM click_payloads GROUP BY 1, 2
+    UNION ALL SELECT 'rates', file_name, min(event_date) FROM rate_files GROUP BY 1, 2
+)
+SELECT feed, file_name, path_date, event_date, coalesce(path_date = event_date, false) AS matches FROM (
+    SELECT *, CASE WHEN contains(file_name, 'event_date=') THEN
+                  CAST(try_strptime(substr(split_part(file_name, 'event_date=', 2), 1, 10), '%Y-%m-%d') AS DATE) END AS path_date
+    FROM files)
+"""

@@ -11,6 +11,7 @@ from shoplake.operators.sessions import sessionize
 from shoplake.plans.clicks import distinct_events, identified_events, timed_events
 from shoplake.plans.revenue import current_orders
 from shoplake.sources.feeds import click_records
+from shoplake.jobs.sql_fragments import CLICK_RECORDS, with_ctes
 from shoplake.sources.tables import feeds
 
 PROFILES = ("both_systems", "core_system_only", "clickstream_only")
@@ -311,3 +312,93 @@ def split_clicks(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     from shoplake.plans.silver import readable_clicks, unreadable_clicks
 
     return readable_clicks(records), unreadable_clicks(records)
+
+
+# Reference SQL (DuckDB) stating the results of the click jobs above.
+DISTINCT_TIMED_CLICKS = with_ctes(CLICK_RECORDS) + """
+, distinct_clicks AS (
+    SELECT DISTINCT ON (event_id, user_id, event_type, "timestamp", device) *
+    FROM timed_clicks
+)
+"""
+
+ACTIVE_USERS_DAILY_SQL = DISTINCT_TIMED_CLICKS + """
+SELECT CAST(event_time AS DATE) AS day, count(DISTINCT user_id) AS active_users, count(*) AS events,
+       count(*) FILTER (WHERE user_id IS NULL) AS anonymous_events
+FROM distinct_clicks GROUP BY 1
+"""
+
+DEVICE_MIX_DAILY_SQL = DISTINCT_TIMED_CLICKS + """
+SELECT CAST(event_time AS DATE) AS day, coalesce(lower(trim(device)), 'unknown') AS device,
+       count(*) AS events, count(DISTINCT user_id) AS users
+FROM distinct_clicks GROUP BY 1, 2
+"""
+
+TOP_USERS_BY_EVENTS_SQL = DISTINCT_TIMED_CLICKS + """
+, counts AS (SELECT user_id, count(*) AS events FROM distinct_clicks WHERE user_id IS NOT NULL GROUP BY 1)
+SELECT CAST(rank AS INTEGER) AS rank, user_id, events, share FROM (
+    SELECT user_id, events, events / sum(events) OVER () AS share,
+           row_number() OVER (ORDER BY events DESC, user_id) AS rank
+    FROM counts)
+WHERE rank <= 10
+"""
+
+CLICK_FUNNEL_DAILY_SQL = with_ctes(CLICK_RECORDS) + """
+, per_user AS (
+    SELECT CAST(event_time AS DATE) AS day, user_id,
+           bool_or(lower(trim(event_type)) = 'page_view') AS v,
+           bool_or(lower(trim(event_type)) = 'add_to_cart') AS c,
+           bool_or(lower(trim(event_type)) = 'checkout') AS b
+    FROM timed_clicks WHERE user_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT day, count(*) FILTER (WHERE v) AS viewers, count(*) FILTER (WHERE v AND c) AS carters,
+       count(*) FILTER (WHERE v AND c AND b) AS buyers
+FROM per_user GROUP BY 1
+"""
+
+SESSIONIZE_CLICKS_SQL = with_ctes(CLICK_RECORDS) + """
+, ev AS (
+    SELECT DISTINCT ON (event_id, user_id, etype, "timestamp", device)
+           user_id, event_id, event_time, lower(trim(event_type)) AS etype, "timestamp", device
+    FROM timed_clicks WHERE user_id IS NOT NULL
+), gaps AS (
+    SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
+                     OR event_time > lag(event_time) OVER w + INTERVAL 30 MINUTES THEN 1 ELSE 0 END AS is_start
+    FROM ev WINDOW w AS (PARTITION BY user_id ORDER BY event_time)
+), numbered AS (
+    SELECT *, sum(is_start) OVER (PARTITION BY user_id ORDER BY event_time
+                                  RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_index
+    FROM gaps
+)
+SELECT user_id, event_id, event_time, etype AS event_type,
+       min(event_time) OVER (PARTITION BY user_id, session_index) AS session_start,
+       CAST(session_index AS INTEGER) AS session_index
+FROM numbered
+"""
+
+BUYER_VISITOR_OVERLAP_SQL = with_ctes(CLICK_RECORDS) + """
+, o AS (SELECT DISTINCT CAST(customer_id AS VARCHAR) AS id FROM order_feed WHERE customer_id IS NOT NULL),
+c AS (SELECT DISTINCT user_id AS id FROM click_records WHERE user_id IS NOT NULL),
+profiles AS (
+    SELECT CASE WHEN o.id IS NOT NULL AND c.id IS NOT NULL THEN 'both_systems'
+                WHEN o.id IS NOT NULL THEN 'core_system_only' ELSE 'clickstream_only' END AS customer_profile
+    FROM o FULL OUTER JOIN c ON o.id = c.id
+)
+SELECT p.customer_profile, count(x.customer_profile) AS customers
+FROM (VALUES ('both_systems'), ('core_system_only'), ('clickstream_only')) p(customer_profile)
+LEFT JOIN profiles x USING (customer_profile) GROUP BY 1
+"""
+
+DUPLICATE_EVENT_IDS_SQL = with_ctes(CLICK_RECORDS) + """
+SELECT event_id, count(*) AS records, count(DISTINCT user_id) AS distinct_users,
+       count(DISTINCT "timestamp") AS distinct_times
+FROM click_records WHERE event_id IS NOT NULL GROUP BY 1
+HAVING count(DISTINCT coalesce(user_id, chr(0))) > 1 OR count(DISTINCT coalesce("timestamp", chr(0))) > 1
+"""
+
+PAYLOAD_FOLDER_DATE_MISMATCH_SQL = with_ctes(CLICK_RECORDS) + """
+SELECT file_name, event_date AS folder_date, event_date_field AS record_date, count(*) AS records
+FROM click_records
+WHERE event_date_field IS NULL OR event_date_field <> strftime(event_date, '%Y-%m-%d')
+GROUP BY ALL
+"""

@@ -156,3 +156,67 @@ def unpivot_quote_docs(spark: SparkSession, root: str) -> DataFrame:
 
     (quote_docs,) = feeds(spark, root, "quote_docs")
     return quote_rows(quote_docs)
+
+
+# Reference SQL (DuckDB) stating the results of the order hygiene jobs above.
+CHECK_ORDER_CONSTRAINTS_SQL = r"""
+WITH rules AS (
+    SELECT
+        count(*) FILTER (WHERE order_id IS NULL) AS not_null_order_id,
+        count(*) FILTER (WHERE customer_id IS NULL) AS not_null_customer_id,
+        count(*) FILTER (WHERE order_date IS NULL) AS not_null_order_date,
+        count(*) FILTER (WHERE total_amount IS NULL) AS not_null_total_amount,
+        count(*) FILTER (WHERE currency IS NULL) AS not_null_currency,
+        count(*) FILTER (WHERE status IS NULL) AS not_null_status,
+        count(*) FILTER (WHERE payment_method IS NULL) AS not_null_payment_method,
+        count(*) FILTER (WHERE NOT regexp_full_match(order_id, '[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}')) AS order_id_format,
+        count(*) FILTER (WHERE length(currency) > 3) AS currency_length,
+        count(*) FILTER (WHERE length(status) > 50) AS status_length,
+        count(*) FILTER (WHERE length(payment_method) > 50) AS payment_method_length,
+        count(*) FILTER (WHERE total_amount < 0 OR total_amount >= 100000000) AS amount_range,
+        (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM order_feed WHERE order_id IS NOT NULL
+                                          GROUP BY event_date, order_id HAVING count(*) > 1)) AS order_id_unique
+    FROM order_feed
+)
+SELECT rule, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed
+FROM (UNPIVOT rules ON COLUMNS(*) INTO NAME rule VALUE failures)
+"""
+
+ORDER_STATUS_HISTORY_SQL = """
+WITH ex AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY order_id, event_date ORDER BY landed_at DESC, file_name DESC) AS rn
+        FROM order_feed)
+    WHERE rn = 1
+)
+SELECT order_id, count(*) AS exports, min(event_date) AS first_export, max(event_date) AS last_export,
+       list(status ORDER BY event_date) AS statuses, last(status ORDER BY event_date) AS final_status
+FROM ex GROUP BY 1
+"""
+
+STATUS_TRANSITION_COUNTS_SQL = """
+WITH ex AS (
+    SELECT order_id, event_date,
+           upper(substr(trim(status), 1, 1)) || lower(substr(trim(status), 2)) AS status
+    FROM (SELECT *, row_number() OVER (PARTITION BY order_id, event_date ORDER BY landed_at DESC, file_name DESC) AS rn
+          FROM order_feed)
+    WHERE rn = 1
+), pairs AS (
+    SELECT order_id, lag(status) OVER w AS from_status, status AS to_status, row_number() OVER w AS k
+    FROM ex WINDOW w AS (PARTITION BY order_id ORDER BY event_date)
+)
+SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT order_id) AS orders
+FROM pairs WHERE k > 1 GROUP BY ALL
+"""
+
+QUARANTINE_BAD_ORDERS_SQL = r"""
+SELECT order_id, event_date, file_name, reasons FROM (
+    SELECT order_id, event_date, file_name, list_filter([
+        CASE WHEN NOT coalesce(regexp_full_match(order_date, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?')
+                               OR regexp_full_match(order_date, '[0-9]+'), false) THEN 'bad_order_date' END,
+        CASE WHEN NOT coalesce(regexp_full_match(currency, '[A-Z]{3}'), false) THEN 'bad_currency' END,
+        CASE WHEN status IS NULL OR status NOT IN ('Pending', 'Shipped', 'Delivered', 'Cancelled') THEN 'bad_status' END,
+        CASE WHEN payment_method IS NULL THEN 'missing_payment_method' END], lambda x: x IS NOT NULL) AS reasons
+    FROM order_feed)
+WHERE len(reasons) > 0
+"""

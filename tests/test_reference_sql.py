@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from shoplake.jobs import reports, star
+from shoplake.jobs import audit, clicks, orders, reports, star
 from tests.compare import assert_matches
 from tests.conftest import data_dir
 
@@ -23,6 +23,20 @@ CASES = {
     "currency_mix_weekly": (reports.currency_mix_weekly, reports.CURRENCY_MIX_WEEKLY_SQL),
     "hourly_order_profile": (reports.hourly_order_profile, reports.HOURLY_ORDER_PROFILE_SQL),
     "restated_rates": (reports.restated_rates, reports.RESTATED_RATES_SQL),
+    "active_users_daily": (clicks.active_users_daily, clicks.ACTIVE_USERS_DAILY_SQL),
+    "device_mix_daily": (clicks.device_mix_daily, clicks.DEVICE_MIX_DAILY_SQL),
+    "top_users_by_events": (clicks.top_users_by_events, clicks.TOP_USERS_BY_EVENTS_SQL),
+    "click_funnel_daily": (clicks.click_funnel_daily, clicks.CLICK_FUNNEL_DAILY_SQL),
+    "sessionize_clicks": (clicks.sessionize_clicks, clicks.SESSIONIZE_CLICKS_SQL),
+    "buyer_visitor_overlap": (clicks.buyer_visitor_overlap, clicks.BUYER_VISITOR_OVERLAP_SQL),
+    "duplicate_event_ids": (clicks.duplicate_event_ids, clicks.DUPLICATE_EVENT_IDS_SQL),
+    "payload_folder_date_mismatch": (clicks.payload_folder_date_mismatch, clicks.PAYLOAD_FOLDER_DATE_MISMATCH_SQL),
+    "check_order_constraints": (orders.check_order_constraints, orders.CHECK_ORDER_CONSTRAINTS_SQL),
+    "order_status_history": (orders.order_status_history, orders.ORDER_STATUS_HISTORY_SQL),
+    "status_transition_counts": (orders.status_transition_counts, orders.STATUS_TRANSITION_COUNTS_SQL),
+    "quarantine_bad_orders": (orders.quarantine_bad_orders, orders.QUARANTINE_BAD_ORDERS_SQL),
+    "missing_feed_days": (audit.missing_feed_days, audit.MISSING_FEED_DAYS_SQL),
+    "partition_date_from_path": (audit.partition_date_from_path, audit.PARTITION_DATE_FROM_PATH_SQL),
 }
 
 ROOTS = ["sf0.01", "odd"]
