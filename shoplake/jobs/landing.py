@@ -77,12 +77,13 @@ def land_history(spark: SparkSession, root: str, out_root: str) -> str:
 RAW_TABLE_DDL = {
     "orders": (
         "order_id STRING, customer_id BIGINT, order_date STRING, total_amount DECIMAL(10,2), currency STRING, "
-        "status STRING, payment_method STRING, event_date DATE",
-        "parquet", "", "event_date",
+        "status STRING, payment_method STRING, event_date DATE, upload BIGINT",
+        "parquet", "", "event_date, upload",
     ),
     "clickstream_lines": (
-        "event_id STRING, user_id STRING, event_type STRING, timestamp STRING, device STRING, event_date DATE",
-        "json", "", "event_date",
+        "event_id STRING, user_id STRING, event_type STRING, timestamp STRING, device STRING, event_date DATE, "
+        "upload BIGINT",
+        "json", "", "event_date, upload",
     ),
     "clickstream_arrays": ("value STRING, event_date DATE, file_id BIGINT", "text", "wholetext 'true'", "event_date, file_id"),
     "rates": (
@@ -148,7 +149,9 @@ def refresh_bronze_partitions(spark: SparkSession, root: str) -> DataFrame:
 
 def read_order_exports(spark: SparkSession, root: str) -> DataFrame:
     """Order export files read back with the declared raw schema; order_date stays text."""
-    landed = land_history(spark, root, work_dir(spark, "bronze"))
+    landed = work_dir(spark, "bronze")
+    (order_feed,) = feeds(spark, root, "order_feed")
+    lf.land_orders(order_feed, f"{landed}/orders")
     return lf.read_order_files(spark, f"{landed}/orders")
 
 

@@ -2,8 +2,8 @@
 
 Layouts, one folder per feed:
 
-* ``orders``: Parquet exports with the seven declared columns;
-* ``clickstream_lines``: JSON Lines, one event object per line, every field text;
+* ``orders``: Parquet exports with the seven declared columns, under ``upload=<id>/``;
+* ``clickstream_lines``: JSON Lines, one event object per line, every field text, under ``upload=<id>/``;
 * ``clickstream_arrays``: app files, each one JSON array kept whole, under ``file_id=<id>/``;
 * ``rates``: CSV files with a ``currency,rate,date`` header, under ``file_id=<id>/``.
 
@@ -53,9 +53,15 @@ def _strip_last_newline(c: str) -> Column:
     return F.regexp_replace(F.col(c), "\n$", "")
 
 
+def upload_id() -> Column:
+    """Identity of one landed upload: a hash of its file name and arrival time."""
+    return F.xxhash64("file_name", "landed_at")
+
+
 def write_orders(rows: DataFrame, path: str) -> None:
-    """Write order export rows as Parquet under ``path``, replacing what was there."""
-    rows.select(*ORDER_EXPORT_COLUMNS).write.mode("overwrite").parquet(path)
+    """Write order export rows as Parquet under ``path``, one file per source upload, replacing what was there."""
+    out = rows.select(*ORDER_EXPORT_COLUMNS, upload_id().alias("upload"))
+    out.repartition("upload").write.mode("overwrite").partitionBy("upload").parquet(path)
 
 
 def click_line_text(rows: DataFrame) -> Column:
@@ -74,26 +80,36 @@ def write_click_lines(rows: DataFrame, path: str, sort: bool = False) -> None:
     With ``sort`` the records are range-partitioned and sorted by time text (then
     the other fields), so files read in name order are non-decreasing in time.
     """
-    out = rows
     if sort:
-        out = out.orderBy(
+        out = rows.orderBy(
             *[F.col(c).asc_nulls_first() for c in ("timestamp", "event_id", "user_id", "event_type", "payload_event_date", "device")]
         )
-    out.select(click_line_text(out).alias("value")).write.mode("overwrite").text(path)
+        out.select(click_line_text(out).alias("value")).write.mode("overwrite").text(path)
+        return
+    out = rows.select(click_line_text(rows).alias("value"), upload_id().alias("upload"))
+    out.repartition("upload").write.mode("overwrite").partitionBy("upload").text(path)
 
 
 def land_orders(order_feed: DataFrame, feed_root: str) -> None:
-    """Land every order export under ``feed_root/event_date=<day>/``, replacing only the days written."""
-    order_feed.select(*ORDER_EXPORT_COLUMNS, "event_date").write.mode("overwrite").option(
+    """Land every order export under ``feed_root/event_date=<day>/upload=<id>/``, one file per upload.
+
+    Only the days written are replaced.
+    """
+    out = order_feed.select(*ORDER_EXPORT_COLUMNS, "event_date", upload_id().alias("upload"))
+    out.repartition("event_date", "upload").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
-    ).partitionBy("event_date").parquet(feed_root)
+    ).partitionBy("event_date", "upload").parquet(feed_root)
 
 
 def land_click_lines(click_events: DataFrame, feed_root: str) -> None:
-    """Land click events as JSON Lines per folder date, replacing only the days written."""
-    click_events.select(click_line_text(click_events).alias("value"), "event_date").write.mode("overwrite").option(
+    """Land click events as JSON Lines under ``event_date=<day>/upload=<id>/``, one file per upload.
+
+    Only the days written are replaced.
+    """
+    out = click_events.select(click_line_text(click_events).alias("value"), "event_date", upload_id().alias("upload"))
+    out.repartition("event_date", "upload").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
-    ).partitionBy("event_date").text(feed_root)
+    ).partitionBy("event_date", "upload").text(feed_root)
 
 
 def land_whole_files(files: DataFrame, feed_root: str) -> None:
