@@ -112,9 +112,16 @@ def register_raw_tables(spark: SparkSession, landed_root: str, prefix: str) -> d
 
 
 def refresh_partitions(spark: SparkSession, tables: dict[str, str]) -> None:
-    """Make every folder present now visible in the raw tables (partition discovery on request)."""
+    """Make every folder present now visible in the raw tables (partition discovery on request).
+
+    A feed whose root folder has not been created yet has nothing to discover.
+    """
     for name in tables.values():
-        spark.catalog.recoverPartitions(name)
+        try:
+            spark.catalog.recoverPartitions(name)
+        except Exception as exc:
+            if "FileNotFoundException" not in str(exc) and "does not exist" not in str(exc):
+                raise
 
 
 def partition_inventory(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
