@@ -252,7 +252,7 @@ def click_to_order_attribution(spark: SparkSession, root: str, window_minutes: i
     previous hour comes from a small per-hour aggregate.
     """
     order_feed, click_events, click_payloads = feeds(spark, root, "order_feed", "click_events", "click_payloads")
-    orders = current_orders(order_feed).select(
+    orders = current_orders(order_feed, ("customer_id", "order_date")).select(
         "order_id", "customer_id", F.col("order_time"), F.col("customer_id").cast("string").alias("cid")
     )
     checkouts = timed_events(click_events, click_payloads).where(

@@ -122,7 +122,7 @@ def status_transition_counts(spark: SparkSession, root: str) -> DataFrame:
 def latest_order_day(spark: SparkSession, root: str) -> dt.date | None:
     """The latest order day among current orders, the default day of point extracts."""
     (order_feed,) = feeds(spark, root, "order_feed")
-    return current_orders(order_feed).agg(F.max("order_day").alias("d")).first()["d"]
+    return current_orders(order_feed, ("order_date",)).agg(F.max("order_day").alias("d")).first()["d"]
 
 
 def extract_daily_orders(

@@ -32,10 +32,11 @@ SPAN_END = dt.date(2024, 3, 31)
 CROSS_CURRENCIES = ("EUR", "GBP", "PLN", "CHF", "JPY")
 
 
-def priced_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Current orders with their same-day rate and dollar value."""
+def priced_orders(spark: SparkSession, root: str, fields: tuple[str, ...] = ()) -> DataFrame:
+    """Current orders with their same-day rate and dollar value; ``fields`` adds columns beyond amount and currency."""
     order_feed, rate_files = feeds(spark, root, "order_feed", "rate_files")
-    return orders_in_usd(current_orders(order_feed), silver_rates_all(rate_files))
+    orders = current_orders(order_feed, ("order_date", "total_amount", "currency") + tuple(fields))
+    return orders_in_usd(orders, silver_rates_all(rate_files))
 
 
 def revenue_by_currency_day(spark: SparkSession, root: str) -> DataFrame:
@@ -50,7 +51,7 @@ def revenue_by_currency_day(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_by_status_payment(spark: SparkSession, root: str) -> DataFrame:
     """Per order day, status and payment method: orders, unconverted orders, dollar revenue."""
-    return priced_orders(spark, root).groupBy("order_day", "status", "payment_method").agg(
+    return priced_orders(spark, root, ("status", "payment_method")).groupBy("order_day", "status", "payment_method").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_if(F.col("usd").isNull()).alias("unconverted"),
         money_sum("usd").alias("revenue_usd"),
@@ -84,7 +85,7 @@ def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
 
     A busy buyer is combined within each task before the shuffle (partial aggregation).
     """
-    return priced_orders(spark, root).groupBy("customer_id").agg(
+    return priced_orders(spark, root, ("customer_id",)).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"),
         money_sum("usd").alias("revenue_usd"),
         F.count_if(F.col("usd").isNull()).alias("unconverted"),
@@ -96,7 +97,7 @@ def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
 def unconverted_orders(spark: SparkSession, root: str) -> DataFrame:
     """Orders that cannot be priced in dollars, with the first reason that applies."""
     order_feed, rate_files = feeds(spark, root, "order_feed", "rate_files")
-    orders = current_orders(order_feed).where(F.col("currency") != F.lit(USD))
+    orders = current_orders(order_feed, ("order_date", "currency")).where(F.col("currency") != F.lit(USD))
     rates = broadcast_if_small(rate_lookup(silver_rates_all(rate_files)).withColumn("_has_row", F.lit(True)))
     joined = orders.join(
         rates,
@@ -183,7 +184,7 @@ def revenue_usd_asof_rate(spark: SparkSession, root: str) -> DataFrame:
     carried forward, then orders join that small table by equality.
     """
     order_feed, rate_files = feeds(spark, root, "order_feed", "rate_files")
-    orders = current_orders(order_feed)
+    orders = current_orders(order_feed, ("order_date", "total_amount", "currency"))
     rates = rate_lookup(silver_rates_all(rate_files)).where(F.col("rate").isNotNull() & (F.col("rate") != 0))
     wanted = orders.where(F.col("order_day").isNotNull()).select(
         F.col("order_day").alias("day"), "currency"
@@ -250,7 +251,9 @@ def top_customers_by_month(spark: SparkSession, root: str, k: int = 5) -> DataFr
     The rank filter lets Spark keep only the top rows per month within each task
     before the shuffle (window group limit).
     """
-    converted = priced_orders(spark, root).where(F.col("usd").isNotNull() & F.col("order_day").isNotNull())
+    converted = priced_orders(spark, root, ("customer_id",)).where(
+        F.col("usd").isNotNull() & F.col("order_day").isNotNull()
+    )
     per_customer = converted.groupBy(F.trunc("order_day", "month").alias("month"), "customer_id").agg(
         money_sum("usd").alias("revenue_usd"), F.count(F.lit(1)).alias("orders")
     )
@@ -282,7 +285,7 @@ def rolling_7day_revenue(spark: SparkSession, root: str) -> DataFrame:
 def currency_mix_weekly(spark: SparkSession, root: str) -> DataFrame:
     """Weekly (Monday-start) order counts per currency and their share of the week's orders."""
     (order_feed,) = feeds(spark, root, "order_feed")
-    dated = current_orders(order_feed).where(F.col("order_day").isNotNull())
+    dated = current_orders(order_feed, ("order_date", "currency")).where(F.col("order_day").isNotNull())
     counts = dated.groupBy(monday_of("order_day").alias("week"), "currency").agg(F.count(F.lit(1)).alias("orders"))
     w = Window.partitionBy("week")
     return counts.select(
@@ -293,7 +296,7 @@ def currency_mix_weekly(spark: SparkSession, root: str) -> DataFrame:
 def hourly_order_profile(spark: SparkSession, root: str) -> DataFrame:
     """Order counts by weekday and hour, with how many distinct order dates each cell spans."""
     (order_feed,) = feeds(spark, root, "order_feed")
-    timed = current_orders(order_feed).where(F.col("order_time").isNotNull())
+    timed = current_orders(order_feed, ("order_date",)).where(F.col("order_time").isNotNull())
     return timed.groupBy(
         F.date_format("order_time", "EEE").alias("weekday"), F.hour("order_time").cast("int").alias("hour")
     ).agg(F.count(F.lit(1)).alias("orders"), F.count_distinct("order_day").alias("days"))
@@ -307,9 +310,10 @@ def revenue_anomaly_days(
     Counts cover every day of the span, days without orders counting 0.
     """
     (order_feed,) = feeds(spark, root, "order_feed")
-    dated = current_orders(order_feed).where(F.col("order_day").between(F.lit(start), F.lit(end)))
+    current = current_orders(order_feed, ("order_date", "currency"))
+    dated = current.where(F.col("order_day").between(F.lit(start), F.lit(end)))
     counts = dated.groupBy("currency", F.col("order_day").alias("day")).agg(F.count(F.lit(1)).alias("orders"))
-    currencies = current_orders(order_feed).where(F.col("order_day").isNotNull()).select("currency").distinct()
+    currencies = current.where(F.col("order_day").isNotNull()).select("currency").distinct()
     grid = currencies.select("currency", F.explode(day_span(start, end)).alias("day"))
     dense = grid.join(counts, ["currency", "day"], "left").withColumn("orders", F.coalesce("orders", F.lit(0)))
     stats = dense.groupBy("currency").agg(
@@ -332,7 +336,9 @@ def approx_order_amount_quantiles(spark: SparkSession, root: str, accuracy: int
     """
     (order_feed,) = feeds(spark, root, "order_feed")
     q = F.percentile_approx("total_amount", [0.5, 0.9, 0.99], accuracy)
-    agg = current_orders(order_feed).groupBy("currency").agg(F.count(F.lit(1)).alias("orders"), q.alias("q"))
+    agg = current_orders(order_feed, ("total_amount", "currency")).groupBy("currency").agg(
+        F.count(F.lit(1)).alias("orders"), q.alias("q")
+    )
     return agg.select(
         "currency",
         "orders",

@@ -22,17 +22,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.parsing import order_time
+from shoplake.operators.dedupe import latest_per_key
 from shoplake.operators.sizing import broadcast_if_small
-from shoplake.plans.silver import SILVER_RATE_COLUMNS, latest_orders, latest_rates, type_rates
+from shoplake.plans.silver import SILVER_RATE_COLUMNS, latest_rates, type_rates
 from shoplake.sources.feeds import rate_lines
 
 USD = "USD"
 MONEY = "decimal(38,2)"
 
 
-def current_orders(order_feed: DataFrame) -> DataFrame:
-    """Latest export per order_id with ``order_time`` and ``order_day`` added."""
-    latest = latest_orders(order_feed)
+ORDER_FIELDS = ("customer_id", "order_date", "total_amount", "currency", "status", "payment_method")
+
+
+def current_orders(order_feed: DataFrame, fields: tuple[str, ...] = ORDER_FIELDS) -> DataFrame:
+    """Latest export per order_id with ``order_time`` and ``order_day`` added.
+
+    Only ``fields`` (plus the key and the ordering columns) are carried through
+    the deduplication, so the scan reads no other column. Rows that agree on
+    order_id, folder, arrival and file are copies, so no further tie-break is needed.
+    """
+    wanted = ["order_id", "event_date", "landed_at", "file_name"] + [f for f in fields if f != "order_id"]
+    if "order_date" not in wanted:
+        wanted.append("order_date")
+    latest = latest_per_key(
+        order_feed.select(*wanted), ["order_id"], ["event_date", "landed_at", "file_name"], tie_break_all=False
+    )
     t = order_time("order_date")
     return latest.withColumn("order_time", t).withColumn("order_day", F.to_date(t))
 
