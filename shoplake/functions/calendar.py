@@ -24,3 +24,13 @@ def calendar_parts(c: str | Column) -> list[Column]:
 def monday_of(c: str | Column) -> Column:
     """The Monday on or before a day (ISO week start)."""
     return F.date_trunc("week", _col(c).cast("timestamp_ntz")).cast("date")
+
+
+def format_event_time(c: str | Column) -> list[Column]:
+    """Renderings used when producing feeds: ISO time with a literal ``Z``, the day, and the compact day."""
+    t = _col(c)
+    return [
+        F.date_format(t, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("timestamp"),
+        F.date_format(t, "yyyy-MM-dd").alias("event_date"),
+        F.date_format(t, "yyyyMMdd").alias("day_stamp"),
+    ]

@@ -145,3 +145,11 @@ def test_quote_rows(spark):
         (1, "EUR", "0.91476322", dt.date(2024, 1, 1)),
         (1, "JPY", "147.15766", dt.date(2024, 1, 1)),
     ]
+
+
+def test_format_event_time(spark):
+    from shoplake.functions.calendar import format_event_time
+
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 2, 3, 4, 5, 6),)], "t timestamp_ntz")
+    r = df.select(*format_event_time("t")).first()
+    assert (r.timestamp, r.event_date, r.day_stamp) == ("2024-01-02T03:04:05.000006Z", "2024-01-02", "20240102")
