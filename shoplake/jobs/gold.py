@@ -42,20 +42,27 @@ def replayed_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def gold_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The five gold tables after the last daily run, each computed once and checkpointed.
 
-    The checks read each table several times; checkpointing to the shared
-    checkpoint folder computes every table once and survives executor loss.
+    Order rows and click records are tagged with their loading run once and
+    checkpointed, so the replay and the JSON parsing are not repeated for every
+    table derived from them; the checks then read each checkpointed table.
+    Checkpoints go to the shared checkpoint folder and survive executor loss.
     """
+    from shoplake.plans.gold import click_fact_rows, order_fact_rows
+
     order_feed, click_events, click_payloads, rate_files = feeds(
         spark, root, "order_feed", "click_events", "click_payloads", "rate_files"
     )
-    from shoplake.plans.gold import click_fact_rows, order_fact_rows
-
+    orders_tagged = history.order_runs(order_feed).checkpoint()
+    clicks_tagged = history.click_runs(click_events, click_payloads).checkpoint()
+    dim = history.dim_customer_final(order_feed, click_events, click_payloads, orders_tagged, clicks_tagged)
     return {
-        "dim_customer": history.dim_customer_final(order_feed, click_events, click_payloads).checkpoint(),
+        "dim_customer": dim.checkpoint(),
         "dim_date": dim_date(spark),
         "dim_exchange_rates": history.dim_exchange_rates_final(rate_files).checkpoint(),
-        "fact_orders": order_fact_rows(history.silver_orders_final(order_feed)).checkpoint(),
-        "fact_clickstream": click_fact_rows(history.silver_clickstream_final(click_events, click_payloads)).checkpoint(),
+        "fact_orders": order_fact_rows(history.silver_orders_final(order_feed, orders_tagged)).checkpoint(),
+        "fact_clickstream": click_fact_rows(
+            history.silver_clickstream_final(click_events, click_payloads, clicks_tagged)
+        ).checkpoint(),
     }
 
 

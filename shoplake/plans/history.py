@@ -55,15 +55,22 @@ def rate_runs(rate_files: DataFrame) -> DataFrame:
     return replay_runs(rate_lines(rate_files))
 
 
-def silver_orders_final(order_feed: DataFrame) -> DataFrame:
-    """Silver orders after the last run: latest loaded row per order_id, typed."""
-    loaded = order_runs(order_feed).where("loaded").drop("landing_day", "mark_before", "loaded")
+def silver_orders_final(order_feed: DataFrame, tagged: DataFrame | None = None) -> DataFrame:
+    """Silver orders after the last run: latest loaded row per order_id, typed.
+
+    ``tagged`` may pass the order rows already tagged by :func:`order_runs`.
+    """
+    tagged = order_runs(order_feed) if tagged is None else tagged
+    loaded = tagged.where("loaded").drop("landing_day", "mark_before", "loaded")
     return type_orders(latest_orders(loaded))
 
 
-def silver_clickstream_final(click_events: DataFrame, click_payloads: DataFrame) -> DataFrame:
-    """Silver clickstream after the last run: every loaded readable record."""
-    return type_clicks(click_runs(click_events, click_payloads).where("loaded"))
+def silver_clickstream_final(
+    click_events: DataFrame, click_payloads: DataFrame, tagged: DataFrame | None = None
+) -> DataFrame:
+    """Silver clickstream after the last run: every loaded readable record (``tagged`` as from :func:`click_runs`)."""
+    tagged = click_runs(click_events, click_payloads) if tagged is None else tagged
+    return type_clicks(tagged.where("loaded"))
 
 
 def silver_rates_final(rate_files: DataFrame) -> DataFrame:
@@ -114,16 +121,22 @@ def _customer_thresholds(spark, runs: DataFrame) -> DataFrame:
 
 
 def _visible_customer_rows(
-    order_feed: DataFrame, click_events: DataFrame, click_payloads: DataFrame
+    order_feed: DataFrame,
+    click_events: DataFrame,
+    click_payloads: DataFrame,
+    orders_tagged: DataFrame | None = None,
+    clicks_tagged: DataFrame | None = None,
 ) -> DataFrame:
     """Ids each dimension run reads, with the run's date and the side (``o`` or ``c``) that saw them."""
     spark = order_feed.sparkSession
-    orders = order_runs(order_feed).where("loaded")
+    orders_tagged = order_runs(order_feed) if orders_tagged is None else orders_tagged
+    clicks_tagged = click_runs(click_events, click_payloads) if clicks_tagged is None else clicks_tagged
+    orders = orders_tagged.where("loaded")
     # each run's silver upsert keeps one row per order
     orders = latest_per_key(
         orders.drop("mark_before", "loaded"), ["landing_day", "order_id"], list(ORDER_PREFERENCE)
     ).select("landing_day", "event_date", F.col("customer_id").cast("string").alias("cid"), F.lit("o").alias("side"))
-    clicks = click_runs(click_events, click_payloads).where("loaded").select(
+    clicks = clicks_tagged.where("loaded").select(
         "landing_day", "event_date", F.col("user_id").alias("cid"), F.lit("c").alias("side")
     )
     batch_rows = orders.unionByName(clicks)
@@ -138,7 +151,13 @@ def _visible_customer_rows(
     )
 
 
-def dim_customer_final(order_feed: DataFrame, click_events: DataFrame, click_payloads: DataFrame) -> DataFrame:
+def dim_customer_final(
+    order_feed: DataFrame,
+    click_events: DataFrame,
+    click_payloads: DataFrame,
+    orders_tagged: DataFrame | None = None,
+    clicks_tagged: DataFrame | None = None,
+) -> DataFrame:
     """Customer dimension after the last run.
 
     Each run reads silver rows above the dimension's mark, which is the greatest
@@ -147,7 +166,7 @@ def dim_customer_final(order_feed: DataFrame, click_events: DataFrame, click_pay
     batch it appeared in, OR-ed, and ``loaded_at`` of its last batch; each batch
     with a NULL id adds one row with both flags false.
     """
-    visible = _visible_customer_rows(order_feed, click_events, click_payloads)
+    visible = _visible_customer_rows(order_feed, click_events, click_payloads, orders_tagged, clicks_tagged)
     known = visible.where(F.col("cid").isNotNull()).groupBy(F.col("cid").alias("customer_id")).agg(
         F.max(F.col("side") == "o").alias("has_orders"),
         F.max(F.col("side") == "c").alias("has_clickstream"),
