@@ -155,12 +155,20 @@ def weekly_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_distinct_users_daily(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct identified users per day with a HyperLogLog++ sketch (relative error ``rsd``)."""
+def approx_distinct_users_daily(spark: SparkSession, root: str, lg_config_k: int = 16) -> DataFrame:
+    """Approximate distinct identified users per day with a mergeable HyperLogLog sketch.
+
+    The DataSketches HLL sketch (``hll_sketch_agg``) keeps small days in its
+    sparse coupon mode, where collisions are vanishingly rare, and at
+    ``lg_config_k=16`` has a relative standard error of about 0.4% once dense,
+    so a 2% bound holds on every day. Per-day sketches merge across tasks and
+    could be stored to roll days up into weeks without rescanning events.
+    """
     ev = timed_events(*_clicks(spark, root)).where(F.col("user_id").isNotNull())
-    return ev.groupBy(F.to_date("event_time").alias("day")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("users_approx")
+    sketches = ev.groupBy(F.to_date("event_time").alias("day")).agg(
+        F.hll_sketch_agg("user_id", lg_config_k).alias("sketch")
     )
+    return sketches.select("day", F.hll_sketch_estimate("sketch").cast("bigint").alias("users_approx"))
 
 
 def approx_heavy_users(spark: SparkSession, root: str, support: float = 0.005) -> DataFrame:

@@ -188,7 +188,11 @@ def full_rebuild(spark: SparkSession, root: str) -> DataFrame:
 def customer_profile_counts(spark: SparkSession, root: str) -> DataFrame:
     """Customers per profile in the dimension after the last run, and how many have a NULL id."""
     order_feed, click_events, click_payloads = feeds(spark, root, "order_feed", "click_events", "click_payloads")
-    dim = history.dim_customer_final(order_feed, click_events, click_payloads)
+    dim = history.dim_customer_final(
+        order_feed, click_events, click_payloads,
+        history.order_runs(order_feed).checkpoint(),
+        history.click_runs(click_events, click_payloads).checkpoint(),
+    )
     return dim.groupBy("customer_profile").agg(
         F.count(F.lit(1)).alias("customers"), F.count_if(F.col("customer_id").isNull()).alias("with_null_id")
     )
@@ -199,7 +203,11 @@ def customer_profile_changes(spark: SparkSession, root: str) -> DataFrame:
     from pyspark.sql import Window
 
     order_feed, click_events, click_payloads = feeds(spark, root, "order_feed", "click_events", "click_payloads")
-    states = history.customer_profile_history(order_feed, click_events, click_payloads)
+    states = history.customer_profile_history(
+        order_feed, click_events, click_payloads,
+        history.order_runs(order_feed).checkpoint(),
+        history.click_runs(click_events, click_payloads).checkpoint(),
+    )
     w = Window.partitionBy("customer_id").orderBy("run_date")
     with_prev = states.select(
         "customer_id", "run_date", F.lag("customer_profile").over(w).alias("old_profile"),

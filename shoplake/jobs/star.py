@@ -47,9 +47,17 @@ def load_silver_exchange_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_dim_customer(spark: SparkSession, root: str) -> DataFrame:
-    """Customer dimension after every landing day's run, with sticky activity flags."""
+    """Customer dimension after every landing day's run, with sticky activity flags.
+
+    The feeds are tagged with their loading runs once and checkpointed, since
+    the run schedule and the dimension both read them.
+    """
     order_feed, click_events, click_payloads = feeds(spark, root, "order_feed", "click_events", "click_payloads")
-    return history.dim_customer_final(order_feed, click_events, click_payloads)
+    return history.dim_customer_final(
+        order_feed, click_events, click_payloads,
+        history.order_runs(order_feed).checkpoint(),
+        history.click_runs(click_events, click_payloads).checkpoint(),
+    )
 
 
 def build_dim_exchange_rates(spark: SparkSession, root: str) -> DataFrame:

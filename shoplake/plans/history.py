@@ -189,14 +189,20 @@ def dim_customer_final(
 
 
 def customer_profile_history(
-    order_feed: DataFrame, click_events: DataFrame, click_payloads: DataFrame
+    order_feed: DataFrame,
+    click_events: DataFrame,
+    click_payloads: DataFrame,
+    orders_tagged: DataFrame | None = None,
+    clicks_tagged: DataFrame | None = None,
 ) -> DataFrame:
     """Profile each non-null customer holds after every run whose batch included it.
 
     One row per (customer_id, run_date). The per-customer window spans only the
     runs that customer appeared in, bounded by the number of landing days.
     """
-    visible = _visible_customer_rows(order_feed, click_events, click_payloads).where(F.col("cid").isNotNull())
+    visible = _visible_customer_rows(
+        order_feed, click_events, click_payloads, orders_tagged, clicks_tagged
+    ).where(F.col("cid").isNotNull())
     per_run_flags = visible.groupBy(F.col("cid").alias("customer_id"), "run_date").agg(
         F.max(F.col("side") == "o").alias("o_now"), F.max(F.col("side") == "c").alias("c_now")
     )

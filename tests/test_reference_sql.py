@@ -50,3 +50,51 @@ def test_job_matches_reference_sql(spark, name, root_name):
         pytest.skip(f"no landing tables in {root}")
     job, sql = CASES[name]
     assert_matches(job(spark, root), root, sql)
+
+
+def test_approx_distinct_users_within_two_percent(spark, small_root):
+    from pyspark.sql import functions as F
+
+    from shoplake.jobs import clicks
+
+    exact = clicks.active_users_daily(spark, small_root).select("day", "active_users")
+    approx = clicks.approx_distinct_users_daily(spark, small_root)
+    worst = exact.join(approx, "day").select(
+        (F.abs(F.col("users_approx") - F.col("active_users")) / F.col("active_users")).alias("e")
+    ).agg(F.max("e")).first()[0]
+    assert approx.count() == exact.count()
+    assert worst <= 0.02
+
+
+def test_approx_quantiles_within_rank_error(spark, small_root):
+    from shoplake.jobs import reports
+    from shoplake.plans.revenue import current_orders
+    from shoplake.sources.tables import feeds
+
+    (order_feed,) = feeds(spark, small_root, "order_feed")
+    amounts = {}
+    for r in current_orders(order_feed, ("total_amount", "currency")).select("currency", "total_amount").collect():
+        amounts.setdefault(r.currency, []).append(r.total_amount)
+    for r in reports.approx_order_amount_quantiles(spark, small_root).collect():
+        xs = amounts[r.currency]
+        assert r.orders == len(xs)
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            below = sum(1 for x in xs if x < v)
+            at_or_below = sum(1 for x in xs if x <= v)
+            assert below <= (q + 0.01) * len(xs) and at_or_below >= (q - 0.01) * len(xs), (r.currency, q)
+
+
+def test_heavy_users_meet_their_bounds(spark, small_root):
+    from pyspark.sql import functions as F
+
+    from shoplake.jobs import clicks
+    from shoplake.sources.feeds import click_records
+    from shoplake.sources.tables import feeds
+
+    ce, cp = feeds(spark, small_root, "click_events", "click_payloads")
+    truth = click_records(ce, cp).where(F.col("user_id").isNotNull()).groupBy("user_id").count().collect()
+    n = sum(r["count"] for r in truth)
+    true = {r.user_id: r["count"] for r in truth}
+    got = {r.user_id: r.events_approx for r in clicks.approx_heavy_users(spark, small_root).collect()}
+    assert {u for u, c in true.items() if c >= 0.01 * n} <= set(got)
+    assert all(true[u] >= 0.004 * n and abs(got[u] - true[u]) <= 0.001 * n for u in got)
