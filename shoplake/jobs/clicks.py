@@ -11,7 +11,7 @@ from shoplake.operators.sessions import sessionize
 from shoplake.plans.clicks import distinct_events, identified_events, timed_events
 from shoplake.plans.revenue import current_orders
 from shoplake.sources.feeds import click_records
-from shoplake.jobs.sql_fragments import CLICK_RECORDS, with_ctes
+from shoplake.jobs.sql_fragments import CLICK_RECORDS, CURRENT_ORDERS, with_ctes
 from shoplake.sources.tables import feeds
 
 PROFILES = ("both_systems", "core_system_only", "clickstream_only")
@@ -410,3 +410,67 @@ FROM click_records
 WHERE event_date_field IS NULL OR event_date_field <> strftime(event_date, '%Y-%m-%d')
 GROUP BY ALL
 """
+
+SESSION_METRICS_SQL = SESSIONIZE_CLICKS_SQL.replace(
+    "SELECT user_id, event_id, event_time, etype AS event_type,",
+    ", sessions AS (SELECT user_id, event_id, event_time, etype AS event_type, lower(device) AS device,",
+    1,
+).replace(
+    "       CAST(session_index AS INTEGER) AS session_index\nFROM numbered\n",
+    "       session_index FROM numbered)\n"
+    "SELECT user_id, session_start, max(event_time) AS session_end, count(*) AS events,\n"
+    "       (epoch_us(max(event_time)) - epoch_us(session_start)) / 1e6 AS duration_seconds,\n"
+    "       min(device) FILTER (WHERE event_time = session_start) AS device,\n"
+    "       bool_or(event_type = 'checkout') AS has_checkout, bool_or(event_type = 'add_to_cart') AS has_cart\n"
+    "FROM sessions GROUP BY user_id, session_start\n",
+    1,
+)
+
+CLICK_TO_ORDER_ATTRIBUTION_SQL = with_ctes(CURRENT_ORDERS, CLICK_RECORDS) + """
+, checkouts AS (
+    SELECT user_id AS cid, event_time FROM timed_clicks
+    WHERE lower(trim(event_type)) = 'checkout' AND user_id IS NOT NULL
+), matched AS (
+    SELECT o.order_id, max(c.event_time) AS checkout_time
+    FROM orders o JOIN checkouts c
+      ON c.cid = CAST(o.customer_id AS VARCHAR) AND c.event_time <= o.order_time
+     AND c.event_time >= o.order_time - INTERVAL 60 MINUTES
+    GROUP BY 1
+)
+SELECT o.order_id, o.customer_id, o.order_time, m.checkout_time,
+       (epoch_us(o.order_time) - epoch_us(m.checkout_time)) / 60e6 AS minutes_before,
+       m.checkout_time IS NOT NULL AS attributed
+FROM orders o LEFT JOIN matched m USING (order_id)
+"""
+
+CUSTOMER_FIRST_SEEN_SOURCE_SQL = with_ctes(CURRENT_ORDERS, CLICK_RECORDS) + """
+, sightings AS (
+    SELECT CAST(customer_id AS VARCHAR) AS customer_id, order_time AS t, 'orders' AS source, 0 AS rk
+    FROM (SELECT customer_id, CASE
+            WHEN regexp_full_match(order_date, '[0-9]+') THEN CASE
+                WHEN length(order_date) <= 11 THEN make_timestamp(try_cast(order_date AS BIGINT) * 1000000)
+                WHEN length(order_date) <= 14 THEN make_timestamp(try_cast(order_date AS BIGINT) * 1000)
+                WHEN length(order_date) <= 17 THEN make_timestamp(try_cast(order_date AS BIGINT))
+                ELSE make_timestamp(try_cast(order_date AS BIGINT) // 1000) END
+            WHEN regexp_full_match(order_date, '\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?')
+                THEN try_cast(replace(order_date, 'T', ' ') AS TIMESTAMP) END AS order_time
+          FROM order_feed)
+    WHERE order_time IS NOT NULL AND customer_id IS NOT NULL
+    UNION ALL
+    SELECT user_id, event_time, 'clicks', 1 FROM timed_clicks WHERE user_id IS NOT NULL
+)
+SELECT customer_id, min(t) AS first_seen, arg_min(source, (t, rk)) AS source, max(t) AS last_seen
+FROM sightings GROUP BY 1
+"""
+
+WEEKLY_RETENTION_COHORTS_SQL = DISTINCT_TIMED_CLICKS + """
+, weeks AS (
+    SELECT DISTINCT user_id, CAST(date_trunc('week', event_time) AS DATE) AS week
+    FROM distinct_clicks WHERE user_id IS NOT NULL
+), cohorts AS (SELECT user_id, min(week) AS cohort_week FROM weeks GROUP BY 1),
+sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM cohorts GROUP BY 1)
+SELECT c.cohort_week, CAST((w.week - c.cohort_week) / 7 AS INTEGER) AS weeks_since, count(*) AS users,
+       s.cohort_size, count(*) / s.cohort_size AS retention
+FROM weeks w JOIN cohorts c USING (user_id) JOIN sizes s USING (cohort_week)
+GROUP BY c.cohort_week, w.week, s.cohort_size
+"""

@@ -207,10 +207,13 @@ def revenue_usd_asof_rate(spark: SparkSession, root: str) -> DataFrame:
     joined = orders.join(
         asof, (orders["order_day"] == asof["day"]) & (orders["currency"] == asof["currency"]), "left"
     ).drop(asof["currency"])
-    usd = F.when(F.col("currency") == F.lit(USD), F.col("total_amount").cast(MONEY)).otherwise(
-        F.round(F.col("total_amount") / F.col("asof_rate"), 2).cast(MONEY)
+    # an order without a readable day is unconverted, whatever its currency
+    usd = (
+        F.when(F.col("order_day").isNull(), F.lit(None).cast(MONEY))
+        .when(F.col("currency") == F.lit(USD), F.col("total_amount").cast(MONEY))
+        .otherwise(F.round(F.col("total_amount") / F.col("asof_rate"), 2).cast(MONEY))
     )
-    priced = joined.withColumn("usd", F.when(F.col("order_day").isNotNull() | (F.col("currency") == USD), usd))
+    priced = joined.withColumn("usd", usd)
     return priced.groupBy("order_day").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_if(F.col("usd").isNull()).alias("unconverted"),
@@ -439,3 +442,58 @@ SELECT rate_date, currency, count(*) AS versions,
 FROM typed_rates WHERE rate_date IS NOT NULL AND currency IS NOT NULL
 GROUP BY ALL HAVING count(DISTINCT file_id) > 1
 """
+
+REVENUE_USD_ASOF_RATE_SQL = with_ctes(CURRENT_ORDERS, RATE_LINES) + """
+, usable AS (
+    SELECT rate_date, currency, exchange_rate_to_usd AS rate FROM silver_rates
+    WHERE rate_date IS NOT NULL AND currency IS NOT NULL AND exchange_rate_to_usd IS NOT NULL
+      AND exchange_rate_to_usd <> 0
+), joined AS (
+    SELECT o.order_day, o.currency, o.total_amount, r.rate, r.rate_date
+    FROM orders o ASOF LEFT JOIN usable r ON o.currency = r.currency AND o.order_day >= r.rate_date
+), priced AS (
+    SELECT *, CASE WHEN order_day IS NULL THEN NULL
+                   WHEN currency = 'USD' THEN CAST(total_amount * 100 AS HUGEINT)
+                   WHEN rate IS NULL THEN NULL
+                   ELSE (2 * CAST(total_amount * 100 AS HUGEINT) * 10000 + CAST(rate * 10000 AS HUGEINT))
+                        // (2 * CAST(rate * 10000 AS HUGEINT)) END AS usd_cents
+    FROM joined
+)
+SELECT order_day, count(*) AS orders, count(*) FILTER (WHERE usd_cents IS NULL) AS unconverted,
+       CAST(coalesce(sum(usd_cents), 0) AS DECIMAL(38, 0)) * 0.01 AS revenue_usd,
+       count(*) FILTER (WHERE usd_cents IS NOT NULL AND currency <> 'USD' AND rate_date < order_day) AS stale
+FROM priced GROUP BY 1
+"""
+
+CROSS_RATES_SQL = with_ctes(RATE_LINES) + """
+, p AS (
+    SELECT rate_date, currency, CAST(exchange_rate_to_usd AS DOUBLE) AS rate FROM silver_rates
+    WHERE rate_date IS NOT NULL AND currency IN ('EUR', 'GBP', 'PLN', 'CHF', 'JPY')
+      AND exchange_rate_to_usd IS NOT NULL AND exchange_rate_to_usd <> 0
+)
+SELECT b.rate_date, b.currency AS base, q.currency AS quote, q.rate / b.rate AS "cross"
+FROM p b JOIN p q ON b.rate_date = q.rate_date AND b.currency <> q.currency
+"""
+
+RATE_COVERAGE_GAPS_SQL = with_ctes(RATE_LINES) + """
+, clean AS (
+    SELECT upper(trim(replace(raw_currency, '"', ''))) AS currency,
+           try_cast(raw_rate AS DECIMAL(15, 4)) AS rate,
+           CAST(try_strptime(raw_date, '%Y-%m-%d') AS DATE) AS rate_date, event_date, landed_at, line_no
+    FROM rate_lines
+), best AS (
+    SELECT rate_date, currency, rate FROM (
+        SELECT *, row_number() OVER (PARTITION BY rate_date, currency
+                                     ORDER BY event_date DESC, landed_at DESC, line_no DESC) AS rn
+        FROM clean WHERE rate_date IS NOT NULL AND currency IS NOT NULL)
+    WHERE rn = 1
+), codes AS (SELECT DISTINCT currency FROM clean WHERE currency IS NOT NULL AND length(currency) > 0),
+grid AS (
+    SELECT c.currency, CAST(d.day AS DATE) AS rate_date
+    FROM codes c, generate_series(DATE '2024-01-01', DATE '2024-03-31', INTERVAL 1 DAY) d(day)
+)
+SELECT g.rate_date, g.currency,
+       CASE WHEN b.currency IS NULL THEN 'missing' WHEN b.rate IS NULL THEN 'null_rate' ELSE 'zero_rate' END AS status
+FROM grid g LEFT JOIN best b ON b.rate_date = g.rate_date AND b.currency = g.currency
+WHERE b.currency IS NULL OR b.rate IS NULL OR b.rate = 0
+"""

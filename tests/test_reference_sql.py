@@ -37,6 +37,13 @@ CASES = {
     "quarantine_bad_orders": (orders.quarantine_bad_orders, orders.QUARANTINE_BAD_ORDERS_SQL),
     "missing_feed_days": (audit.missing_feed_days, audit.MISSING_FEED_DAYS_SQL),
     "partition_date_from_path": (audit.partition_date_from_path, audit.PARTITION_DATE_FROM_PATH_SQL),
+    "revenue_usd_asof_rate": (reports.revenue_usd_asof_rate, reports.REVENUE_USD_ASOF_RATE_SQL),
+    "cross_rates": (reports.cross_rates, reports.CROSS_RATES_SQL),
+    "rate_coverage_gaps": (reports.rate_coverage_gaps, reports.RATE_COVERAGE_GAPS_SQL),
+    "session_metrics": (clicks.session_metrics, clicks.SESSION_METRICS_SQL),
+    "click_to_order_attribution": (clicks.click_to_order_attribution, clicks.CLICK_TO_ORDER_ATTRIBUTION_SQL),
+    "customer_first_seen_source": (clicks.customer_first_seen_source, clicks.CUSTOMER_FIRST_SEEN_SOURCE_SQL),
+    "weekly_retention_cohorts": (clicks.weekly_retention_cohorts, clicks.WEEKLY_RETENTION_COHORTS_SQL),
 }
 
 ROOTS = ["sf0.01", "odd"]
