@@ -136,7 +136,8 @@ def orders_star(spark: SparkSession, root: str) -> DataFrame:
     star = first_run_star(spark, root)
     fact = star["fact_orders"]
     customers = customer_lookup(star["dim_customer"])
-    dates = broadcast_if_small(star["dim_date"].select("date_id", "day_name", "month_name", "year", "quarter"))
+    # the calendar's size is its day-count parameter, so it is broadcast without a check
+    dates = F.broadcast(star["dim_date"].select("date_id", "day_name", "month_name", "year", "quarter"))
     rates = broadcast_if_small(latest_rate_per_key(star["dim_exchange_rates"]).select("rate_sk", "exchange_rate_to_usd"))
     joined = fact.join(customers, "customer_sk", "left").join(dates, "date_id", "left").join(rates, "rate_sk", "left")
     return joined.select(
@@ -160,7 +161,7 @@ def clickstream_star(spark: SparkSession, root: str) -> DataFrame:
     """Each click fact row joined to its customer and calendar day; unmatched columns are NULL."""
     star = first_run_star(spark, root)
     customers = customer_lookup(star["dim_customer"])
-    dates = broadcast_if_small(star["dim_date"].select("date_id", "day_name"))
+    dates = F.broadcast(star["dim_date"].select("date_id", "day_name"))
     joined = star["fact_clickstream"].join(customers, "customer_sk", "left").join(dates, "date_id", "left")
     return joined.select(
         "event_id",
