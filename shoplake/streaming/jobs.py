@@ -237,11 +237,17 @@ def stream_session_windows(spark: SparkSession, root: str, waves: int = DEFAULT_
 
 
 def ingest_new_files_once(spark: SparkSession, root: str, waves: int = DEFAULT_WAVES) -> DataFrame:
-    """Every landed file loaded exactly once by tracking files, not dates; records per feed and folder date."""
+    """Every landed file loaded exactly once by tracking files, not dates; records per feed and folder date.
+
+    Feeds are the four landing feeds: orders, clickstream_lines, clickstream_arrays and rates.
+    """
     def start(src: str, work: str) -> list[StreamingQuery]:
         once = {"availableNow": True}
         orders = order_stream(spark, src).select(F.lit("orders").alias("feed"), "event_date")
-        clicks = click_stream(spark, src).select(F.lit("clickstream").alias("feed"), "event_date")
+        clicks = click_stream(spark, src).select(
+            F.when(F.col("source") == "lines", "clickstream_lines").otherwise("clickstream_arrays").alias("feed"),
+            "event_date",
+        )
         rates = spark.readStream.schema(RATE_LINE_SCHEMA).options(
             header="true", escape='"', recursiveFileLookup="true"
         ).csv(f"{src}/rates")

@@ -59,7 +59,10 @@ def test_ingest_files_once(spark, tiny_root):
     of, ce, cp, rf = feeds(spark, tiny_root, "order_feed", "click_events", "click_payloads", "rate_files")
     want = (
         of.select(F.lit("orders").alias("feed"), "event_date")
-        .unionByName(click_records(ce, cp).select(F.lit("clickstream").alias("feed"), "event_date"))
+        .unionByName(click_records(ce, cp).select(
+            F.when(F.col("source") == "lines", "clickstream_lines").otherwise("clickstream_arrays").alias("feed"),
+            "event_date",
+        ))
         .unionByName(rate_lines(rf).select(F.lit("rates").alias("feed"), "event_date"))
         .groupBy("feed", "event_date").agg(F.count(F.lit(1)).alias("records"))
     )
