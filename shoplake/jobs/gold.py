@@ -120,7 +120,14 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], warehouse_
     return {name: wh.read(name) for name in tables}
 
 
-def replay_into_warehouse(spark: SparkSession, root: str, warehouse_root: str) -> dict[str, DataFrame]:
+def replay_into_warehouse(
+    spark: SparkSession,
+    order_feed: DataFrame,
+    click_events: DataFrame,
+    click_payloads: DataFrame,
+    rate_files: DataFrame,
+    warehouse_root: str,
+) -> dict[str, DataFrame]:
     """Write every table as it stands after the last landing day's run; silver first, facts from stored silver.
 
     Parsing happens once: the facts are projections of the stored silver tables,
@@ -129,9 +136,6 @@ def replay_into_warehouse(spark: SparkSession, root: str, warehouse_root: str) -
     """
     from shoplake.plans.gold import click_fact_rows, order_fact_rows
 
-    order_feed, click_events, click_payloads, rate_files = feeds(
-        spark, root, "order_feed", "click_events", "click_payloads", "rate_files"
-    )
     stored = publish_tables(
         spark,
         {
@@ -157,25 +161,48 @@ def replay_into_warehouse(spark: SparkSession, root: str, warehouse_root: str) -
     return stored
 
 
+def refresh_to_last_day(spark: SparkSession, root: str, warehouse_root: str, stop_after_silver: bool = False):
+    """Bring a warehouse to the state after the last landing day and return its tables.
+
+    Every landing day but the last is replayed in one pass; the last day then
+    runs through :func:`shoplake.plans.refresh.daily_refresh`, the production
+    entry point, on the stored tables. With ``stop_after_silver`` that run is
+    first stopped after its silver loads and then started again with the same
+    run date, as a restart after a failure would.
+    """
+    from shoplake.plans.refresh import RawFeeds, daily_refresh, load_silver, stored_tables
+    from shoplake.plans.storage import Warehouse
+
+    tables = feeds(spark, root, "order_feed", "click_events", "click_payloads", "rate_files")
+    arrivals = tables[0].select("landed_at")
+    for t in tables[1:]:
+        arrivals = arrivals.unionByName(t.select("landed_at"))
+    last = arrivals.agg(F.max(F.to_date("landed_at")).alias("d")).first()["d"]
+    earlier = [t.where(F.to_date("landed_at") < F.lit(last)) for t in tables]
+    replay_into_warehouse(spark, *earlier, warehouse_root)
+    raw = RawFeeds.from_landing(*tables)
+    if stop_after_silver:
+        load_silver(spark, raw.landed_by(last), Warehouse(spark, warehouse_root))
+    daily_refresh(spark, raw, warehouse_root, last)
+    return stored_tables(Warehouse(spark, warehouse_root))
+
+
 def daily_refresh_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rows and failing checks per table after the daily chain has run for every landing day.
 
-    The tables are computed as they stand after the last landing day's run (one
-    pass over the history), written to a warehouse under the checkpoint folder,
-    and summarized from storage.
+    Earlier landing days are replayed in one pass and the last one runs through
+    the stored daily chain; the summary reads the written tables.
     """
     from shoplake.session import work_dir
 
-    return table_summary(spark, replay_into_warehouse(spark, root, work_dir(spark, "warehouse")))
+    return table_summary(spark, refresh_to_last_day(spark, root, work_dir(spark, "warehouse")))
 
 
 def resume_daily_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """As :func:`daily_refresh_summary`, run twice into one warehouse: the repeat changes nothing."""
+    """As :func:`daily_refresh_summary`, with the last run stopped after its silver loads and started again."""
     from shoplake.session import work_dir
 
-    target = work_dir(spark, "warehouse")
-    replay_into_warehouse(spark, root, target)
-    return table_summary(spark, replay_into_warehouse(spark, root, target))
+    return table_summary(spark, refresh_to_last_day(spark, root, work_dir(spark, "warehouse"), stop_after_silver=True))
 
 
 def full_rebuild(spark: SparkSession, root: str) -> DataFrame:

@@ -137,3 +137,14 @@ def test_stored_runs_equal_replay_on_real_history(spark):
         assert got.exceptAll(want).count() == 0, name
         assert want.exceptAll(got).count() == 0, name
     assert quality_report(spark, stored).count() == 18
+
+
+def test_last_day_on_stored_tables_after_replay_equals_full_replay(spark, tiny_root):
+    from shoplake.jobs import gold
+
+    wh = tempfile.mkdtemp(prefix="wh-last-")
+    stored = gold.refresh_to_last_day(spark, tiny_root, wh, stop_after_silver=True)
+    for name, want in gold.replayed_tables(spark, tiny_root).items():
+        got = stored[name].select(*want.columns)
+        assert got.count() == want.count(), name
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, name
