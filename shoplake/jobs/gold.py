@@ -206,10 +206,15 @@ def resume_daily_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def full_rebuild(spark: SparkSession, root: str) -> DataFrame:
-    """Rows and failing checks per table after one first run over every folder, late ones included."""
+    """Rows and failing checks per table after one first run over every folder, late ones included.
+
+    Every table is replaced in a warehouse under the checkpoint folder and the
+    summary reads the written tables.
+    """
     from shoplake.jobs.star import first_run_star
+    from shoplake.session import work_dir
 
-    return table_summary(spark, first_run_star(spark, root))
+    return table_summary(spark, publish_tables(spark, first_run_star(spark, root), work_dir(spark, "rebuild")))
 
 
 def customer_profile_counts(spark: SparkSession, root: str) -> DataFrame:
