@@ -201,7 +201,11 @@ def duplicate_event_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def payload_folder_date_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Per click file and record date: records whose own date differs from the folder date."""
-    records = click_records(*_clicks(spark, root))
+    return folder_date_mismatches(click_records(*_clicks(spark, root)))
+
+
+def folder_date_mismatches(records: DataFrame) -> DataFrame:
+    """Counts of records per file and own date where that date is missing or differs from the folder's."""
     folder = F.date_format("event_date", "yyyy-MM-dd")
     off = records.where(F.col("event_date_field").isNull() | (F.col("event_date_field") != folder))
     return off.groupBy("file_name", F.col("event_date").alias("folder_date"), F.col("event_date_field").alias("record_date")).agg(

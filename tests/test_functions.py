@@ -153,3 +153,21 @@ def test_format_event_time(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 1, 2, 3, 4, 5, 6),)], "t timestamp_ntz")
     r = df.select(*format_event_time("t")).first()
     assert (r.timestamp, r.event_date, r.day_stamp) == ("2024-01-02T03:04:05.000006Z", "2024-01-02", "20240102")
+
+
+def test_folder_date_mismatches(spark):
+    from shoplake.jobs.clicks import folder_date_mismatches
+
+    # made-up records: one file carries the previous day, one record has no date of its own
+    rows = [
+        ("lines", "clickstream/event_date=2024-01-02/a.jsonl", dt.date(2024, 1, 2), "2024-01-02"),
+        ("lines", "clickstream/event_date=2024-01-02/b.jsonl", dt.date(2024, 1, 2), "2024-01-01"),
+        ("lines", "clickstream/event_date=2024-01-02/b.jsonl", dt.date(2024, 1, 2), "2024-01-01"),
+        ("arrays", "clickstream/event_date=2024-01-03/app.json", dt.date(2024, 1, 3), None),
+    ]
+    df = spark.createDataFrame(rows, "source string, file_name string, event_date date, event_date_field string")
+    got = sorted((r.file_name, r.record_date, r.records) for r in folder_date_mismatches(df).collect())
+    assert got == [
+        ("clickstream/event_date=2024-01-02/b.jsonl", "2024-01-01", 2),
+        ("clickstream/event_date=2024-01-03/app.json", None, 1),
+    ]
