@@ -79,8 +79,13 @@ def click_funnel_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sessionized_events(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct identified events with ``session_start`` and ``session_index`` (30-minute gap)."""
-    return sessionize(identified_events(*_clicks(spark, root)))
+    """Distinct identified events with ``session_start`` and ``session_index`` (30-minute gap).
+
+    The sessionizer reads its input in several branches; the parsed and
+    deduplicated events are checkpointed first so the click files are parsed
+    and deduplicated once.
+    """
+    return sessionize(identified_events(*_clicks(spark, root)).checkpoint())
 
 
 def sessionize_clicks(spark: SparkSession, root: str) -> DataFrame:

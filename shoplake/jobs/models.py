@@ -89,7 +89,7 @@ def session_features(spark: SparkSession, root: str) -> DataFrame:
     leak into them.
     """
     click_events, click_payloads = feeds(spark, root, "click_events", "click_payloads")
-    ev = sessionize(identified_events(click_events, click_payloads))
+    ev = sessionize(identified_events(click_events, click_payloads).checkpoint())
     t = F.col("event_type")
     return ev.groupBy("user_id", "session_start").agg(
         F.count_if(t != "checkout").alias("events"),
