@@ -83,10 +83,12 @@ def build_dim_date(spark: SparkSession, root: str) -> DataFrame:
     return dim_date(spark)
 
 
-def first_run_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def first_run_star(spark: SparkSession, root: str, stamp_run_date: bool = True) -> dict[str, DataFrame]:
     """Silver and gold tables of one first run over every landed folder, late ones included.
 
-    The run date is the greatest event_date loaded, as a daily run would stamp it.
+    The run date is the greatest event_date loaded, as a daily run would stamp
+    it on the customer dimension; callers that never read ``loaded_at`` pass
+    ``stamp_run_date=False`` and save the pass that finds it.
     """
     order_feed, click_events, click_payloads, rate_files = feeds(
         spark, root, "order_feed", "click_events", "click_payloads", "rate_files"
@@ -94,12 +96,14 @@ def first_run_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     silver_orders = type_orders(latest_orders(order_feed))
     silver_clicks = type_clicks(readable_clicks(click_records(click_events, click_payloads)))
     silver_rates = silver_rates_all(rate_files)
-    run_date = (
-        silver_orders.select("event_date")
-        .unionByName(silver_clicks.select("event_date"))
-        .agg(F.max("event_date").alias("d"))
-        .first()["d"]
-    )
+    run_date = None
+    if stamp_run_date:
+        run_date = (
+            silver_orders.select("event_date")
+            .unionByName(silver_clicks.select("event_date"))
+            .agg(F.max("event_date").alias("d"))
+            .first()["d"]
+        )
     return {
         "silver_orders": silver_orders,
         "silver_clickstream": silver_clicks,
@@ -133,7 +137,7 @@ def daily_revenue_usd(spark: SparkSession, root: str) -> DataFrame:
 
 def orders_star(spark: SparkSession, root: str) -> DataFrame:
     """Each order fact row joined to its customer, calendar day and latest rate, with its dollar amount."""
-    star = first_run_star(spark, root)
+    star = first_run_star(spark, root, stamp_run_date=False)
     fact = star["fact_orders"]
     customers = customer_lookup(star["dim_customer"])
     # the calendar's size is its day-count parameter, so it is broadcast without a check
@@ -159,7 +163,7 @@ def orders_star(spark: SparkSession, root: str) -> DataFrame:
 
 def clickstream_star(spark: SparkSession, root: str) -> DataFrame:
     """Each click fact row joined to its customer and calendar day; unmatched columns are NULL."""
-    star = first_run_star(spark, root)
+    star = first_run_star(spark, root, stamp_run_date=False)
     customers = customer_lookup(star["dim_customer"])
     dates = F.broadcast(star["dim_date"].select("date_id", "day_name"))
     joined = star["fact_clickstream"].join(customers, "customer_sk", "left").join(dates, "date_id", "left")
