@@ -226,3 +226,41 @@ SELECT order_id, customer_id, order_date, total_amount, currency, status, paymen
     FROM order_feed)
 WHERE rn = 1
 """
+
+# Order time parse shared by the statements below.
+_ORDER_TIME_SQL = r"""CASE
+    WHEN regexp_full_match(order_date, '[0-9]+') THEN CASE
+        WHEN length(order_date) <= 11 THEN make_timestamp(try_cast(order_date AS BIGINT) * 1000000)
+        WHEN length(order_date) <= 14 THEN make_timestamp(try_cast(order_date AS BIGINT) * 1000)
+        WHEN length(order_date) <= 17 THEN make_timestamp(try_cast(order_date AS BIGINT))
+        ELSE make_timestamp(try_cast(order_date AS BIGINT) // 1000) END
+    WHEN regexp_full_match(order_date, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?')
+        THEN try_cast(replace(order_date, 'T', ' ') AS TIMESTAMP)
+    END"""
+
+LOAD_SILVER_ORDERS_SQL = """
+WITH per_day AS (
+    SELECT CAST(landed_at AS DATE) AS d, max(event_date) AS m FROM order_feed GROUP BY 1
+), marks AS (
+    SELECT d, max(m) OVER (ORDER BY d ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark FROM per_day
+), loaded AS (
+    SELECT o.* FROM order_feed o JOIN marks k ON k.d = CAST(o.landed_at AS DATE)
+    WHERE k.mark IS NULL OR o.event_date > k.mark
+), latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY event_date DESC, landed_at DESC, file_name DESC) AS rn
+        FROM loaded)
+    WHERE rn = 1
+)
+SELECT order_id, customer_id, """ + _ORDER_TIME_SQL + """ AS order_date, total_amount, currency, status,
+       payment_method, event_date
+FROM latest
+"""
+
+BUILD_FACT_ORDERS_SQL = """
+WITH silver AS (""" + LOAD_SILVER_ORDERS_SQL + """)
+SELECT order_id, md5(CAST(customer_id AS VARCHAR)) AS customer_sk, strftime(order_date, '%Y-%m-%d') AS date_id,
+       md5(coalesce(strftime(order_date, '%Y-%m-%d'), '__null__') || '-' || coalesce(currency, '__null__')) AS rate_sk,
+       customer_id, order_date, status, payment_method, currency, total_amount AS original_amount, event_date
+FROM silver
+"""
