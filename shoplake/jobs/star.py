@@ -24,7 +24,7 @@ from shoplake.plans.gold import (
 from shoplake.plans.revenue import silver_rates_all, star_revenue_by_day, usd_value
 from shoplake.plans.silver import latest_orders, readable_clicks, type_clicks, type_orders
 from shoplake.sources.feeds import click_records
-from shoplake.jobs.sql_fragments import CURRENT_ORDERS, RATE_LINES, with_ctes
+from shoplake.jobs.sql_fragments import CLICK_RECORDS, CURRENT_ORDERS, RATE_LINES, with_ctes
 from shoplake.sources.tables import feeds
 
 
@@ -264,3 +264,33 @@ SELECT order_id, md5(CAST(customer_id AS VARCHAR)) AS customer_sk, strftime(orde
        customer_id, order_date, status, payment_method, currency, total_amount AS original_amount, event_date
 FROM silver
 """
+
+LOAD_SILVER_CLICKSTREAM_SQL = with_ctes(CLICK_RECORDS) + r"""
+, readable AS (
+    SELECT *, CASE WHEN regexp_full_match("timestamp",
+                    '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})?')
+                  THEN try_cast(regexp_extract("timestamp", '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?') AS TIMESTAMP)
+                  END AS event_timestamp
+    FROM click_records
+), kept AS (SELECT * FROM readable WHERE "timestamp" IS NULL OR event_timestamp IS NOT NULL),
+per_day AS (SELECT CAST(landed_at AS DATE) AS d, max(event_date) AS m FROM kept GROUP BY 1),
+marks AS (SELECT d, max(m) OVER (ORDER BY d ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark FROM per_day)
+SELECT event_id, user_id, event_type, event_timestamp, device, event_date
+FROM kept JOIN marks k ON k.d = CAST(kept.landed_at AS DATE)
+WHERE k.mark IS NULL OR kept.event_date > k.mark
+"""
+
+LOAD_SILVER_EXCHANGE_RATE_SQL = with_ctes(RATE_LINES) + """
+, per_day AS (SELECT CAST(landed_at AS DATE) AS d, max(event_date) AS m FROM typed_rates GROUP BY 1),
+marks AS (SELECT d, max(m) OVER (ORDER BY d ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark FROM per_day),
+loaded AS (
+    SELECT t.* FROM typed_rates t JOIN marks k ON k.d = CAST(t.landed_at AS DATE)
+    WHERE k.mark IS NULL OR t.event_date > k.mark
+)
+SELECT currency, exchange_rate_to_usd, rate_date, event_date FROM (
+    SELECT *, row_number() OVER (PARTITION BY rate_date, currency ORDER BY event_date DESC, landed_at DESC, line_no DESC) AS rn
+    FROM loaded WHERE rate_date IS NOT NULL AND currency IS NOT NULL)
+WHERE rn = 1
+UNION ALL
+SELECT currency, exchange_rate_to_usd, rate_date, event_date FROM loaded WHERE rate_date IS NULL OR currency IS NULL
+"""

@@ -15,6 +15,8 @@ CASES = {
     "insert_orders_if_absent": (star.insert_orders_if_absent, star.INSERT_ORDERS_IF_ABSENT_SQL),
     "load_silver_orders": (star.load_silver_orders, star.LOAD_SILVER_ORDERS_SQL),
     "build_fact_orders": (star.build_fact_orders, star.BUILD_FACT_ORDERS_SQL),
+    "load_silver_clickstream": (star.load_silver_clickstream, star.LOAD_SILVER_CLICKSTREAM_SQL),
+    "load_silver_exchange_rate": (star.load_silver_exchange_rate, star.LOAD_SILVER_EXCHANGE_RATE_SQL),
     "revenue_by_currency_day": (reports.revenue_by_currency_day, reports.REVENUE_BY_CURRENCY_DAY_SQL),
     "revenue_by_status_payment": (reports.revenue_by_status_payment, reports.REVENUE_BY_STATUS_PAYMENT_SQL),
     "customer_lifetime_value": (reports.customer_lifetime_value, reports.CUSTOMER_LIFETIME_VALUE_SQL),
