@@ -294,3 +294,29 @@ WHERE rn = 1
 UNION ALL
 SELECT currency, exchange_rate_to_usd, rate_date, event_date FROM loaded WHERE rate_date IS NULL OR currency IS NULL
 """
+
+BUILD_FACT_CLICKSTREAM_SQL = "WITH silver AS (" + LOAD_SILVER_CLICKSTREAM_SQL + """)
+SELECT event_id, md5(coalesce(user_id, '__null__')) AS customer_sk, user_id AS customer_id,
+       strftime(event_date, '%Y-%m-%d') AS date_id, event_timestamp, event_type, device, event_date
+FROM silver
+"""
+
+BUILD_DIM_EXCHANGE_RATES_SQL = with_ctes(RATE_LINES) + """
+, per_day AS (SELECT CAST(landed_at AS DATE) AS d, max(event_date) AS m FROM typed_rates GROUP BY 1),
+marks AS (SELECT d, max(m) OVER (ORDER BY d ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark FROM per_day),
+loaded AS (
+    SELECT t.*, k.d AS run FROM typed_rates t JOIN marks k ON k.d = CAST(t.landed_at AS DATE)
+    WHERE k.mark IS NULL OR t.event_date > k.mark
+), survivors AS (
+    SELECT currency, exchange_rate_to_usd, rate_date, event_date FROM (
+        SELECT *, row_number() OVER (PARTITION BY run, rate_date, currency
+                                     ORDER BY event_date DESC, landed_at DESC, line_no DESC) AS rn
+        FROM loaded WHERE rate_date IS NOT NULL AND currency IS NOT NULL)
+    WHERE rn = 1
+    UNION ALL
+    SELECT currency, exchange_rate_to_usd, rate_date, event_date FROM loaded WHERE rate_date IS NULL OR currency IS NULL
+)
+SELECT md5(coalesce(strftime(rate_date, '%Y-%m-%d'), '__null__') || '-' || coalesce(currency, '__null__')) AS rate_sk,
+       strftime(rate_date, '%Y-%m-%d') AS date_id, rate_date, currency, exchange_rate_to_usd, event_date
+FROM survivors
+"""
