@@ -320,3 +320,65 @@ SELECT md5(coalesce(strftime(rate_date, '%Y-%m-%d'), '__null__') || '-' || coale
        strftime(rate_date, '%Y-%m-%d') AS date_id, rate_date, currency, exchange_rate_to_usd, event_date
 FROM survivors
 """
+
+# The customer dimension after every landing day's run: the dimension's mark before
+# each run follows a recursion over the run schedule, stated here as a recursive CTE.
+BUILD_DIM_CUSTOMER_SQL = "WITH RECURSIVE " + with_ctes(CLICK_RECORDS)[len("WITH "):] + r"""
+, o_days AS (SELECT CAST(landed_at AS DATE) AS d, max(event_date) AS m FROM order_feed GROUP BY 1),
+o_marks AS (SELECT d, max(m) OVER (ORDER BY d ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark FROM o_days),
+o_loaded AS (
+    SELECT o.*, k.d AS run FROM order_feed o JOIN o_marks k ON k.d = CAST(o.landed_at AS DATE)
+    WHERE k.mark IS NULL OR o.event_date > k.mark
+),
+o_surv AS (
+    SELECT run, event_date, CAST(customer_id AS VARCHAR) AS cid, 'o' AS side FROM (
+        SELECT *, row_number() OVER (PARTITION BY run, order_id ORDER BY event_date DESC, landed_at DESC, file_name DESC) AS rn
+        FROM o_loaded)
+    WHERE rn = 1
+),
+readable AS (
+    SELECT * FROM click_records
+    WHERE "timestamp" IS NULL OR (regexp_full_match("timestamp", '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})?')
+          AND try_cast(regexp_extract("timestamp", '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?') AS TIMESTAMP) IS NOT NULL)
+),
+c_days AS (SELECT CAST(landed_at AS DATE) AS d, max(event_date) AS m FROM readable GROUP BY 1),
+c_marks AS (SELECT d, max(m) OVER (ORDER BY d ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark FROM c_days),
+c_loaded AS (
+    SELECT k.d AS run, r.event_date, r.user_id AS cid, 'c' AS side
+    FROM readable r JOIN c_marks k ON k.d = CAST(r.landed_at AS DATE)
+    WHERE k.mark IS NULL OR r.event_date > k.mark
+),
+batch AS (SELECT * FROM o_surv UNION ALL SELECT * FROM c_loaded),
+runs AS (
+    SELECT run, max(event_date) AS batch_max,
+           max(max(event_date)) OVER (ORDER BY run ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_date,
+           row_number() OVER (ORDER BY run) AS k
+    FROM batch GROUP BY run
+),
+thresholds AS (
+    SELECT k, run, run_date, batch_max, CAST(NULL AS DATE) AS threshold FROM runs WHERE k = 1
+    UNION ALL
+    SELECT r.k, r.run, r.run_date, r.batch_max,
+           CASE WHEN t.batch_max IS NOT NULL AND (t.threshold IS NULL OR t.batch_max > t.threshold)
+                THEN t.run_date ELSE t.threshold END
+    FROM thresholds t JOIN runs r ON r.k = t.k + 1
+),
+visible AS (
+    SELECT b.*, t.run_date FROM batch b JOIN thresholds t USING (run)
+    WHERE t.threshold IS NULL OR b.event_date > t.threshold
+),
+known AS (
+    SELECT cid AS customer_id, bool_or(side = 'o') AS has_orders, bool_or(side = 'c') AS has_clickstream,
+           max(run_date) AS loaded_at
+    FROM visible WHERE cid IS NOT NULL GROUP BY 1
+),
+unknown AS (
+    SELECT DISTINCT CAST(NULL AS VARCHAR) AS customer_id, false AS has_orders, false AS has_clickstream,
+           run_date AS loaded_at, side
+    FROM visible WHERE cid IS NULL
+)
+SELECT md5(coalesce(customer_id, '__null__')) AS customer_sk, customer_id, has_orders, has_clickstream,
+       CASE WHEN has_orders AND has_clickstream THEN 'both_systems' WHEN has_orders THEN 'core_system_only'
+            ELSE 'clickstream_only' END AS customer_profile, loaded_at
+FROM (SELECT * FROM known UNION ALL SELECT customer_id, has_orders, has_clickstream, loaded_at FROM unknown)
+"""

@@ -19,6 +19,7 @@ CASES = {
     "load_silver_exchange_rate": (star.load_silver_exchange_rate, star.LOAD_SILVER_EXCHANGE_RATE_SQL),
     "build_fact_clickstream": (star.build_fact_clickstream, star.BUILD_FACT_CLICKSTREAM_SQL),
     "build_dim_exchange_rates": (star.build_dim_exchange_rates, star.BUILD_DIM_EXCHANGE_RATES_SQL),
+    "build_dim_customer": (star.build_dim_customer, star.BUILD_DIM_CUSTOMER_SQL),
     "revenue_by_currency_day": (reports.revenue_by_currency_day, reports.REVENUE_BY_CURRENCY_DAY_SQL),
     "revenue_by_status_payment": (reports.revenue_by_status_payment, reports.REVENUE_BY_STATUS_PAYMENT_SQL),
     "customer_lifetime_value": (reports.customer_lifetime_value, reports.CUSTOMER_LIFETIME_VALUE_SQL),
