@@ -160,9 +160,15 @@ def _shallow_pair_tree(residual: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return table
 
 
-def learn_quality(labelled: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id", per_label: int = 4000) -> AdditiveModel | None:
-    """Fit on at most ``per_label`` whole texts of either label; None if there is no labelled text."""
-    rows = sample_per_label(labelled.select(key, label, text).where(F.col(label).isin(0, 1)), label, key, per_label)
+def learn_quality(
+    docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id", per_label: int = 4000
+) -> AdditiveModel | None:
+    """Fit on at most ``per_label`` whole texts of either label; None if there is no labelled text.
+
+    The labels are sampled before their texts are looked up, so texts are not shuffled.
+    """
+    sample = sample_per_label(labels.select(key, label).where(F.col(label).isin(0, 1)), label, key, per_label)
+    rows = docs.select(key, text).join(F.broadcast(sample), key)
     names = [f"f{i}" for i in range(len(FEATURES))]
 
     def compute(column: pa.Array) -> list[pa.Array]:

@@ -54,8 +54,7 @@ def tokenized_documents(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document; a third of them is held out from learning."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
-    labels = _table(spark, root, "labels").where(_fold_of(3) != 1).select("doc_id", "quality")
-    model = quality.learn_quality(docs.where(_fold_of(3) != 1).join(labels, "doc_id"))
+    model = quality.learn_quality(docs, _table(spark, root, "labels").where(_fold_of(3) != 1))
     found = quality.score_quality(docs, model, keep_text=False)
     return found.select("doc_id", (_fold_of(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

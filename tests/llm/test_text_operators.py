@@ -123,13 +123,15 @@ def test_quality_model_holds_out_of_sample(spark):
     rng = np.random.default_rng(3)
     good = [" ".join(rng.choice(ENGLISH.split(), 40)) + "." for _ in range(150)]
     bad = [" ".join(w + "$$$" for w in rng.choice(ENGLISH.split(), 40)) for _ in range(150)]  # made-up junk
-    docs = table(spark, good + bad).withColumn("quality", (F.col("doc_id") < 150).cast("int"))
-    model = quality.learn_quality(docs.where("doc_id % 3 > 0"))
-    rows = quality.score_quality(docs.where("doc_id % 3 = 0"), model).collect()
-    assert all((float(r.score) > 0.5) == (r.quality == 1) for r in rows)
+    docs = table(spark, good + bad + [None])
+    labels = docs.select("doc_id", (F.col("doc_id") < 150).cast("int").alias("quality"), F.lit("x").alias("text"))
+    labels = labels.union(spark.sql("select 5000L, 1, 'no text' union all select 2L, null, ''"))
+    model = quality.learn_quality(docs, labels.where("doc_id % 3 > 0"))
+    rows = quality.score_quality(docs.where("doc_id % 3 = 0 and text is not null"), model).collect()
+    assert all((float(r.score) > 0.5) == (r.doc_id < 150) for r in rows)
     odd = quality.score_quality(table(spark, ODD), model).collect()
     assert len(odd) == len(ODD) and all(0 <= r.score <= 1 for r in odd)
-    assert quality.learn_quality(docs.limit(0)) is None
+    assert quality.learn_quality(docs, labels.limit(0)) is None
 
 
 def test_pair_tables_learn_an_interaction():
