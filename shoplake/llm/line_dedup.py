@@ -36,6 +36,6 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
     gone = stored(later.groupBy("id").agg(gone.alias("_gone")), "covered-lines")
 
     kept = F.filter(lines, lambda line, i: ~F.array_contains("_gone", i))
-    joined = docs.join(gone, docs[key] == gone["id"], "left")
+    joined = docs.join(gone.hint("merge"), docs[key] == gone["id"], "left")  # grows with the documents
     changed = F.when(F.col("_gone").isNull(), docs[text]).otherwise(F.array_join(kept, "\n"))
     return joined.select(*[changed.alias(c) if c == text else docs[c] for c in docs.columns])
