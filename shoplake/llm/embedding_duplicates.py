@@ -82,8 +82,11 @@ class SubspaceTrees:
 def _links(left: np.ndarray, right: np.ndarray, trees: SubspaceTrees, block: int, cosine: float):
     """Rows and columns that may link, and which of them do, for pairs first found in this block."""
     part = trees.parts[block]
-    a, b = left[0][:, part].astype(np.float32), right[0][:, part].astype(np.float32)
-    near = (a**2).sum(1)[:, None] + (b**2).sum(1) - 2 * (a @ b.T) <= trees.budgets[block] + 1e-5
+    a, b = left[0][:, part], right[0][:, part]
+    one, other = np.ones((len(a), 1)), np.ones((len(b), 1))  # so that one product holds minus half the squared distance
+    a = np.hstack([a, (a**2).sum(1, keepdims=True) / -2, one]).astype(np.float32)
+    b = np.hstack([b, other, (b**2).sum(1, keepdims=True) / -2]).astype(np.float32)
+    near = a @ b.T >= trees.budgets[block] / -2 - 1e-5
     rows, cols = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
     linked = left[1][rows] @ right[1][cols].T >= cosine
     for k in range(block + 1):
