@@ -32,20 +32,13 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> D
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the first document of every group of near-duplicates."""
     classes = group_near_duplicates(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(stored(classes, "kept-documents"), "doc_id", "left_semi")
+    return docs.join(stored(classes, "kept-documents").hint("merge"), "doc_id", "left_semi")
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages of the benchmark out of the documents."""
-    return remove_found_passages(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-
-
-def remove_found_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the words that a phrase of ``benchmark`` covers."""
-    found = find_contamination(docs, benchmark).where("size(spans) > 0").select("doc_id", "spans").distinct()
-    joined = docs.join(stored(found, "benchmark-spans"), "doc_id", "left")
-    changed = remove_spans(joined["text"], joined["spans"])
-    return joined.withColumn("text", changed).select(*docs.columns)
+    found = find_contamination(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
+    return found.withColumn("text", remove_spans(found["text"], found["spans"])).select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

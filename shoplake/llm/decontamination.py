@@ -160,7 +160,7 @@ def _merged(first: np.ndarray, last: np.ndarray, words: int) -> np.ndarray:
 _SPAN = ("first_word", "end_word", "first_byte", "end_byte")
 
 
-def _find_in_block(docs: DataFrame, phrases: Phrases, block: int) -> DataFrame:
+def _find_in_block(docs: DataFrame, text: str, phrases: Phrases, block: int, keep_text: bool) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(phrases)
 
     def compute(column: pa.Array) -> list[pa.Array]:
@@ -189,7 +189,8 @@ def _find_in_block(docs: DataFrame, phrases: Phrases, block: int) -> DataFrame:
         return [pa.array(np.diff(bounds)), pa.array(rows, kind), pa.array([sorted(h) for h in hit], pa.list_(pa.string()))]
 
     span = ", ".join(f"{n}: long" for n in _SPAN)
-    return map_text(docs, "_text", f"n_words long, _spans{block} array<struct<{span}>>, _items{block} array<string>", compute)
+    new = f"n_words long, _spans{block} array<struct<{span}>>, _items{block} array<string>"
+    return map_text(docs, text, new, compute, () if keep_text else (text,))
 
 
 def _merge_spans(spans: Column) -> Column:
@@ -205,10 +206,10 @@ def _merge_spans(spans: Column) -> Column:
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, text: str = "text", key: str = "doc_id", item: str = "item_id",
-    phrase_words: int = PHRASE_WORDS, block_bytes: int = BLOCK_BYTES,
+    docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
+    phrase_words: int = PHRASE_WORDS, block_bytes: int = BLOCK_BYTES, keep_text: bool = True,
 ) -> DataFrame:
-    """Per row of ``docs``: its key, ``n_words``, ``spans`` and the ``items`` found, sorted as strings.
+    """``docs`` with ``n_words``, ``spans`` and the ``items`` found, sorted as strings.
 
     A phrase is ``phrase_words`` words in a row of an item, or all its words if
     it has fewer. Words are runs of ASCII letters and digits and of anything
@@ -220,15 +221,18 @@ def find_contamination(
     items = benchmark.select(F.col(item).cast("string").alias("item"), F.col(text).alias("text")).where("text IS NOT NULL")
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = size // block_bytes + 1
-    found = docs.select(key, F.col(text).alias("_text"))
+    outputs = ("n_words", "spans", "items")
+    found = docs.select(*[docs[c] for c in docs.columns if c.lower() not in outputs])
+    kept = [c for c in found.columns if keep_text or c != text]
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).orderBy("item", "text").collect()
-        found = _find_in_block(found, Phrases.of([r.item for r in rows], [r.text for r in rows], phrase_words), block)
-    if blocks == 1:
-        return found.select(key, "n_words", F.col("_spans0").alias("spans"), F.col("_items0").alias("items"))
-    spans = _merge_spans(F.concat(*[f"_spans{b}" for b in range(blocks)]))
-    items = F.array_sort(F.array_distinct(F.concat(*[f"_items{b}" for b in range(blocks)])))
-    return found.select(key, "n_words", spans.alias("spans"), items.alias("items"))
+        phrases = Phrases.of([r.item for r in rows], [r.text for r in rows], phrase_words)
+        found = _find_in_block(found, text, phrases, block, keep_text or block < blocks - 1)
+    spans, names = F.col("_spans0"), F.col("_items0")
+    if blocks > 1:
+        spans = _merge_spans(F.concat(*[f"_spans{b}" for b in range(blocks)]))
+        names = F.array_sort(F.array_distinct(F.concat(*[f"_items{b}" for b in range(blocks)])))
+    return found.select(*kept, "n_words", spans.alias("spans"), names.alias("items"))
 
 
 def remove_spans(text: Column, spans: Column) -> Column:

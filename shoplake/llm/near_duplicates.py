@@ -112,8 +112,8 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
 
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The pairs ``u`` and ``v`` whose texts are similar enough."""
-    both = pairs.join(texts.select(F.col("id").alias("u"), F.col("text").alias("a")), "u")
-    both = both.join(texts.select(F.col("id").alias("v"), F.col("text").alias("b")), "v").select("u", "v", "a", "b")
+    both = pairs.join(texts.select(F.col("id").alias("u"), F.col("text").alias("a")).hint("merge"), "u")
+    both = both.join(texts.select(F.col("id").alias("v"), F.col("text").alias("b")).hint("merge"), "v").select("u", "v", "a", "b")
 
     def verify(batches):
         for batch in batches:
@@ -165,7 +165,7 @@ def group_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_i
     tested = entries.join(shared, "bucket").select("id", "n", F.explode(F.array(*[f"c{i}" for i in range(CENTRES)])).alias("c"))
     tested = tested.select("id", "n", F.col("c.id").alias("other"), F.col("c.n").alias("m")).where(fits).select(*pair).distinct()
     tested = stored(tested, "centre-pairs")
-    wanted = entries.select("id").distinct()
+    wanted = entries.select("id").distinct().hint("merge")
     texts = stored(source.join(wanted, "id", "left_semi"), "candidate-texts")
     links = stored(_verified(tested, texts, similarity), "links")
     groups = stored(components(links), "groups")
@@ -182,6 +182,6 @@ def group_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_i
 
     classes = members.join(groups.withColumnRenamed("node", "copy_of"), "copy_of", "left")
     classes = classes.select("id", F.coalesce("component", "copy_of").alias("class_id"))
-    return docs.select(F.col(key).alias("id")).join(classes.distinct(), "id", "left").select(
+    return docs.select(F.col(key).alias("id")).join(classes.distinct().hint("merge"), "id", "left").select(
         F.col("id").alias(key), F.coalesce("class_id", "id").alias("class_id")
     )

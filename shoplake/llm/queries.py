@@ -73,7 +73,7 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document stand in a benchmark item, and in which items."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
-    found = decontamination.find_contamination(docs, _table(spark, root, "benchmark"))
+    found = decontamination.find_contamination(docs, _table(spark, root, "benchmark"), keep_text=False)
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end_word - s.first_word)
     return found.select(
         "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
