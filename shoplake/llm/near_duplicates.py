@@ -9,8 +9,8 @@ the required similarity allows.
 
 Equal texts are joined first and then count as one. In a large group of
 candidates, everything is first compared with a few members only. That usually
-settles the group; only members that are still apart are then compared with
-each other.
+settles the group. Where members are still apart, all of them meet in bounded
+tiles, in which one matrix product counts what every two of them share.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ WORDS = 5
 SKETCHES = 24
 PICKED = 4
 CENTRES = 3
+TILE_TEXTS = 700
 _NONE = np.uint64(2**64 - 1)
 _SEEDS = np.random.default_rng(5).integers(1, 2**63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -126,6 +127,36 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return both.mapInArrow(verify, "u long, v long")
 
 
+def _links_within(least: float):
+    """For the texts of one group: edges that connect all that are similar and not yet connected."""
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        found, places = kmers(*utf8(pa.array(group.text, pa.string())))
+        sizes, texts = np.diff(places), len(group)
+        _, column, times = np.unique(found, return_inverse=True, return_counts=True)
+        owner = np.repeat(np.arange(texts), sizes)
+        common = times[column] > 1
+        column, owner = np.unique(column[common], return_inverse=True)[1], owner[common]
+        order = np.argsort(column)
+        column, owner = column[order], owner[order]
+        shared = np.zeros((texts, texts), np.float32)
+        for first in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+            part = slice(*np.searchsorted(column, [first, first + 4096]))
+            held = np.zeros((texts, 4096), np.float32)
+            held[owner[part], column[part] - first] = 1
+            shared += held @ held.T
+        need = least / (1 + least) * (sizes[:, None] + sizes) - 1e-3
+        label, ids, edges = group.component.to_numpy().copy(), group.id.to_numpy(), []
+        for i, j in zip(*np.nonzero(np.triu(shared >= need, 1) & (label[:, None] != label))):
+            if label[i] != label[j]:
+                if aligned_similarity(found[places[i] : places[i + 1]], found[places[j] : places[j + 1]], least):
+                    edges.append((ids[i], ids[j]))
+                    label[label == label[j]] = label[i]
+        return pd.DataFrame(edges, columns=["u", "v"], dtype="int64")
+
+    return compare
+
+
 def group_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", similarity: float = 0.8) -> DataFrame:
     """``key`` and ``class_id`` per row of ``docs``: the smallest key of the near-duplicates it belongs to.
 
@@ -172,11 +203,15 @@ def group_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_i
 
     apart = entries.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     apart = stored(apart, "placed")
-    open_ = apart.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-    apart = stored(apart.join(open_, "bucket", "left_semi"), "apart")
-    other = apart.select("bucket", F.col("id").alias("other"), F.col("n").alias("m"), F.col("component").alias("there"))
-    rest = apart.join(other, "bucket").where("id > other AND component <> there").where(fits).select(*pair).distinct()
-    more = stored(_verified(rest.join(tested, ["u", "v"], "left_anti"), texts, similarity), "more-links")
+    open_ = apart.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
+    tiles = F.ceil(F.col("size") / TILE_TEXTS).cast("int").alias("tiles")
+    # a large bucket is dealt over tiles, and two of them meet in a task
+    apart = apart.join(stored(open_.where("low < high").select("bucket", tiles), "open-buckets"), "bucket")
+    apart = apart.withColumn("tile", F.pmod(F.xxhash64("id"), "tiles").cast("int"))
+    apart = apart.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).where("tiles = 1 OR other <> tile")
+    apart = apart.select("id", "component", "bucket", F.least("tile", "other").alias("a"), F.greatest("tile", "other").alias("b"))
+    met = apart.join(texts.hint("merge"), "id").groupBy("bucket", "a", "b")
+    more = stored(met.applyInPandas(_links_within(similarity), "u long, v long"), "more-links")
     if not more.isEmpty():
         groups = stored(components(links.union(more)), "groups")
 
