@@ -265,8 +265,8 @@ def click_to_order_attribution(spark: SparkSession, root: str, window_minutes: i
 
     An as-of join without pairing every order with every checkout: orders and
     checkouts meet in one window partitioned by (customer, hour), where the
-    latest checkout so far is carried forward; the latest checkout of the
-    previous hour comes from a small per-hour aggregate.
+    latest checkout so far is carried forward; the latest checkout of all earlier
+    hours comes from a small per-hour aggregate.
     """
     order_feed, click_events, click_payloads = feeds(spark, root, "order_feed", "click_events", "click_payloads")
     orders = current_orders(order_feed, ("customer_id", "order_date")).select(
@@ -287,11 +287,12 @@ def click_to_order_attribution(spark: SparkSession, root: str, window_minutes: i
     same_hour = events.select(
         "order_id", "cid", "h", "t", "kind", F.max(F.when(F.col("kind") == 0, F.col("t"))).over(w).alias("in_hour")
     ).where(F.col("kind") == 1)
-    prev_hour = checkouts.groupBy("cid", (hour("t") + F.expr("INTERVAL 1 HOUR")).alias("h")).agg(
-        F.max("t").alias("prev_hour")
-    )
-    matched = same_hour.join(prev_hour, ["cid", "h"], "left").select(
-        "order_id", F.coalesce("in_hour", "prev_hour").alias("cand"), F.col("t").alias("ot")
+    per_hour = events.groupBy("cid", "h").agg(F.max(F.when(F.col("kind") == 0, F.col("t"))).alias("latest"))
+    earlier = per_hour.select("cid", "h", F.max("latest").over(
+        Window.partitionBy("cid").orderBy("h").rowsBetween(Window.unboundedPreceding, -1)
+    ).alias("earlier"))
+    matched = same_hour.join(earlier, ["cid", "h"], "left").select(
+        "order_id", F.coalesce("in_hour", "earlier").alias("cand"), F.col("t").alias("ot")
     )
     limit = F.col("ot") - F.expr(f"INTERVAL {int(window_minutes)} MINUTES")
     attributed = matched.select(

@@ -141,12 +141,13 @@ def checkout_propensity_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_currency_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Dollar revenue per currency and order day, with zero on days inside each currency's span without orders."""
+    """Dollar revenue per currency and order day, with zero on days without orders from its first day to the last day of all."""
     priced = priced_orders(spark, root).where(F.col("order_day").isNotNull())
     daily = priced.groupBy("currency", F.col("order_day").alias("day")).agg(
         F.coalesce(F.sum("usd"), F.lit(0)).cast("double").alias("revenue_usd")
     )
-    spans = daily.groupBy("currency").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    last = daily.agg(F.max("day")).first()[0]
+    spans = daily.groupBy("currency").agg(F.min("day").alias("lo"), F.lit(last).cast("date").alias("hi"))
     grid = spans.select("currency", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("day"))
     return grid.join(daily, ["currency", "day"], "left").withColumn("revenue_usd", F.coalesce("revenue_usd", F.lit(0.0)))
 
@@ -183,6 +184,6 @@ def forecast_revenue(daily: DataFrame, horizon: int = FORECAST_DAYS) -> DataFram
 
 
 def daily_revenue_forecast(spark: SparkSession, root: str, horizon: int = FORECAST_DAYS) -> DataFrame:
-    """Next ``horizon`` days of dollar revenue per currency, from each currency's daily history."""
+    """Next ``horizon`` days of dollar revenue per currency, all starting after the last day of the whole history."""
     return forecast_revenue(daily_currency_revenue(spark, root), horizon)
 

@@ -100,7 +100,7 @@ def order_status_history(spark: SparkSession, root: str) -> DataFrame:
 def tidy_status(c: str) -> F.Column:
     """Status trimmed, first letter upper case and the rest lower case; NULL stays NULL."""
     s = F.trim(F.col(c))
-    return F.concat(F.upper(F.substring(s, 1, 1)), F.lower(F.substring(s, 2, 1 << 20)))
+    return F.concat(F.upper(F.substring(s, 1, 1)), F.lower(F.substring(s, F.lit(2), F.length(s))))
 
 
 def status_transition_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.calendar import monday_of
 from shoplake.functions.parsing import rate_date, rate_decimal
-from shoplake.operators.sizing import broadcast_if_small
+from shoplake.operators.sizing import with_known_size
 from shoplake.plans.revenue import (
     MONEY,
     USD,
@@ -98,7 +98,9 @@ def unconverted_orders(spark: SparkSession, root: str) -> DataFrame:
     """Orders that cannot be priced in dollars, with the first reason that applies."""
     order_feed, rate_files = feeds(spark, root, "order_feed", "rate_files")
     orders = current_orders(order_feed, ("order_date", "currency")).where(F.col("currency") != F.lit(USD))
-    rates = broadcast_if_small(rate_lookup(silver_rates_all(rate_files)).withColumn("_has_row", F.lit(True)))
+    rates = with_known_size(
+        rate_lookup(silver_rates_all(rate_files)).withColumn("_has_row", F.lit(True)), "rates"
+    )
     joined = orders.join(
         rates,
         (orders["order_day"] == rates["rate_date"]) & (orders["currency"] == rates["currency"]),
@@ -203,7 +205,7 @@ def revenue_usd_asof_rate(spark: SparkSession, root: str) -> DataFrame:
         F.last("rate", ignorenulls=True).over(w).alias("asof_rate"),
         F.last("rate_date", ignorenulls=True).over(w).alias("asof_date"),
     ).where("_is_order").drop("_is_order")
-    asof = broadcast_if_small(asof)
+    asof = with_known_size(asof, "rates-as-of")
     joined = orders.join(
         asof, (orders["order_day"] == asof["day"]) & (orders["currency"] == asof["currency"]), "left"
     ).drop(asof["currency"])
@@ -297,12 +299,16 @@ def currency_mix_weekly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_order_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Order counts by weekday and hour, with how many distinct order dates each cell spans."""
+    """Order counts by weekday and hour, with how many distinct order dates fall on that weekday."""
     (order_feed,) = feeds(spark, root, "order_feed")
     timed = current_orders(order_feed, ("order_date",)).where(F.col("order_time").isNotNull())
-    return timed.groupBy(
-        F.date_format("order_time", "EEE").alias("weekday"), F.hour("order_time").cast("int").alias("hour")
-    ).agg(F.count(F.lit(1)).alias("orders"), F.count_distinct("order_day").alias("days"))
+    daily = timed.groupBy(
+        "order_day", F.date_format("order_time", "EEE").alias("weekday"), F.hour("order_time").cast("int").alias("hour")
+    ).agg(F.count(F.lit(1)).alias("orders"))
+    days = daily.groupBy("weekday").agg(F.count_distinct("order_day").alias("days"))
+    return daily.groupBy("weekday", "hour").agg(F.sum("orders").alias("orders")).join(days, "weekday").select(
+        "weekday", "hour", "orders", "days"
+    )
 
 
 def revenue_anomaly_days(
@@ -430,9 +436,13 @@ SELECT week, currency, orders, orders / sum(orders) OVER (PARTITION BY week) AS
 """
 
 HOURLY_ORDER_PROFILE_SQL = with_ctes(CURRENT_ORDERS) + """
+, days AS (
+    SELECT strftime(order_day, '%a') AS weekday, count(DISTINCT order_day) AS days
+    FROM orders WHERE order_time IS NOT NULL GROUP BY ALL
+)
 SELECT strftime(order_time, '%a') AS weekday, CAST(hour(order_time) AS INTEGER) AS hour,
-       count(*) AS orders, count(DISTINCT order_day) AS days
-FROM orders WHERE order_time IS NOT NULL GROUP BY ALL
+       count(*) AS orders, any_value(days) AS days
+FROM orders JOIN days ON days.weekday = strftime(order_time, '%a') GROUP BY ALL
 """
 
 RESTATED_RATES_SQL = with_ctes(RATE_LINES) + """

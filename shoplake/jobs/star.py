@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators.dedupe import earliest_per_key, latest_per_key
-from shoplake.operators.sizing import broadcast_if_small
+from shoplake.operators.sizing import with_known_size
 from shoplake.plans import history
 from shoplake.plans.gold import (
     click_fact_rows,
@@ -142,7 +142,9 @@ def orders_star(spark: SparkSession, root: str) -> DataFrame:
     customers = customer_lookup(star["dim_customer"])
     # the calendar's size is its day-count parameter, so it is broadcast without a check
     dates = F.broadcast(star["dim_date"].select("date_id", "day_name", "month_name", "year", "quarter"))
-    rates = broadcast_if_small(latest_rate_per_key(star["dim_exchange_rates"]).select("rate_sk", "exchange_rate_to_usd"))
+    rates = with_known_size(
+        latest_rate_per_key(star["dim_exchange_rates"]).select("rate_sk", "exchange_rate_to_usd"), "rates"
+    )
     joined = fact.join(customers, "customer_sk", "left").join(dates, "date_id", "left").join(rates, "rate_sk", "left")
     return joined.select(
         "order_id",

@@ -56,7 +56,12 @@ def append(target: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 def insert_if_absent(target: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Insert batch rows whose key is not yet present; the existing row always wins."""
+    """Insert batch rows whose key is not yet present; the existing row always wins.
+
+    Of batch rows that share a key, one is inserted. Rows with a NULL key part
+    match nothing and are all inserted.
+    """
+    batch = batch.where(_no_null(keys)).dropDuplicates(list(keys)).unionByName(batch.where(~_no_null(keys)))
     if target is None:
         return batch
     return target.unionByName(batch.join(target.select(*keys), list(keys), "left_anti"))

@@ -1,21 +1,18 @@
-"""Broadcast a join side only behind a checked size bound."""
+"""Let Spark see how large a join side really is."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Dimension-sized sides (days x currencies, calendars, run marks) stay far below this.
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+from shoplake.session import work_dir
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Return ``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+def with_known_size(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the work folder and read back.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a side that
-    turns out to be large; that side then takes the shuffle join Catalyst picks.
-    The sides checked here are dimension-sized, so computing them again for the
-    join costs little.
+    A plain join then knows the side's size from its files: a small one is
+    broadcast, a large one is shuffled, and it is not computed twice.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

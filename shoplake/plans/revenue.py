@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.parsing import order_time
 from shoplake.operators.dedupe import latest_per_key
-from shoplake.operators.sizing import broadcast_if_small
+from shoplake.operators.sizing import with_known_size
 from shoplake.plans.silver import SILVER_RATE_COLUMNS, latest_rates, type_rates
 from shoplake.sources.feeds import rate_lines
 
@@ -75,7 +75,7 @@ def usd_value(amount: Column, rate: Column, currency: Column) -> Column:
 
 def orders_in_usd(orders: DataFrame, silver_rates: DataFrame) -> DataFrame:
     """Orders with ``rate`` (same day, same currency text) and ``usd`` added."""
-    rates = broadcast_if_small(rate_lookup(silver_rates))
+    rates = with_known_size(rate_lookup(silver_rates), "rates")
     joined = orders.join(
         rates,
         (orders["order_day"] == rates["rate_date"]) & (orders["currency"] == rates["currency"]),
@@ -97,8 +97,8 @@ def star_revenue_by_day(fact_orders: DataFrame, dim_rates: DataFrame) -> DataFra
     """
     from shoplake.plans.gold import latest_rate_per_key
 
-    rates = broadcast_if_small(
-        latest_rate_per_key(dim_rates).select("rate_sk", F.col("exchange_rate_to_usd").alias("rate"))
+    rates = with_known_size(
+        latest_rate_per_key(dim_rates).select("rate_sk", F.col("exchange_rate_to_usd").alias("rate")), "rates"
     )
     priced = fact_orders.join(rates, "rate_sk", "left").withColumn(
         "usd", usd_value(F.col("original_amount"), F.col("rate"), F.col("currency"))

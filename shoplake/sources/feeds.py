@@ -44,9 +44,15 @@ CLICK_RECORD_COLUMNS = (
 
 
 def is_json_array(body: Column) -> Column:
-    """True when the text is one valid JSON array of event objects."""
-    parsed = F.from_json(body, CLICK_ARRAY_SCHEMA)
-    return F.ltrim(body).startswith("[") & parsed.isNotNull()
+    """True when the text is one valid JSON array of event objects and nothing else.
+
+    As the value of a field, an array must be followed by the closing brace, so
+    further text or a second array makes the whole invalid.
+    """
+    schema = T.StructType().add("events", CLICK_ARRAY_SCHEMA).add("_invalid", "string")
+    options = {"columnNameOfCorruptRecord": "_invalid"}
+    parsed = F.from_json(F.concat(F.lit('{"events":'), body, F.lit("}")), schema, options)
+    return F.coalesce(body.rlike(r"^\s*\[") & parsed["events"].isNotNull() & parsed["_invalid"].isNull(), F.lit(False))
 
 
 def click_line_records(click_events: DataFrame) -> DataFrame:
@@ -171,7 +177,7 @@ def quote_rows(quote_docs: DataFrame) -> DataFrame:
     token = F.expr(r"""regexp_extract(body, concat('"', pair, '"\\s*:\\s*(-?[0-9][0-9.eE+\\-]*)'), 1)""")
     return entries.select(
         "doc_id",
-        F.substring("pair", 4, 1 << 20).alias("currency"),
+        F.expr("substring(pair, 4)").alias("currency"),
         F.when(F.length(token) > 0, token).otherwise(F.col("value")).alias("rate"),
         F.to_date(F.timestamp_add("SECOND", F.col("ts"), epoch_ntz())).alias("quote_date"),
     )
