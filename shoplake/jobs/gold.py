@@ -103,20 +103,16 @@ STORED_PARTITIONING = {
 
 
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], warehouse_root: str) -> dict[str, DataFrame]:
-    """Write tables to the warehouse by whole-partition replacement and return them read back.
+    """Replace whole tables of the warehouse and return them read back.
 
-    Publishing the same tables again rewrites the same partitions with the same
-    rows, so a publish stopped part-way is completed by running it again.
+    No row or partition of an earlier publish stays, so one stopped part-way is
+    completed by running it again.
     """
     from shoplake.plans.storage import Warehouse
 
     wh = Warehouse(spark, warehouse_root)
     for name, df in tables.items():
-        part = STORED_PARTITIONING[name]
-        if part is None:
-            wh.overwrite(name, df)
-        else:
-            wh.replace_partitions(name, df, part)
+        wh.rebuild(name, df, STORED_PARTITIONING[name])
     return {name: wh.read(name) for name in tables}
 
 

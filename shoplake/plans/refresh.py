@@ -3,7 +3,8 @@
 A run reads the raw feeds visible to it, loads the three silver tables above
 their high-water marks, then the customer and rate dimensions and the two facts
 above theirs, builds the calendar if it is missing, and finally runs the star's
-quality checks. Every step reads its target's mark from storage, so a run
+quality checks. A run first finishes any table change that a stopped run left
+half done, then every step reads its target's mark from storage. So a run
 stopped at any point is finished by starting it again with the same run date;
 a finished run repeated changes nothing.
 """
@@ -46,9 +47,10 @@ class RawFeeds:
 
 
 def load_silver(spark: SparkSession, raw: RawFeeds, wh: Warehouse) -> None:
-    """Load the three silver tables above their own marks."""
+    """Finish what a stopped run left half done, then load the three silver tables above their own marks."""
     from shoplake.operators.incremental import above_mark
 
+    wh.recover(SILVER_TABLES + GOLD_TABLES)
     orders = above_mark(raw.orders, wh.mark("silver_orders"))
     batch = silver.type_orders(silver.latest_orders(orders))
     if not batch.isEmpty():
@@ -82,8 +84,7 @@ def load_gold(spark: SparkSession, wh: Warehouse, run_date: dt.date) -> None:
         mark = None if prior is None else prior.agg(F.max("loaded_at")).first()[0]
         fresh = above_mark(so, mark).limit(1).count() + above_mark(sc, mark).limit(1).count()
         if fresh:
-            state = gold.dim_customer(so, sc, prior, run_date).checkpoint(eager=True)
-            wh.overwrite("dim_customer", state)
+            wh.change("dim_customer", gold.dim_customer(so, sc, prior, run_date))
 
     if sr is not None:
         batch = gold.rate_dimension_rows(above_mark(sr, wh.mark("dim_exchange_rates")))
@@ -101,7 +102,7 @@ def load_gold(spark: SparkSession, wh: Warehouse, run_date: dt.date) -> None:
             add_partitions(wh, "fact_clickstream", batch)
 
     if wh.read("dim_date") is None:
-        wh.overwrite("dim_date", gold.dim_date(spark))
+        wh.change("dim_date", gold.dim_date(spark))
 
 
 def stored_tables(wh: Warehouse) -> dict[str, DataFrame]:

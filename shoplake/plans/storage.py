@@ -1,24 +1,30 @@
 """Table storage for the incremental layers: partitioned Parquet folders under one warehouse root.
 
-Writes replace whole partitions (dynamic partition overwrite), so re-running a
-write with the same input gives the same folders: that is what makes a stopped
-run safe to start again. Before a partition is overwritten with rows derived
-from itself, the new content is checkpointed to the shared checkpoint folder,
-which cuts its lineage from the files being replaced.
-
-No transaction log is kept; readers see a table between two partition
-replacements if they read during a run, as with any Parquet table. A table
-format with ``MERGE`` (Delta, Iceberg) would replace this module.
+Spark moves replaced partitions into place one at a time, so a run stopped in
+between leaves a table half changed. Every change is therefore written beside
+the tables first, under ``staged/<name>``, and then copied into the table. A run
+that starts calls :meth:`Warehouse.recover`, which repeats the copy of a change
+that was staged but not finished. A change that was not fully staged has not
+touched its table.
+
+Readers see a table between two partition replacements if they read during a
+run, as with any Parquet table. A table format with ``MERGE`` (Delta, Iceberg)
+would replace this module.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# How Spark names the folder of a NULL partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Warehouse:
     """Tables stored as ``<root>/<name>/[<partition>=<value>/]part-*.parquet``."""
@@ -34,7 +40,9 @@ class Warehouse:
         """The table's rows, or None when it has never been written."""
         try:
             return self.spark.read.parquet(self.path(name))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def mark(self, name: str, col: str = "event_date"):
@@ -44,28 +52,93 @@ class Warehouse:
             return None
         return df.agg(F.max(col).alias("m")).first()["m"]
 
-    def overwrite(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
-        """Replace the whole table."""
-        if partition_by:
-            w = df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by)
-        else:
-            w = df.hint("rebalance").write.mode("overwrite")
-        w.parquet(self.path(name))
+    def rebuild(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
+        """Replace the whole table by rows that do not come from it; a stopped rebuild has to be repeated."""
+        self._replace(name, df, partition_by)
+        change = self._note(name, "change")
+        if change is not None:  # whatever a stopped run had staged is out of date
+            self._write_note(name, "done", change)
+
+    def _replace(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
+        columns = [partition_by] if partition_by else []
+        # rebalance: few files per partition value, hot values split by adaptive execution
+        df.hint("rebalance", *columns).write.mode("overwrite").option(
+            "partitionOverwriteMode", "static"
+        ).partitionBy(*columns).parquet(self.path(name))
 
-    def replace_partitions(self, name: str, df: DataFrame, partition_by: str, emptied: Sequence = ()) -> None:
-        """Replace the partitions present in ``df``; partitions in ``emptied`` become empty.
+    def change(
+        self, name: str, df: DataFrame, partition_by: str | None = None, touched: Sequence[str] = ()
+    ) -> None:
+        """Replace the partitions present in ``df``, or the whole table if it has no partitions.
 
-        An emptied partition keeps its folder with one file holding no rows, so
-        stale rows cannot survive in it.
+        ``df`` may read the table itself. Partitions named in ``touched`` of which
+        ``df`` has no rows become empty.
         """
-        # rebalance: few files per partition value, hot values split by adaptive execution
-        df.hint("rebalance", partition_by).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy(partition_by).parquet(self.path(name))
-        if emptied:
-            empty = self.spark.createDataFrame([], df.drop(partition_by).schema)
-            for value in emptied:
-                empty.write.mode("overwrite").parquet(f"{self.path(name)}/{partition_by}={value}")
+        df.write.mode("overwrite").parquet(self._staged(name, "rows"))
+        self._write_note(
+            name, "change", {"id": uuid.uuid4().hex, "partition_by": partition_by, "touched": list(touched)}
+        )
+        self._finish(name)
+
+    def recover(self, names: Sequence[str]) -> None:
+        """Finish the changes that a stopped run had staged for these tables."""
+        for name in names:
+            self._finish(name)
+
+    def _finish(self, name: str) -> None:
+        change = self._note(name, "change")
+        if change is None or change == self._note(name, "done"):
+            return
+        rows, partition = self.spark.read.parquet(self._staged(name, "rows")), change["partition_by"]
+        if partition is None:
+            self._replace(name, rows)
+        else:
+            rows.hint("rebalance", partition).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy(partition).parquet(self.path(name))
+            self._empty_partitions(name, rows, partition, change["touched"])
+        self._write_note(name, "done", change)
+
+    def _empty_partitions(self, name: str, rows: DataFrame, partition: str, touched: Sequence[str]) -> None:
+        """Leave one file without rows in each touched partition that lost all of its rows."""
+        if not touched:
+            return
+        present = {r[0] for r in rows.select(partition_name(partition)).distinct().collect()}
+        nothing = self.spark.createDataFrame([], rows.drop(partition).schema)
+        for value in set(touched) - present:
+            nothing.write.mode("overwrite").parquet(f"{self.path(name)}/{partition}={value}")
+
+    def _staged(self, name: str, part: str) -> str:
+        return f"{self.root}/staged/{name}/{part}"
+
+    def _write_note(self, name: str, part: str, change: dict) -> None:
+        files, path = self._file(name, part)
+        out = files.create(path, True)
+        out.write(bytearray(json.dumps(change), "utf-8"))
+        out.close()
+
+    def _note(self, name: str, part: str) -> dict | None:
+        """The note as written, or None if it is missing or was cut off."""
+        files, path = self._file(name, part)
+        if not files.exists(path):
+            return None
+        stream = files.open(path)
+        text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+        try:
+            return json.loads(text)
+        except ValueError:
+            return None
+
+    def _file(self, name: str, part: str):
+        """A note's path and its file system, which may be any that Spark can write to."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self._staged(name, f"{part}.json"))
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+def partition_name(col: str):
+    """The text that stands for a partition value in its folder's name."""
+    return F.coalesce(F.col(col).cast("string"), F.lit(NULL_PARTITION))
 
 
 def upsert_partitioned(
@@ -80,19 +153,19 @@ def upsert_partitioned(
     """
     target = wh.read(name)
     if target is None:
-        wh.replace_partitions(name, batch.select(*target_columns(batch, partition_by)), partition_by)
+        wh.change(name, batch, partition_by)
         return
     batch = batch.select(*target.columns)
     batch_keys = batch.select(*keys).where(_no_null(keys)).distinct()
     replaced = target.join(batch_keys, list(keys), "left_semi")
-    touched = [
-        r[0]
-        for r in replaced.select(partition_by).union(batch.select(partition_by)).distinct().collect()
-    ]
-    kept = target.where(F.col(partition_by).isin(touched)).join(batch_keys, list(keys), "left_anti")
-    content = kept.unionByName(batch).checkpoint(eager=True)
-    present = {r[0] for r in content.select(partition_by).distinct().collect()}
-    wh.replace_partitions(name, content, partition_by, emptied=[v for v in touched if v not in present])
+    places = replaced.select(partition_by).union(batch.select(partition_by)).distinct().collect()
+    values = [r[0] for r in places if r[0] is not None]
+    in_touched = F.col(partition_by).isin(values)
+    if len(values) < len(places):
+        in_touched = in_touched | F.col(partition_by).isNull()
+    kept = target.where(in_touched).join(batch_keys, list(keys), "left_anti")
+    touched = [NULL_PARTITION if r[0] is None else str(r[0]) for r in places]
+    wh.change(name, kept.unionByName(batch), partition_by, touched)
 
 
 def add_partitions(wh: Warehouse, name: str, batch: DataFrame, partition_by: str = "event_date") -> None:
@@ -101,11 +174,7 @@ def add_partitions(wh: Warehouse, name: str, batch: DataFrame, partition_by: str
     Written as a partition replacement, so repeating it after a stop does not
     double any row.
     """
-    wh.replace_partitions(name, batch, partition_by)
-
-
-def target_columns(df: DataFrame, partition_by: str) -> list[str]:
-    return [c for c in df.columns if c != partition_by] + [partition_by]
+    wh.change(name, batch, partition_by)
 
 
 def _no_null(keys: Sequence[str]):

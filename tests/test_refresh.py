@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplake.operators.quality import quality_report
 from shoplake.plans import history
 from shoplake.plans.refresh import RawFeeds, daily_refresh, load_silver, refresh_history, stored_tables
 from shoplake.plans.revenue import star_revenue_by_day
-from shoplake.plans.storage import Warehouse
+from shoplake.plans.storage import Warehouse, upsert_partitioned
 from shoplake.sources.tables import feeds
 from tests import golden
 from tests.conftest import data_dir
@@ -93,7 +95,11 @@ def test_repeat_and_restart_change_nothing(spark):
     daily_refresh(spark, raw, stopped, dt.date(2024, 1, 3))
     daily_refresh(spark, raw, stopped, dt.date(2024, 1, 4))
     daily_refresh(spark, raw, stopped, dt.date(2024, 1, 4))
-    a, b = stored_tables(Warehouse(spark, straight)), stored_tables(Warehouse(spark, stopped))
+    _assert_same_tables(spark, straight, stopped)
+
+
+def _assert_same_tables(spark, one, other):
+    a, b = stored_tables(Warehouse(spark, one)), stored_tables(Warehouse(spark, other))
     assert set(a) == set(b)
     for name in a:
         cols = a[name].columns
@@ -101,6 +107,59 @@ def test_repeat_and_restart_change_nothing(spark):
         assert b[name].select(*cols).exceptAll(a[name]).count() == 0, name
 
 
+def test_runs_stopped_inside_each_write_are_repaired(spark, monkeypatch):
+    raw, day = RawFeeds.from_landing(*golden.landing_tables(spark)), dt.date(2024, 1, 3)
+    before, straight, cut = (os.path.join(tempfile.mkdtemp(prefix="wh-cut-"), n) for n in ("before", "straight", "cut"))
+    daily_refresh(spark, raw, before, dt.date(2024, 1, 2))
+    shutil.copytree(before, straight)
+    shutil.copytree(before, cut)
+    daily_refresh(spark, raw, straight, day)
+
+    old, new = (f"event_date={d}" for d in (golden.D1, golden.D2))
+    write_note = Warehouse._write_note
+    # per table, in the order of a run: the folder lost when the run stops, and whether its former content is back
+    for table, folder, former in [
+        ("silver_orders", old, True),
+        ("silver_clickstream", new, False),
+        ("silver_exchange_rate", new, False),
+        ("dim_customer", "", False),
+        ("dim_exchange_rates", new, False),
+        ("fact_orders", old, False),
+        ("fact_clickstream", new, False),
+    ]:
+        def stop(self, name, part, change):
+            if (name, part) != (table, "done"):
+                return write_note(self, name, part, change)
+            shutil.rmtree(os.path.join(cut, table, folder))
+            if former:
+                shutil.copytree(os.path.join(before, table, folder), os.path.join(cut, table, folder))
+            raise InterruptedError
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Warehouse, "_write_note", stop)
+            with pytest.raises(InterruptedError):
+                daily_refresh(spark, raw, cut, day)
+    daily_refresh(spark, raw, cut, day)
+    _assert_same_tables(spark, straight, cut)
+
+
+def test_rebuild_leaves_no_old_partition(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-rebuild-"))
+    for day in ("2024-01-01", "2024-01-02"):
+        wh.rebuild("orders", spark.sql(f"SELECT 'o1' AS order_id, DATE'{day}' AS event_date"), "event_date")
+    assert [tuple(r) for r in wh.read("orders").collect()] == [("o1", golden.D2)]
+
+
+def test_upsert_keeps_other_rows_without_a_date(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-null-"))
+    schema = "order_id string, status string, event_date date"
+    upsert_partitioned(wh, "orders", spark.createDataFrame([("o1", "a", None), ("o2", "a", None)], schema), ["order_id"])
+    upsert_partitioned(wh, "orders", spark.createDataFrame([("o1", "b", golden.D1)], schema), ["order_id"])
+    assert {tuple(r) for r in wh.read("orders").collect()} == {("o1", "b", golden.D1), ("o2", "a", None)}
+    upsert_partitioned(wh, "orders", spark.createDataFrame([("o2", "b", golden.D1)], schema), ["order_id"])
+    assert {tuple(r) for r in wh.read("orders").collect()} == {("o1", "b", golden.D1), ("o2", "b", golden.D1)}
+
+
 def test_empty_target_is_a_first_run(spark):
     raw = RawFeeds.from_landing(*golden.landing_tables(spark))
     wh = tempfile.mkdtemp(prefix="wh-empty-")
