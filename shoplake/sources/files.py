@@ -2,8 +2,8 @@
 
 Layouts, one folder per feed:
 
-* ``orders``: Parquet exports with the seven declared columns, under ``upload=<id>/``;
-* ``clickstream_lines``: JSON Lines, one event object per line, every field text, under ``upload=<id>/``;
+* ``orders``: Parquet exports with the seven declared columns, split over as many files as their size asks for;
+* ``clickstream_lines``: JSON Lines, one event object per line, every field text, split likewise;
 * ``clickstream_arrays``: app files, each one JSON array kept whole, under ``file_id=<id>/``;
 * ``rates``: CSV files with a ``currency,rate,date`` header, under ``file_id=<id>/``.
 
@@ -48,20 +48,9 @@ def day_folder(root: str, feed: str, day: dt.date) -> str:
     return f"{root.rstrip('/')}/{feed}/event_date={day.isoformat()}"
 
 
-def _strip_last_newline(c: str) -> Column:
-    # the text writer ends every row with a newline, so one is removed first
-    return F.regexp_replace(F.col(c), "\n$", "")
-
-
-def upload_id() -> Column:
-    """Identity of one landed upload: a hash of its file name and arrival time."""
-    return F.xxhash64("file_name", "landed_at")
-
-
 def write_orders(rows: DataFrame, path: str) -> None:
-    """Write order export rows as Parquet under ``path``, one file per source upload, replacing what was there."""
-    out = rows.select(*ORDER_EXPORT_COLUMNS, upload_id().alias("upload"))
-    out.repartition("upload").write.mode("overwrite").partitionBy("upload").parquet(path)
+    """Write order export rows as Parquet under ``path``, replacing what was there."""
+    rows.select(*ORDER_EXPORT_COLUMNS).hint("rebalance").write.mode("overwrite").parquet(path)
 
 
 def click_line_text(rows: DataFrame) -> Column:
@@ -86,44 +75,48 @@ def write_click_lines(rows: DataFrame, path: str, sort: bool = False) -> None:
         )
         out.select(click_line_text(out).alias("value")).write.mode("overwrite").text(path)
         return
-    out = rows.select(click_line_text(rows).alias("value"), upload_id().alias("upload"))
-    out.repartition("upload").write.mode("overwrite").partitionBy("upload").text(path)
+    rows.select(click_line_text(rows).alias("value")).hint("rebalance").write.mode("overwrite").text(path)
 
 
 def land_orders(order_feed: DataFrame, feed_root: str) -> None:
-    """Land every order export under ``feed_root/event_date=<day>/upload=<id>/``, one file per upload.
-
-    Only the days written are replaced.
-    """
-    out = order_feed.select(*ORDER_EXPORT_COLUMNS, "event_date", upload_id().alias("upload"))
-    out.repartition("event_date", "upload").write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("event_date", "upload").parquet(feed_root)
+    """Land order exports under ``feed_root/event_date=<day>/``, replacing the whole folders of the days written."""
+    order_feed.select(*ORDER_EXPORT_COLUMNS, "event_date").hint("rebalance", "event_date").write.mode(
+        "overwrite"
+    ).option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(feed_root)
 
 
 def land_click_lines(click_events: DataFrame, feed_root: str) -> None:
-    """Land click events as JSON Lines under ``event_date=<day>/upload=<id>/``, one file per upload.
-
-    Only the days written are replaced.
-    """
-    out = click_events.select(click_line_text(click_events).alias("value"), "event_date", upload_id().alias("upload"))
-    out.repartition("event_date", "upload").write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("event_date", "upload").text(feed_root)
+    """Land click events as JSON Lines under ``event_date=<day>/``, replacing the whole folders of the days written."""
+    click_events.select(click_line_text(click_events).alias("value"), "event_date").hint(
+        "rebalance", "event_date"
+    ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").text(feed_root)
 
 
 def land_whole_files(files: DataFrame, feed_root: str) -> None:
-    """Land whole-text files (app arrays, rate CSVs) per folder date and file_id, replacing only the days written."""
-    files.select(_strip_last_newline("body").alias("body"), "event_date", "file_id").write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("event_date", "file_id").text(feed_root)
+    """Land all whole-text files of a feed (app arrays, rate CSVs) per folder date and file_id, replacing the feed."""
+    _write_bodies(files, feed_root, "event_date", "file_id")
 
 
 def write_whole_files(rows: DataFrame, path: str) -> None:
-    """Write each row's ``body`` as its own file under ``path/file_id=<id>/``, text unchanged."""
-    rows.select("file_id", _strip_last_newline("body").alias("body")).write.mode("overwrite").partitionBy(
-        "file_id"
-    ).text(path)
+    """Write each row's ``body`` as its own file under ``path/file_id=<id>/``, replacing what was there."""
+    _write_bodies(rows, path, "file_id")
+
+
+def _write_bodies(files: DataFrame, path: str, *folders: str) -> None:
+    """Write every ``body`` to a file of its own, character for character.
+
+    The text writer ends each row with a separator, so a body's own last
+    character serves as one. That takes one write per distinct last character,
+    of which such files have few. An empty body becomes a single newline.
+    """
+    body = F.when(F.length("body") > 0, F.col("body")).otherwise("\n")
+    ends = files.select(*folders, F.expr("left(body, length(body) - 1)").alias("text"), F.right(body, F.lit(1)).alias("end"))
+    mode = "overwrite"
+    for end in sorted(r["end"] for r in ends.select("end").distinct().collect()):
+        ends.where(F.col("end") == end).drop("end").write.mode(mode).options(
+            lineSep=end, maxRecordsPerFile=1, partitionOverwriteMode="static"
+        ).partitionBy(*folders).text(path)
+        mode = "append"
 
 
 def write_rates_csv(lines: DataFrame, path: str) -> None:

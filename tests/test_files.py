@@ -103,6 +103,32 @@ def test_land_day_replaces_only_that_day_and_skips_missing(spark, tiny_root):
     assert all(r.skipped and r.rows_landed == 0 for r in missing.values())
 
 
+def test_rewritten_folders_hold_only_the_new_rows(spark):
+    out = tempfile.mkdtemp(prefix="again-")
+    day = dt.date(2024, 1, 5)
+    columns = ", ".join(f"'x' AS {c}" for c in lf.ORDER_EXPORT_COLUMNS if c not in ("order_id", "customer_id", "total_amount"))
+    for order_id in ("o1", "o2"):
+        rows = spark.sql(
+            f"SELECT '{order_id}' AS order_id, 1L AS customer_id, CAST(1 AS DECIMAL(10,2)) AS total_amount, {columns}, DATE'{day}' AS event_date"
+        )
+        lf.write_orders(rows, lf.day_folder(out, "written", day))
+        lf.land_orders(rows, f"{out}/landed")
+        for feed in ("written", "landed"):
+            assert [r.order_id for r in lf.read_order_files(spark, f"{out}/{feed}").collect()] == [order_id]
+    for file_id in (1, 2):
+        lf.write_whole_files(spark.createDataFrame([(file_id, "[]")], "file_id long, body string"), f"{out}/bodies")
+        assert [r.file_id for r in lf.read_whole_files(spark, f"{out}/bodies").collect()] == [file_id]
+
+
+def test_whole_files_keep_every_character(spark):
+    out = tempfile.mkdtemp(prefix="bodies-")
+    bodies = ["[]", "[]\n", "[1]\n\n", "a,b\r\n1,2\r\n", "1.5", "\n", "café", "x😀"]
+    rows = [(i, b) for i, b in enumerate(bodies)] + [(0, "[]")]
+    lf.write_whole_files(spark.createDataFrame(rows, "file_id long, body string"), out)
+    found = [(r.file_id, r.body) for r in lf.read_whole_files(spark, out).collect()]
+    assert sorted(found) == sorted(rows)
+
+
 def test_export_reads_back_and_events_are_sorted(spark, tiny_root):
     out = tempfile.mkdtemp(prefix="export-")
     report = {r.format: r for r in landing.export_daily_files(spark, tiny_root, dt.date(2024, 1, 5), out).collect()}
