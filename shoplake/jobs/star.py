@@ -78,11 +78,6 @@ def build_fact_clickstream(spark: SparkSession, root: str) -> DataFrame:
     return history.fact_clickstream_final(click_events, click_payloads)
 
 
-def build_dim_date(spark: SparkSession, root: str) -> DataFrame:
-    """Calendar dimension, 2024-01-01 to 2030-12-31."""
-    return dim_date(spark)
-
-
 def first_run_star(spark: SparkSession, root: str, stamp_run_date: bool = True) -> dict[str, DataFrame]:
     """Silver and gold tables of one first run over every landed folder, late ones included.
 
@@ -139,7 +134,7 @@ def orders_star(spark: SparkSession, root: str) -> DataFrame:
     """Each order fact row joined to its customer, calendar day and latest rate, with its dollar amount."""
     star = first_run_star(spark, root, stamp_run_date=False)
     fact = star["fact_orders"]
-    customers = customer_lookup(star["dim_customer"])
+    customers = with_known_size(customer_lookup(star["dim_customer"]), "customers")
     # the calendar's size is its day-count parameter, so it is broadcast without a check
     dates = F.broadcast(star["dim_date"].select("date_id", "day_name", "month_name", "year", "quarter"))
     rates = with_known_size(
@@ -166,7 +161,7 @@ def orders_star(spark: SparkSession, root: str) -> DataFrame:
 def clickstream_star(spark: SparkSession, root: str) -> DataFrame:
     """Each click fact row joined to its customer and calendar day; unmatched columns are NULL."""
     star = first_run_star(spark, root, stamp_run_date=False)
-    customers = customer_lookup(star["dim_customer"])
+    customers = with_known_size(customer_lookup(star["dim_customer"]), "customers")
     dates = F.broadcast(star["dim_date"].select("date_id", "day_name"))
     joined = star["fact_clickstream"].join(customers, "customer_sk", "left").join(dates, "date_id", "left")
     return joined.select(

@@ -66,9 +66,13 @@ def check_accepted_values(df: DataFrame, col: str, values: Sequence[str]) -> Dat
 
 
 def check_relationships(child: DataFrame, col: str, parent: DataFrame, field_name: str) -> DataFrame:
-    """Child rows whose non-NULL key has no parent row (an anti join)."""
+    """Non-NULL child keys without a parent row, with the number of ``rows`` carrying each.
+
+    Rows are counted per key before the anti join, so a busy key is one row in it.
+    """
     keys = parent.select(F.col(field_name).alias(col)).where(F.col(col).isNotNull()).distinct()
-    return child.where(F.col(col).isNotNull()).join(keys, col, "left_anti")
+    used = child.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
+    return used.join(keys, col, "left_anti")
 
 
 def _label(c: Check):
@@ -92,9 +96,9 @@ def offending_values(tables: Mapping[str, DataFrame], checks: Sequence[Check] =
             ).select(*_label(c), F.col(c.column).cast("string").alias("value"), "rows")
         elif c.kind == "relationships":
             ptable, pcol = c.parent
-            part = check_relationships(df, c.column, tables[ptable], pcol).groupBy(c.column).agg(
-                F.count(F.lit(1)).alias("rows")
-            ).select(*_label(c), F.col(c.column).cast("string").alias("value"), "rows")
+            part = check_relationships(df, c.column, tables[ptable], pcol).select(
+                *_label(c), F.col(c.column).cast("string").alias("value"), "rows"
+            )
         else:
             raise ValueError(f"unknown check kind {c.kind}")
         parts.append(part)
@@ -147,7 +151,9 @@ def quality_report(
                 n = check_unique(df, c.column).agg(F.count(F.lit(1)).alias("failures"))
             elif c.kind == "relationships":
                 ptable, pcol = c.parent
-                n = check_relationships(df, c.column, tables[ptable], pcol).agg(F.count(F.lit(1)).alias("failures"))
+                n = check_relationships(df, c.column, tables[ptable], pcol).agg(
+                    F.coalesce(F.sum("rows"), F.lit(0)).alias("failures")
+                )
             else:
                 continue
             parts.append(n.select(*_label(c), "failures"))
@@ -158,11 +164,3 @@ def quality_report(
         "table_name", "column_name", "check_name", F.col("failures").cast("bigint").alias("failures"),
         (F.col("failures") == 0).alias("passed"),
     )
-
-
-def raise_on_failure(report: DataFrame) -> None:
-    """Raise if any check in a quality report failed; callers opt in."""
-    failed = report.where(~F.col("passed")).collect()
-    if failed:
-        names = ", ".join(f"{r.check_name}({r.table_name}.{r.column_name})={r.failures}" for r in failed)
-        raise AssertionError(f"quality checks failed: {names}")

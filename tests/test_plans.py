@@ -46,3 +46,11 @@ def test_landing_day_filter_is_pushed_down(spark, tiny_root):
     df = read_table(spark, tiny_root, "order_feed").where(F.col("event_date") == F.lit(dt.date(2024, 1, 5)))
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(event_date), EqualTo(event_date" in plan
+
+
+def test_stars_keep_every_fact_row_and_find_its_customer(spark, tiny_root):
+    facts = star.first_run_star(spark, tiny_root, stamp_run_date=False)
+    for query, fact in ((star.orders_star, "fact_orders"), (star.clickstream_star, "fact_clickstream")):
+        found = query(spark, tiny_root)
+        assert found.count() == facts[fact].count() > 0
+        assert found.where("customer_id IS NOT NULL AND customer_profile IS NULL").count() == 0

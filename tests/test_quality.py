@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from shoplake.jobs import gold
-from shoplake.operators.quality import Check, offending_values, quality_report
+from shoplake.operators.quality import Check, check_relationships, offending_values, quality_report
 
 
 def test_checkpointed_report_equals_plain_computation(spark, tiny_root):
@@ -36,3 +36,9 @@ def test_each_check_kind_catches_planted_faults(spark):
         ("accepted_values", "bogus", 1),
         ("relationships", "c", 2),
     }
+
+
+def test_orphan_keys_are_counted_by_row(spark):
+    child = spark.createDataFrame([("a",), ("b",), ("b",), ("c",), (None,)], "key string")
+    parent = spark.createDataFrame([("a",), ("a",), (None,)], "id string")
+    assert {tuple(r) for r in check_relationships(child, "key", parent, "id").collect()} == {("b", 2), ("c", 1)}
