@@ -3,9 +3,9 @@
 Every job lands the raw files in arrival waves (by landing day) and, after each
 wave, restarts its queries with ``trigger(availableNow=True)`` on the same
 checkpoints: each restart processes exactly the files that arrived since the
-last one, including files of old folders. Stateful results are merged into
-keyed tables by ``foreachBatch``; appends go to file sinks, which are
-exactly-once through their own metadata logs.
+last one, including files of old folders. Results that later files can change
+are written batch by batch and merged on reading; appends go to file sinks,
+which are exactly-once through their own metadata logs.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from shoplake.session import work_dir
 from shoplake.sources.feeds import RATE_LINE_SCHEMA
 from shoplake.sources.files import folder_date
 from shoplake.sources.tables import read_table
-from shoplake.streaming.keyed import KeyedTable, replace_by_key
+from shoplake.streaming.batches import read_batches, write_batches
 from shoplake.streaming.sources import (
     arrival_waves,
     click_file_stream,
@@ -92,8 +92,7 @@ def stream_click_ingest(spark: SparkSession, root: str, waves: int = DEFAULT_WAV
     return spark.read.parquet(f"{work}/silver_clickstream").select(*SILVER_CLICKSTREAM_COLUMNS)
 
 
-def _latest_order(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
-    rows = batch if existing is None else existing.unionByName(batch)
+def _latest_orders(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["order_id"], ["event_date", "landed_at"])
 
 
@@ -101,18 +100,10 @@ def stream_orders_upsert(spark: SparkSession, root: str, waves: int = DEFAULT_WA
     """Order exports read as a stream and upserted per micro-batch; a late older export never wins."""
 
     def start(src: str, work: str) -> list[StreamingQuery]:
-        table = KeyedTable(spark, f"{work}/orders", ["order_id"])
-
-        def upsert(batch: DataFrame, batch_id: int) -> None:
-            table.merge(batch.drop("_metadata"), _latest_order, batch_id)
-
-        q = order_stream(spark, src).writeStream.foreachBatch(upsert).option(
-            "checkpointLocation", f"{work}/ck/orders"
-        ).trigger(availableNow=True).start()
-        return [q]
+        return [write_batches(order_stream(spark, src), f"{work}/orders", f"{work}/ck/orders", _latest_orders)]
 
     work = run_in_waves(spark, root, ("order_feed",), start, waves)
-    stored = KeyedTable(spark, f"{work}/orders", ["order_id"]).read()
+    stored = _latest_orders(read_batches(spark, f"{work}/orders").drop("batch"))
     return stored.withColumn("order_date", order_time("order_date")).select(*SILVER_ORDERS_COLUMNS)
 
 
@@ -122,116 +113,83 @@ def stream_event_counts_5min(spark: SparkSession, root: str, waves: int = DEFAUL
     No watermark is set, so no record is dropped for lateness; window state is
     bounded by the span of event time, not by the number of events.
     """
-    keys = ["window_start", "event_type"]
 
     def start(src: str, work: str) -> list[StreamingQuery]:
-        table = KeyedTable(spark, f"{work}/counts", keys)
         counts = _timed_clicks(spark, src).groupBy(
             F.window("event_time", "5 minutes"), norm_event_type("event_type").alias("event_type")
         ).agg(F.count(F.lit(1)).alias("events"))
         rows = counts.select(
             F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "event_type", "events"
         )
-
-        def upsert(batch: DataFrame, batch_id: int) -> None:
-            table.merge(batch, replace_by_key(keys), batch_id)
-
-        return [
-            rows.writeStream.outputMode("update").foreachBatch(upsert).option(
-                "checkpointLocation", f"{work}/ck/counts"
-            ).trigger(availableNow=True).start()
-        ]
+        return [write_batches(rows, f"{work}/counts", f"{work}/ck/counts", lambda batch: batch, "update")]
 
     work = run_in_waves(spark, root, ("click_events", "click_payloads"), start, waves)
-    return KeyedTable(spark, f"{work}/counts", keys).read().select("window_start", "window_end", "event_type", "events")
+    latest = latest_per_key(read_batches(spark, f"{work}/counts"), ["window_start", "event_type"], ["batch"])
+    return latest.select("window_start", "window_end", "event_type", "events")
 
 
 DEDUP_FIELDS = ("event_id", "user_id", "event_type", "timestamp", "device")
 
 
-def stream_dedup_events(spark: SparkSession, root: str, waves: int = DEFAULT_WAVES) -> DataFrame:
-    """One row per distinct click record, with the earliest folder date among its copies."""
-    keys = list(DEDUP_FIELDS)
+def _first_copies(records: DataFrame) -> DataFrame:
+    return records.groupBy(*DEDUP_FIELDS).agg(F.min("event_date").alias("event_date"))
 
-    def start(src: str, work: str) -> list[StreamingQuery]:
-        table = KeyedTable(spark, f"{work}/distinct", keys)
-        firsts = click_stream(spark, src).groupBy(*keys).agg(F.min("event_date").alias("event_date"))
 
-        def upsert(batch: DataFrame, batch_id: int) -> None:
-            table.merge(batch, replace_by_key(keys), batch_id)
+def stream_dedup_events(spark: SparkSession, root: str, waves: int = DEFAULT_WAVES) -> DataFrame:
+    """One row per distinct click record, with the earliest folder date among its copies.
 
-        return [
-            firsts.writeStream.outputMode("update").foreachBatch(upsert).option(
-                "checkpointLocation", f"{work}/ck/distinct"
-            ).trigger(availableNow=True).start()
-        ]
+    Copies are dropped within each micro-batch and again on reading, so the
+    stream keeps no state, however many distinct records there are.
+    """
+
+    def start(src: str, work: str) -> list[StreamingQuery]:
+        return [write_batches(click_stream(spark, src), f"{work}/distinct", f"{work}/ck/distinct", _first_copies)]
 
     work = run_in_waves(spark, root, ("click_events", "click_payloads"), start, waves)
-    return KeyedTable(spark, f"{work}/distinct", keys).read().select(*keys, "event_date")
+    return _first_copies(read_batches(spark, f"{work}/distinct"))
 
 
-def merge_sessions(gap_minutes: int = SESSION_GAP_MINUTES) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
-    """Combine rule for sessions: new events join, bridge or extend the stored sessions of their users.
+def merge_sessions(sessions: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES, within: tuple[str, ...] = ()) -> DataFrame:
+    """Join a user's sessions wherever the next begins at most ``gap_minutes`` after the latest end so far.
 
-    Stored sessions and new events are intervals; per user they are merged in
-    start order whenever the next one begins at most ``gap_minutes`` after the
-    latest end so far. Late events can only merge sessions, never split them,
-    so only the touched users' sessions are recomputed.
+    A single event is a session that ends as it starts. With columns named in
+    ``within``, only sessions that agree on them are joined.
     """
-    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
-
-    def combine(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
-        users = batch.select("user_id").distinct()
-        if existing is None:
-            untouched, old = None, None
-        else:
-            untouched = existing.join(users, "user_id", "left_anti")
-            old = existing.join(users, "user_id", "left_semi")
-        intervals = batch if old is None else old.unionByName(batch)
-        w = Window.partitionBy("user_id").orderBy("session_start", "session_end")
-        prev_end = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
-        flagged = intervals.withColumn(
-            "_new", F.when(prev_end.isNull() | (F.col("session_start") > prev_end + gap), 1).otherwise(0)
-        )
-        islands = flagged.withColumn("_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        merged = islands.groupBy("user_id", "_island").agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            F.sum("events").alias("events"),
-        ).drop("_island")
-        return merged if untouched is None else untouched.unionByName(merged)
+    keys = ["user_id", *within]
+    w = Window.partitionBy(*keys).orderBy("session_start", "session_end")
+    ended = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.col("session_start") > ended + F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    flagged = sessions.withColumn("_new", F.coalesce(apart, F.lit(True)).cast("int"))
+    numbered = flagged.withColumn("_nth", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*keys, "_nth").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("events").alias("events"),
+    ).drop("_nth")
 
-    return combine
+
+def _sessions_by_hour(events: DataFrame) -> DataFrame:
+    """Events joined to sessions within each hour, so that a busy user's events are spread over tasks."""
+    return merge_sessions(events.withColumn("hour", F.date_trunc("hour", "session_start")), within=("hour",)).drop("hour")
 
 
 def stream_session_windows(spark: SparkSession, root: str, waves: int = DEFAULT_WAVES) -> DataFrame:
     """User sessions (30-minute inactivity gap) kept current from the click stream, late events merging sessions."""
 
     def start(src: str, work: str) -> list[StreamingQuery]:
-        table = KeyedTable(spark, f"{work}/sessions", ["user_id"])
         ev = _timed_clicks(spark, src).where(F.col("user_id").isNotNull()).withColumn(
             "event_type", norm_event_type("event_type")
         )
-        distinct = ev.dropDuplicates(list(DEDUP_FIELDS))
-        points = distinct.select(
+        events = ev.dropDuplicates(list(DEDUP_FIELDS)).select(
             "user_id",
             F.col("event_time").alias("session_start"),
             F.col("event_time").alias("session_end"),
             F.lit(1).cast("bigint").alias("events"),
         )
-        combine = merge_sessions()
-
-        def upsert(batch: DataFrame, batch_id: int) -> None:
-            table.merge(batch, combine, batch_id)
-
-        return [
-            points.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{work}/ck/sessions").trigger(
-                availableNow=True
-            ).start()
-        ]
+        return [write_batches(events, f"{work}/sessions", f"{work}/ck/sessions", _sessions_by_hour)]
 
     work = run_in_waves(spark, root, ("click_events", "click_payloads"), start, waves)
-    return KeyedTable(spark, f"{work}/sessions", ["user_id"]).read().select(
+    return merge_sessions(read_batches(spark, f"{work}/sessions")).select(
         "user_id", "session_start", "session_end", "events"
     )
 

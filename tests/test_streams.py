@@ -12,6 +12,7 @@ from shoplake.plans.silver import latest_orders, readable_clicks, type_clicks, t
 from shoplake.sources.feeds import click_records, rate_lines
 from shoplake.sources.tables import feeds
 from shoplake.streaming import jobs
+from shoplake.streaming.batches import read_batches, write_batches
 
 WAVES = 3
 
@@ -67,3 +68,27 @@ def test_ingest_files_once(spark, tiny_root):
         .groupBy("feed", "event_date").agg(F.count(F.lit(1)).alias("records"))
     )
     _same(jobs.ingest_new_files_once(spark, tiny_root, WAVES), want)
+
+
+def test_late_events_join_sessions(spark):
+    def sessions(*rows):
+        return spark.sql(" UNION ALL ".join(
+            f"SELECT '{user}' AS user_id, TIMESTAMP_NTZ'2024-01-05 {first}' AS session_start, "
+            f"TIMESTAMP_NTZ'2024-01-05 {last}' AS session_end, {n}L AS events" for user, first, last, n in rows
+        ))
+
+    early = [("a", "10:00:00", "10:05:00", 2), ("a", "11:00:00", "11:00:00", 1), ("b", "10:20:00", "10:20:00", 1)]
+    apart = sorted((r.user_id, r.session_start.hour, r.events) for r in jobs.merge_sessions(sessions(*early)).collect())
+    assert apart == [("a", 10, 2), ("a", 11, 1), ("b", 10, 1)]
+    late = ("a", "10:35:00", "10:35:00", 1)  # exactly 30 minutes after the first session, 25 before the second
+    joined = sorted((r.user_id, r.session_start.hour, r.session_end.hour, r.events) for r in jobs.merge_sessions(sessions(*early, late)).collect())
+    assert joined == [("a", 10, 11, 4), ("b", 10, 10, 1)]
+
+
+def test_repeated_batch_counts_once(spark, tmp_path):
+    rows = spark.range(3).withColumnRenamed("id", "n")
+    rows.write.parquet(f"{tmp_path}/in")
+    for attempt in ("first", "second"):  # a new checkpoint folder makes the stream repeat its batch
+        stream = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/in")
+        write_batches(stream, f"{tmp_path}/out", f"{tmp_path}/{attempt}", lambda batch: batch).awaitTermination()
+        assert sorted(r.n for r in read_batches(spark, f"{tmp_path}/out").collect()) == [0, 1, 2]
