@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.calendar import monday_of
 from shoplake.functions.parsing import click_time, norm_event_type
 from shoplake.operators.sessions import sessionize
+from shoplake.operators.sizing import with_known_size
 from shoplake.plans.clicks import distinct_events, identified_events, timed_events
 from shoplake.plans.revenue import current_orders
 from shoplake.sources.feeds import click_records
@@ -49,10 +50,11 @@ def device_mix_daily(spark: SparkSession, root: str) -> DataFrame:
 def top_users_by_events(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` identified users with most events, with their share of identified events.
 
-    Counting is a partial aggregate; the top ``k`` is a distributed take-ordered.
+    The counts per user are written once, so the clicks are not read again for
+    their total; the top ``k`` is a distributed take-ordered.
     """
     ev = distinct_events(*_clicks(spark, root)).where(F.col("user_id").isNotNull())
-    counts = ev.groupBy("user_id").agg(F.count(F.lit(1)).alias("events"))
+    counts = with_known_size(ev.groupBy("user_id").agg(F.count(F.lit(1)).alias("events")), "user-events")
     total = counts.agg(F.sum("events").alias("n")).first()["n"] or 0
     top = counts.orderBy(F.col("events").desc(), F.col("user_id").asc()).limit(k)
     w = Window.orderBy(F.col("events").desc(), F.col("user_id").asc())
@@ -183,7 +185,7 @@ def approx_heavy_users(spark: SparkSession, root: str, support: float = 0.005) -
     reported counts are exact, which meets any count-error bound.
     """
     records = click_records(*_clicks(spark, root)).where(F.col("user_id").isNotNull())
-    counts = records.groupBy("user_id").agg(F.count(F.lit(1)).alias("events_approx"))
+    counts = with_known_size(records.groupBy("user_id").agg(F.count(F.lit(1)).alias("events_approx")), "user-records")
     n = counts.agg(F.sum("events_approx").alias("n")).first()["n"] or 0
     return counts.where(F.col("events_approx") >= F.lit(support * n))
 
@@ -195,11 +197,11 @@ def duplicate_event_ids(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("user_id").alias("distinct_users"),
         F.count_distinct("timestamp").alias("distinct_times"),
-        # structs keep NULL as a value of its own when counting variants
-        F.count_distinct(F.struct("user_id")).alias("_user_variants"),
-        F.count_distinct(F.struct("timestamp")).alias("_time_variants"),
+        # distinct counts skip NULL, which is a value of its own here
+        F.max(F.col("user_id").isNull().cast("int")).alias("_no_user"),
+        F.max(F.col("timestamp").isNull().cast("int")).alias("_no_time"),
     )
-    return grouped.where((F.col("_user_variants") > 1) | (F.col("_time_variants") > 1)).select(
+    return grouped.where("distinct_users + _no_user > 1 OR distinct_times + _no_time > 1").select(
         "event_id", "records", "distinct_users", "distinct_times"
     )
 

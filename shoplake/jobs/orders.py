@@ -76,8 +76,9 @@ def split_orders(order_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _exports(order_feed: DataFrame) -> DataFrame:
-    """One row per order and folder; within a folder the later arrival wins."""
-    return latest_per_key(order_feed, ["order_id", "event_date"], ["landed_at", "file_name"])
+    """The status of each order in each folder; within a folder the later arrival wins."""
+    rows = order_feed.select("order_id", "event_date", "landed_at", "file_name", "status")
+    return latest_per_key(rows, ["order_id", "event_date"], ["landed_at", "file_name"])
 
 
 def order_status_history(spark: SparkSession, root: str) -> DataFrame:
