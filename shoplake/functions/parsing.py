@@ -28,9 +28,8 @@ def _col(c: str | Column) -> Column:
 
 
 def valid_order_time_text(c: str | Column) -> Column:
-    """True when the text has the shape of an order time (ISO or epoch digits)."""
-    text = _col(c)
-    return text.rlike(ORDER_TIME_PATTERN) | text.rlike(EPOCH_PATTERN)
+    """True when the text is all digits or an ISO time with a real calendar value."""
+    return _col(c).rlike(EPOCH_PATTERN) | order_time(c).isNotNull()
 
 
 def order_time(c: str | Column) -> Column:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from shoplake.functions.calendar import monday_of
 from shoplake.functions.parsing import click_time, norm_event_type
 from shoplake.operators.sessions import sessionize
-from shoplake.operators.sizing import with_known_size
+from shoplake.operators.sizing import set_aside, with_known_size
 from shoplake.plans.clicks import distinct_events, identified_events, timed_events
 from shoplake.plans.revenue import current_orders
-from shoplake.sources.feeds import click_records
+from shoplake.sources.feeds import click_records, invalid_click_files
 from shoplake.jobs.sql_fragments import CLICK_RECORDS, CURRENT_ORDERS, with_ctes
 from shoplake.sources.tables import feeds
 
@@ -312,26 +312,19 @@ def click_to_order_attribution(spark: SparkSession, root: str, window_minutes: i
 
 
 def quarantine_bad_clicks(spark: SparkSession, root: str) -> DataFrame:
-    """Click records whose time text cannot be read, and app files that are not one valid JSON array."""
-    from shoplake.plans.silver import unreadable_clicks
-    from shoplake.sources.feeds import invalid_click_files
+    """Click records whose time text cannot be read, and app files that are not one valid JSON array.
 
+    They are written apart from the clean records.
+    """
     click_events, click_payloads = _clicks(spark, root)
-    bad = unreadable_clicks(click_records(click_events, click_payloads)).select(
-        "source", "file_name", "timestamp", F.lit("bad_timestamp").alias("reason")
-    )
+    unreadable = F.col("timestamp").isNotNull() & click_time("timestamp").isNull()
+    records = click_records(click_events, click_payloads).withColumn("reason", F.when(unreadable, "bad_timestamp"))
     files = invalid_click_files(click_payloads).select(
-        F.lit("arrays").alias("source"), "file_name", F.lit(None).cast("string").alias("timestamp"),
-        F.lit("invalid_json").alias("reason"),
+        F.lit("arrays").alias("source"), "file_name", "event_date", "landed_at", F.lit("invalid_json").alias("reason")
     )
-    return bad.unionByName(files)
-
-
-def split_clicks(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Readable and quarantined click records, to be written apart."""
-    from shoplake.plans.silver import readable_clicks, unreadable_clicks
-
-    return readable_clicks(records), unreadable_clicks(records)
+    checked = records.unionByName(files, allowMissingColumns=True)
+    bad = set_aside(checked, F.col("reason").isNotNull(), "checked-clicks")
+    return bad.select("source", "file_name", "timestamp", "reason")
 
 
 # Reference SQL (DuckDB) stating the results of the click jobs above.

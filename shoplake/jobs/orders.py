@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.parsing import valid_order_time_text
 from shoplake.operators.dedupe import latest_per_key
+from shoplake.operators.sizing import set_aside
 from shoplake.plans.revenue import current_orders
 from shoplake.sources.tables import feeds
 
@@ -63,16 +64,11 @@ def order_quarantine_reasons() -> F.Column:
 
 
 def quarantine_bad_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Exported order rows with at least one quarantine reason, each repeat its own row."""
+    """Exported order rows with at least one quarantine reason, each repeat its own row, written apart from clean rows."""
     (order_feed,) = feeds(spark, root, "order_feed")
-    tagged = order_feed.select("order_id", "event_date", "file_name", order_quarantine_reasons().alias("reasons"))
-    return tagged.where(F.size("reasons") > 0)
-
-
-def split_orders(order_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Clean and quarantined order rows, to be written apart."""
     tagged = order_feed.withColumn("reasons", order_quarantine_reasons())
-    return tagged.where(F.size("reasons") == 0).drop("reasons"), tagged.where(F.size("reasons") > 0)
+    bad = set_aside(tagged, F.size("reasons") > 0, "checked-orders")
+    return bad.select("order_id", "event_date", "file_name", "reasons")
 
 
 def _exports(order_feed: DataFrame) -> DataFrame:
@@ -214,6 +210,7 @@ QUARANTINE_BAD_ORDERS_SQL = r"""
 SELECT order_id, event_date, file_name, reasons FROM (
     SELECT order_id, event_date, file_name, list_filter([
         CASE WHEN NOT coalesce(regexp_full_match(order_date, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?')
+                               AND try_cast(left(order_date, 19) AS TIMESTAMP) IS NOT NULL
                                OR regexp_full_match(order_date, '[0-9]+'), false) THEN 'bad_order_date' END,
         CASE WHEN NOT coalesce(regexp_full_match(currency, '[A-Z]{3}'), false) THEN 'bad_currency' END,
         CASE WHEN status IS NULL OR status NOT IN ('Pending', 'Shipped', 'Delivered', 'Cancelled') THEN 'bad_status' END,

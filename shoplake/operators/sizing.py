@@ -1,8 +1,9 @@
-"""Let Spark see how large a join side really is."""
+"""Rows written once under the work folder: to know their real size, or to set some of them aside."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shoplake.session import work_dir
 
@@ -16,3 +17,14 @@ def with_known_size(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def set_aside(df: DataFrame, bad: Column, name: str) -> DataFrame:
+    """The rows for which ``bad`` holds, after all of ``df`` is written with these in a folder of their own.
+
+    Both folders, ``quarantined=true`` and ``quarantined=false``, come from one pass over ``df``.
+    """
+    path = work_dir(df.sparkSession, name)
+    marked = df.withColumn("quarantined", F.coalesce(bad, F.lit(False)))
+    marked.write.partitionBy("quarantined").parquet(path)
+    return df.sparkSession.read.schema(marked.schema).parquet(path).where("quarantined").drop("quarantined")

@@ -78,15 +78,10 @@ def readable_clicks(records: DataFrame) -> DataFrame:
     return records.where(F.col("timestamp").isNull() | click_time("timestamp").isNotNull())
 
 
-def unreadable_clicks(records: DataFrame) -> DataFrame:
-    """Click records whose time text is present but cannot be read."""
-    return records.where(F.col("timestamp").isNotNull() & click_time("timestamp").isNull())
-
-
 def silver_clickstream(records: DataFrame, target: DataFrame | None = None) -> DataFrame:
     """One run of the append-only silver click table over both layouts' records.
 
-    Records with an unreadable time are left out here; see :func:`unreadable_clicks`.
+    Records with an unreadable time are left out here.
     """
     new = above_mark(readable_clicks(records), high_water_mark(target))
     return append(target, type_clicks(new))
