@@ -1,28 +1,27 @@
 """Language-model scoring by prediction by partial matching, beside a word-frequency baseline.
 
-The model is a trie of byte contexts. A context predicts each next byte it has
-seen by its count, and otherwise escapes to the context shorter by one byte,
-where bytes already ruled out are excluded. Escape probability is the number of
-distinct successors over that number plus all successors. Counts come from all
-training text. The model keeps the most frequent contexts, up to a stated
-number, so its size is bounded.
+A context of bytes predicts each next byte it has seen by its count, and
+otherwise escapes to the context shorter by one byte, where bytes already ruled
+out are excluded. Escape probability is the number of distinct successors over
+that number plus all successors. Every context of the training text counts, so
+the model grows with it. Its probabilities are therefore a table, computed by
+joins, and texts look them up in as many passes as the table needs.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm.graph import stored
-from shoplake.llm.text import LOWER, columns_of_bytes, map_text, utf8
+from shoplake.llm.text import LOWER, map_text, utf8
 
 ORDER = 4
 END = 0x41  # the letter A marks the end of a text, as text is scored in lower case
-_PAD = 0x42
-_PIECE = 512
 _SPACE = "[ \\t-\\r]+"
 
 
@@ -54,17 +53,19 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return keys[keep].astype(np.int64)
 
 
-def context_counts(texts: DataFrame, text: str) -> DataFrame:
-    """``size`` of a context, ``gram`` (context and next byte as a number) and ``n``, over all texts."""
+def gram_counts(docs: DataFrame, training: Column, text: str) -> DataFrame:
+    """``gram`` (context and next byte as a number) for all texts, and ``n``, how often it occurs where ``training`` holds."""
 
     def count(batches):
         held = (np.empty(0, np.int64), np.empty(0, np.int64))
         waiting, size = [], 0
         for batch in batches:
             data, offsets = utf8(batch.column(0))
+            learned = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
             for at in range(0, len(offsets) - 1, 1000):
                 part = offsets[at : at + 1001]
                 grams = _grams(data[part[0] : part[-1]], part - part[0])
+                grams = grams << 1 | np.repeat(learned[at : at + 1000], np.diff(part) + 1)
                 grams.sort()
                 first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
                 waiting.append((grams[first], np.diff(np.append(first, len(grams)))))
@@ -73,100 +74,78 @@ def context_counts(texts: DataFrame, text: str) -> DataFrame:
                     held, size = _counted(*map(np.concatenate, zip(held, *waiting))), 0
                     waiting = []
         grams, n = _counted(*map(np.concatenate, zip(held, *waiting)))
-        yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], names=["gram", "n"])
-
-    longest = texts.select(text).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    shorter = F.explode(F.array([F.struct(F.lit(k).alias("size"), F.col("gram").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("gram")) for k in range(ORDER + 1)]))
-    return longest.select(shorter.alias("g"), "n").groupBy("g.size", "g.gram").agg(F.sum("n").alias("n"))
-
-
-class ContextTrie:
-    """All contexts as an automaton: per context and byte, the next context and log10 of the byte's probability."""
-
-    def __init__(self, size: np.ndarray, gram: np.ndarray, n: np.ndarray):
-        symbol, context = gram & 0xFF, gram >> 8
-        nodes, node = np.unique(np.append(size << 40 | context, 0), return_inverse=True)  # by size, the root first
-        node = node[:-1]
-        sizes, contexts = nodes >> 40, nodes & ((1 << 40) - 1)
-        shorter = np.maximum(sizes - 1, 0)
-        suffix = np.searchsorted(nodes, shorter << 40 | contexts & ((1 << 8 * shorter) - 1))
-        counts = np.zeros((len(nodes), 256), np.float32)
-        counts[node, symbol] = n
-        self.moves = np.zeros((len(nodes), 256), np.int32)
-        for k in range(ORDER + 1):  # an unseen successor leads where the next shorter context goes
-            here, longer = np.flatnonzero(sizes == k), np.flatnonzero(sizes == k + 1)
-            self.moves[here] = self.moves[suffix[here]]
-            parent = np.searchsorted(nodes, k << 40 | contexts[longer] >> 8)
-            self.moves[parent, contexts[longer] & 0xFF] = longer
-        self.log_p = np.empty((len(nodes), 256), np.float32)
-        for at in range(0, len(nodes), 2048):
-            self.log_p[at : at + 2048] = self._predict(np.arange(at, min(at + 2048, len(nodes))), counts, suffix, sizes)
-        self.log_p[:, _PAD] = 0
-        self.start = 0
-        for _ in range(ORDER):
-            self.start = int(self.moves[self.start, END])
-
-    @staticmethod
-    def _predict(at: np.ndarray, counts: np.ndarray, suffix: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        left = np.ones((len(at), 1))
-        found = np.zeros((len(at), 256))
-        open_ = np.ones((len(at), 256), bool)
-        active = np.ones((len(at), 1), bool)
-        for _ in range(ORDER + 1):
-            seen = np.where(open_ & active, counts[at], 0).astype(np.float64)
-            total, kinds = seen.sum(1, keepdims=True), (seen > 0).sum(1, keepdims=True)
-            found += left * seen / np.maximum(total + kinds, 1)
-            left = np.where(total > 0, left * kinds / np.maximum(total + kinds, 1), left)
-            open_ &= seen == 0
-            active = active & (sizes[at] > 0)[:, None]
-            at = suffix[at]
-        found += np.where(open_, left / np.maximum(open_.sum(1, keepdims=True), 1), 0)
-        return np.log10(np.maximum(found, 1e-30))
-
-    def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """log10 probability of each text and its end."""
-        texts = len(offsets) - 1
-        flat = np.full(len(data) + texts, END, np.uint8)
-        flat[np.arange(len(data)) + np.repeat(np.arange(texts), np.diff(offsets))] = LOWER[data]
-        strips, owner = columns_of_bytes(flat, offsets + np.arange(texts + 1), _PIECE, _PAD)
-        state = np.full(len(owner), self.start)
-        inner = np.flatnonzero(owner[1:] == owner[:-1]) + 1  # pieces that go on from the one before
-        going = np.zeros(len(inner), np.int64)
-        for symbols in strips[-ORDER:]:
-            going = self.moves[going, symbols[inner - 1]]
-        state[inner] = going
-        total = np.zeros(len(owner))
-        moves, log_p = self.moves.ravel(), self.log_p.ravel()
-        for symbols in strips:
-            at = state * 256 + symbols
-            total += log_p[at]
-            state = moves[at].astype(np.int64)
-        return np.bincount(owner, total, texts)
-
-
-def learn_contexts(texts: DataFrame, text: str = "text", contexts: int = 30_000) -> ContextTrie:
-    """Count all of ``texts`` and keep the ``contexts`` most frequent contexts with all their successors.
-
-    A context is never more frequent than its own suffix or prefix, hence these stay too.
-    """
-    grams = stored(context_counts(texts, text), "contexts").withColumn("context", F.shiftright("gram", 8))
-    totals = grams.groupBy("size", "context").agg(F.sum("n").alias("total"))
-    kept = totals.orderBy(F.desc("total"), "size", "context").limit(contexts)
-    rows = grams.join(F.broadcast(kept), ["size", "context"]).select("size", "gram", "n").toPandas()
-    return ContextTrie(*(rows[c].to_numpy(np.int64) for c in ("size", "gram", "n")))
+        yield pa.RecordBatch.from_arrays([pa.array(grams >> 1), pa.array(n * (grams & 1))], names=["gram", "n"])
 
+    rows = docs.select(text, F.coalesce(training, F.lit(False)).alias("learned"))
+    return rows.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
-def score_text(docs: DataFrame, model: ContextTrie, text: str = "text", keep_text: bool = True) -> DataFrame:
-    """``docs`` with ``score``, the model's log10 probability of the whole lower-cased text and its end.
 
-    Null counts as empty.
+def log_probabilities(grams: DataFrame) -> DataFrame:
+    """``gram`` and ``log_p``, log10 of the probability of its last byte after the others.
+
+    Goes from the shortest contexts to the longest. ``rest`` is the probability
+    of a byte that its context has not seen, once that context has escaped. All
+    successors of a context also follow the next shorter one, so what is excluded
+    there can be subtracted from its totals.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    n, context = F.col("n"), Window.partitionBy(F.shiftright("gram", 8))
+    total, kinds = F.sum("n").over(context), F.count_if(n > 0).over(context)
+    rows = None
+    for k in range(ORDER + 1):
+        longer = grams.groupBy(F.col("gram").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("gram")).agg(F.sum("n").alias("n"))
+        if rows is None:
+            rows = longer.select("gram", "n", total.alias("total"), kinds.alias("kinds"))
+            rows = rows.withColumn("rest", 1.0 / F.greatest(256 - F.col("kinds"), F.lit(1)))
+            continue
+        before = rows.select(F.col("gram").alias("suffix"), *[F.col(c).alias(f"{c}_") for c in ("n", "total", "kinds", "rest")])
+        rows = longer.join(before, F.col("gram").bitwiseAND((1 << 8 * k) - 1) == F.col("suffix"))
+        excluded = F.sum(F.when(n > 0, F.col("n_")).otherwise(0)).over(context)
+        rows = rows.select("*", total.alias("total"), kinds.alias("kinds"), (F.col("total_") - excluded).alias("left"))
+        rows = rows.withColumn("rest", _predicted(F.col("n_"), F.col("left"), F.col("kinds_") - F.col("kinds"), F.col("rest_")))
+        rows = rows.select("gram", "n", "total", "kinds", "rest")
+    return rows.select("gram", F.log10(_predicted(n, F.col("total"), F.col("kinds"), F.col("rest"))).alias("log_p"))
+
+
+def _predicted(n: Column, total: Column, kinds: Column, rest: Column) -> Column:
+    """Probability of a byte seen ``n`` times among ``total`` successors of ``kinds`` kinds, or by escape."""
+    return F.when(total == 0, rest).otherwise(F.when(n > 0, n).otherwise(kinds * rest) / F.nullif(total + kinds, F.lit(0)))
+
+
+def _looked_up(data: np.ndarray, offsets: np.ndarray, grams: np.ndarray, log_p: np.ndarray) -> np.ndarray:
+    """Sum of ``log_p`` over every text's bytes and its end; ``grams`` are sorted, and others count as 0."""
+    texts = len(offsets) - 1
+    keys = _grams(data, offsets).astype(np.uint64) << np.uint64(24)
+    keys |= np.repeat(np.arange(texts, dtype=np.uint64), np.diff(offsets) + 1)
+    keys.sort()
+    found = (keys >> np.uint64(24)).astype(np.int64)
+    first = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
+    at = np.minimum(np.searchsorted(grams, found[first]), len(grams) - 1)
+    each = np.where(grams[at] == found[first], log_p[at], 0.0)
+    owner = (keys & np.uint64((1 << 24) - 1)).astype(np.int64)
+    return np.bincount(owner, np.repeat(each, np.diff(np.append(first, len(found)))), texts)
+
+
+def score_text(docs: DataFrame, training: Column, text: str = "text", key: str = "doc_id", held: int = 10_000_000) -> DataFrame:
+    """Per key: ``score``, the log10 probability of the whole lower-cased text and its end.
+
+    The model learns from the rows where ``training`` holds. A task holds about
+    ``held`` probabilities at a time; a larger table takes more passes over the
+    texts. Null counts as empty. Rows that share a key are added up.
+    """
+    table = stored(log_probabilities(stored(gram_counts(docs, training, text), "grams")), "gram-scores")
+    passes = table.count() // held + 1
+
+    def scored(number: int) -> DataFrame:
+        part = table.where(F.col("gram") % passes == number).toArrow().sort_by("gram")
+        shared = docs.sparkSession.sparkContext.broadcast([part[c].to_numpy() for c in ("gram", "log_p")])
+
+        def compute(column: pa.Array) -> list[pa.Array]:
+            grams, log_p = shared.value
+            return [pa.array(_looked_up(*utf8(column), grams, log_p) if len(grams) else np.zeros(len(column)))]
 
-    def compute(column: pa.Array) -> list[pa.Array]:
-        return [pa.array(shared.value.score(*utf8(column)))]
+        return map_text(docs.select(key, text), text, "score double", compute, (text,))
 
-    return map_text(docs, text, "score double", compute, () if keep_text else (text,))
+    return reduce(DataFrame.union, map(scored, range(passes))).groupBy(key).agg(F.sum("score").alias("score"))
 
 
 def _words(text: Column) -> Column:

@@ -96,8 +96,7 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document under two models; a seventh is held out from learning."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     training = _fold_of(7) != 2
-    scored = ppm.score_text(docs, ppm.learn_contexts(docs.where(training)), keep_text=False)
-    found = ppm.score_words(docs, training).join(scored, "doc_id")
+    found = ppm.score_words(docs, training).join(ppm.score_text(docs, training), "doc_id")
     columns = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     return found.select("doc_id", (_fold_of(7) == 2).alias("held_out"), *columns)
 

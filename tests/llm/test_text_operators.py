@@ -229,11 +229,19 @@ def plain_ppm(texts, order=ppm.ORDER):
 def test_context_scores_equal_plain_ppm(spark):
     texts = [ENGLISH, "the cat", "", None, "the the the " * 120, GERMAN]
     docs = table(spark, texts)
-    model = ppm.learn_contexts(docs.where("doc_id < 5"))
     want = plain_ppm([(t or "").lower().encode() for t in texts[:5]])
-    for r in ppm.score_text(docs, model).collect():
-        assert math.isclose(r.score, want((texts[r.doc_id] or "").lower().encode()), rel_tol=1e-4, abs_tol=1e-4)
-    small = ppm.learn_contexts(docs, contexts=20)
-    assert len(small.moves) <= 21 and all(r.score < 0 for r in ppm.score_text(docs, small).collect())
-    empty = ppm.learn_contexts(docs.limit(0))
-    assert all(np.isfinite(r.score) for r in ppm.score_text(docs, empty).collect())
+    for held in (10_000_000, 150):
+        rows = ppm.score_text(docs, F.col("doc_id") < 5, held=held).collect()
+        assert len(rows) == len(texts)
+        for r in rows:
+            assert math.isclose(r.score, want((texts[r.doc_id] or "").lower().encode()), rel_tol=1e-9)
+    assert all(np.isfinite(r.score) for r in ppm.score_text(docs, F.lit(False)).collect())
+    assert ppm.score_text(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_rare_contexts_are_learned_from_many(spark):
+    rng = np.random.default_rng(8)
+    texts = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 3000)) for _ in range(20)]  # over 40,000 contexts, most seen once
+    want = plain_ppm([t.encode() for t in texts])
+    for r in ppm.score_text(table(spark, texts), F.lit(True)).collect():
+        assert math.isclose(r.score, want(texts[r.doc_id].encode()), rel_tol=1e-9)
