@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.llm.bpe import encode_documents
 from shoplake.llm.decontamination import find_contamination, remove_spans
@@ -19,8 +20,14 @@ from shoplake.llm.near_duplicates import group_near_duplicates
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without any letter, whose language cannot be told."""
-    found = identify_language(docs, learn_languages(docs))
+    """Drop documents without any letter, whose language cannot be told.
+
+    Where no document names its language, none can be learned, and every text with a letter stays.
+    """
+    samples = learn_languages(docs)
+    if not samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, samples)
     return found.where(found.lang_pred != UNDETERMINED).select(*docs.columns)
 
 
