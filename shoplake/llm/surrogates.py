@@ -16,14 +16,25 @@ from shoplake.llm.graph import stored
 MALE = "Mr|Herr|Monsieur|Señor|Sr|Господин"
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа"
 
+# the country codes of one and two digits; all others have three
+COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
+GAP = r"\)?[ .-]?\(?"
+
 # each kind: what it looks like, and the leading and closing parts that a surrogate keeps
 KINDS = {
     "email": (r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+", "^", r"\.[^.]+$"),
-    "secret": (r"(?:password|passwd|secret|token|api_?key) ?[=:] ?[\"']?[\w+/.-]{8,}", r"^\w+ ?[=:] ?[\"']?", "$"),
+    "secret": (r"(?i:password|passwd|secret|token|api_?key) ?[=:] ?[\"']?[\w+/.-]{8,}", r"^\w+ ?[=:] ?[\"']?", "$"),
     "access_key": (r"\bAKIA[A-Z0-9]{16}\b", "^AKIA", "$"),
+    "account": (r"\b[A-Z]{2}\d{2}[A-Z0-9]{11,30}\b", "^[A-Z]{2}", "$"),
     "address": (r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)", "^", "$"),
     "card": (r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])", r"^\d", r"\d$"),
-    "phone": (r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]?\d{3,4}(?![\w-])", r"^(?:\+\d{1,3})?", "$"),
+    "social": (r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])", "^", "$"),
+    "phone": (
+        rf"(?<![\w.])(?:\+1(?:{GAP}\d){{10}}|\+[2-9](?:{GAP}\d){{7,14}}|0\d(?:[ .-]\d\d){{4}}"
+        r"|(?:\+\d{1,3}[ .-]?)?\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]?\d{3,4})(?![\w-])",
+        f"^(?:{COUNTRY})?",
+        "$",
+    ),
     "name": (rf"\b(?:{MALE}|{FEMALE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?", r"^[^ ]+ ", "$"),
 }
 ANY = "|".join(f"(?:{look})" for look, _, _ in KINDS.values())
@@ -91,6 +102,13 @@ def _check_digit(digits: Column) -> Column:
     return ((10 - F.aggregate(doubled, F.lit(0).cast("long"), lambda a, d: a + d) % 10) % 10).cast("string")
 
 
+def _account_check(country: Column, number: Column) -> Column:
+    """The two digits that make a bank account number valid between ``country`` and ``number``."""
+    codes = F.transform(F.split(F.concat(number, country, F.lit("00")), ""), lambda c: F.conv(c, 36, 10).cast("int"))
+    rest = F.aggregate(codes, F.lit(0), lambda a, c: (a * F.when(c > 9, 100).otherwise(10) + c) % 97)
+    return F.lpad((98 - rest).cast("string"), 2, "0")
+
+
 def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     """The replacement of one entity; ``attempt`` numbers further draws."""
     result = entity
@@ -102,6 +120,9 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
             new = F.concat_ws(".", *[(_byte(digest, F.lit(i)) % 254 + 1).cast("string") for i in range(4)])
         elif kind == "name":
             new = F.concat(head, _name(inner, head.rlike(f"^(?:{FEMALE})\\b"), key, attempt))
+        elif kind == "account":
+            new = _scrambled(F.substring(entity, F.lit(5), F.char_length(entity)), key, attempt)
+            new = F.concat(head, _account_check(head, new), new)
         elif kind == "card":
             new = F.concat(head, _scrambled(inner, key, attempt))
             new = F.concat(new, _check_digit(new))
@@ -128,8 +149,9 @@ def _clashing(drawn: DataFrame) -> DataFrame:
 def replace_personal_data(docs: DataFrame, secret: str, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``docs`` with surrogates in the text, and ``n_replaced``, the number of entities replaced.
 
-    Mail addresses, passwords and tokens, access keys, network addresses, card
-    and phone numbers and names after a form of address are replaced. ``secret``
+    Mail addresses, passwords and tokens, access keys, bank accounts, network
+    addresses, card, social security and phone numbers and names after a form of
+    address are replaced. ``secret``
     keys the surrogates: the same secret gives the same ones in every run. Texts
     without such data, null texts included, stay as they are.
     """
