@@ -9,28 +9,57 @@ new word costs work.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoplake.llm.text import map_text
 
 KEPT_NODES = 600_000
+KEPT_WORDS = 300_000
 WORD_START = "▁"
 
 
-@lru_cache(maxsize=1)
-def piece_scores(path: str) -> dict[str, float]:
-    """A log probability per vocabulary piece, by Zipf's law over its rank.
+def piece_scores(docs: DataFrame, vocabulary: str, text: str = "text") -> dict[str, float]:
+    """A log probability per vocabulary piece, from its share of the pieces of all texts.
 
-    The file ranks pieces but holds no unigram probabilities.
+    The vocabulary file holds no unigram probabilities. Its own tokenizer splits
+    each word, and the pieces are counted over the whole corpus. One is added to
+    every count, so that no piece is impossible.
     """
-    model = sentencepiece.SentencePieceProcessor(model_file=path)
+
+    def count(batches):
+        model = sentencepiece.SentencePieceProcessor(model_file=vocabulary)
+        totals, words = np.zeros(model.get_piece_size(), np.int64), Counter()
+
+        def split_words() -> None:
+            pieces = model.encode(list(words))
+            each = np.repeat(np.fromiter(words.values(), np.int64), [len(p) for p in pieces])
+            np.add.at(totals, np.fromiter(chain.from_iterable(pieces), np.int64), each)
+            words.clear()
+
+        for batch in batches:
+            for t in batch.column(0).fill_null("").to_pylist():
+                words.update(t.split())
+            if len(words) > KEPT_WORDS:
+                split_words()
+        if words:
+            split_words()
+        seen = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen])], names=["piece", "n"])
+
+    counts = dict(docs.select(text).mapInArrow(count, "piece long, n long").groupBy("piece").agg(F.sum("n")).collect())
+    model = sentencepiece.SentencePieceProcessor(model_file=vocabulary)
     plain = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    return {model.id_to_piece(i): -math.log(rank + 2) for rank, i in enumerate(plain)}
+    total = sum(counts.get(i, 0) + 1 for i in plain)
+    return {model.id_to_piece(i): math.log((counts.get(i, 0) + 1) / total) for i in plain}
 
 
 class ForwardTrie:
@@ -39,7 +68,7 @@ class ForwardTrie:
     def __init__(self, scores: dict[str, float]):
         self.scores = scores
         self.longest = max(map(len, scores), default=1)
-        self.byte_score = -math.log(len(scores) + 2) - 10  # a byte is the last resort
+        self.byte_score = min(scores.values(), default=0.0) - 10  # a byte is the last resort
         self.nodes: dict[str, tuple[float, int]] = {"": (0.0, 0)}
 
     def count(self, word: str) -> int:
@@ -62,20 +91,23 @@ class ForwardTrie:
 
 
 @lru_cache(maxsize=1)
-def _tables(path: str) -> tuple[ForwardTrie, dict[str, int]]:
-    return ForwardTrie(piece_scores(path)), {}
+def _tables(scores: Broadcast) -> tuple[ForwardTrie, dict[str, int]]:
+    return ForwardTrie(scores.value), {}
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, text: str = "text", keep_text: bool = True) -> DataFrame:
     """``docs`` with ``n_tokens``, the tokens of the whole text.
 
     Words are what white space separates, each led by a word-start mark. Null
-    and empty texts have no tokens. ``vocabulary`` is a sentencepiece model
+    and empty texts have no tokens. The pieces' probabilities are learned from
+    all of ``docs`` first. ``vocabulary`` is a sentencepiece model
     file, found under that path on every executor.
     """
 
+    shared = docs.sparkSession.sparkContext.broadcast(piece_scores(docs, vocabulary, text))
+
     def compute(column: pa.Array) -> list[pa.Array]:
-        trie, counts = _tables(vocabulary)
+        trie, counts = _tables(shared)
         texts = [t.split() for t in column.fill_null("").to_pylist()]
         wanted = set(chain.from_iterable(texts))
         if len(trie.nodes) > KEPT_NODES:

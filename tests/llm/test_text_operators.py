@@ -119,6 +119,12 @@ def test_token_counts_equal_the_best_of_all_segmentations(spark):
     assert rows[0] == rows[1] == rows[2] == 0 and rows[10] == 400 * (rows[10] // 400) > 0
 
 
+def test_piece_scores_are_learned_from_the_texts(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    scores = token_counts.piece_scores(table(spark, ["dog dog cat", None, "dog"]), path)
+    assert math.isclose(scores["▁dog"] - scores["▁cat"], math.log(4 / 2)) and math.isclose(sum(map(math.exp, scores.values())), 1)
+
+
 def test_quality_model_holds_out_of_sample(spark):
     rng = np.random.default_rng(3)
     good = [" ".join(rng.choice(ENGLISH.split(), 40)) + "." for _ in range(150)]
