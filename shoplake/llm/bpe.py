@@ -2,10 +2,9 @@
 
 A rolling hash over the bytes cuts each text where its content says so, hence
 passages that texts share fall into the same chunks wherever they stand. A
-chunk's whole words are encoded once per task and then reused. A cut mostly
-falls inside a word. There the join is repaired: the pieces on both sides are
-encoded again as one, up to the nearest white space on each side, beyond which
-the tokenizer provably starts afresh.
+cut that falls inside a word is widened to the white space around it, beyond
+which the tokenizer starts afresh. Each distinct word is encoded once per
+process, and a chunk's ids are those of its words in order.
 """
 
 from __future__ import annotations
