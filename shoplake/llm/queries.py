@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from shoplake.llm import (
     embedding_duplicates,
     language_id,
     line_dedup,
+    merkle,
     near_duplicates,
     ppm,
     quality,
@@ -103,3 +105,23 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
 
 def _vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def dataset_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle leaf and proof of every document, each checked against the root.
+
+    A fifth of the documents is altered before the check (capital letters become
+    small), which shows that the check notices it.
+    """
+    docs = _table(spark, root, "documents")
+    altered = F.when(_fold_of(5) == 0, F.translate("text", string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.col("text"))
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaves = docs.select(
+        "doc_id", "source", merkle.digest(*fields, F.col("text")).alias("leaf"), merkle.digest(*fields, altered).alias("presented")
+    )
+    manifest = merkle.build_manifest(leaves, "leaf", ["doc_id"], ["doc_id", "presented"], "source")
+    found = merkle.prove(manifest).withColumn("folded_root", merkle.fold(F.col("row.presented"), F.col("proof")))
+    return found.select(
+        "row.doc_id", "leaf", "subroot", "root", F.sha2(merkle.proof_digests(F.col("proof")), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
