@@ -19,6 +19,7 @@ from shoplake.llm import (
     ppm,
     quality,
     surrogates,
+    token_alignment,
     token_counts,
 )
 
@@ -125,3 +126,11 @@ def dataset_proofs(spark: SparkSession, root: str) -> DataFrame:
         "row.doc_id", "leaf", "subroot", "root", F.sha2(merkle.proof_digests(F.col("proof")), 256).alias("proof_sha256"),
         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def document_token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, and how usual these pairs are."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    found = token_alignment.align_tokens(docs, _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
