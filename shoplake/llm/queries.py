@@ -21,6 +21,7 @@ from shoplake.llm import (
     surrogates,
     token_alignment,
     token_counts,
+    toxicity,
 )
 
 
@@ -134,3 +135,11 @@ def document_token_alignment(spark: SparkSession, root: str) -> DataFrame:
     found = token_alignment.align_tokens(docs, _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document with its nearest examples; a quarter of them is held out from learning."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    model = toxicity.learn_toxicity(docs, _table(spark, root, "labels").where(_fold_of(4) != 2))
+    found = toxicity.score_toxicity(docs, model, keep_text=False)
+    return found.select("doc_id", (_fold_of(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "evidence")
