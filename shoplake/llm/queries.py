@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import string
 
@@ -105,6 +106,10 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", (_fold_of(7) == 2).alias("held_out"), *columns)
 
 
+def _sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest() if text else ""
+
+
 def _vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -132,9 +137,8 @@ def dataset_proofs(spark: SparkSession, root: str) -> DataFrame:
 def document_token_alignment(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of two tokenizers overlap in every document, and how usual these pairs are."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
-    found = token_alignment.align_tokens(docs, _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"))
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return found.withColumn("groups_sha256", digest).drop("groups")
+    found = token_alignment.align_tokens(docs, _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"), written=_sha256)
+    return found.withColumnRenamed("groups", "groups_sha256")
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

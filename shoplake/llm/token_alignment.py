@@ -5,9 +5,9 @@ spans of the text. Where these stand still, because several tokens share one
 character, the tokens' own bytes place the cuts inside it.
 
 Neither side has a token that runs over a single space between two words, so
-each distinct word of a block of texts is aligned once. A block is written as
-its words in order. Only its distinct pairs of ids travel to be counted over
-the corpus, and what they count comes back to the block.
+each distinct word of a block of texts is aligned once. Only the block's distinct
+pairs of ids travel to be counted over the corpus, and what they count comes
+back to the block.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +32,15 @@ from tokenizers import Tokenizer
 from shoplake.llm.graph import stored
 from shoplake.llm.text import blocks
 
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 3 << 20
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 RESULT = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
-BLOCK = "words array<int>, sizes array<int>, tables array<array<int>>, texts array<string>, pairs array<long>, totals array<long>"
+BLOCK = (
+    "counts array<array<long>>, groups array<string>, sizes array<int>, used array<int>, times array<int>, "
+    "pairs array<long>, totals array<long>"
+)
+WORDS_AT_ONCE = 200
+WORDS_IN_MEMORY = 20_000  # more are aligned in halves
 
 
 def _byte_of_symbol() -> dict[str, int]:
@@ -51,7 +57,7 @@ class Aligned:
     counts: np.ndarray  # rows: tokens of A, tokens of B, groups, links
     link_a: np.ndarray
     link_b: np.ndarray
-    texts: pa.Array
+    texts: list[str]
 
 
 class Aligner:
@@ -76,7 +82,8 @@ class Aligner:
             for i, p in enumerate(map(self.b.id_to_piece, range(n)))
         ]
         self.sizes = [np.array([len(t) for t in side]) for side in (self.bytes_a, self.bytes_b)]
-        self.marks = [[f"{i}{end}" for i in range(len(side)) for end in ends] for side, ends in ((self.bytes_a, ",|"), (self.bytes_b, ",;"))]
+        self.marks = [f"{i}{end}" for side, ends in ((self.bytes_a, ",|"), (self.bytes_b, ",;")) for i in range(len(side)) for end in ends]
+        self.mark_sizes = np.array([len(m) for m in self.marks])
 
     def _ends(self, side: int, ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Where tokens end in bytes: their reported end, or within a character what their own bytes say."""
@@ -88,59 +95,65 @@ class Aligner:
         last = np.concatenate([new[1:], [True]])
         return np.where(last, ends, inside)
 
-    def _cut(self, text: str):
-        """Ids and ends of both sides over the text, or None where a side's bytes are not the text's."""
-        data = text.encode("utf-8", "surrogatepass")
-        found = self.a.encode(text, add_special_tokens=False)
-        a = np.array(found.ids, np.int64)
-        points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    def _cut(self, words: Sequence[str]):
+        """Ids and ends of both sides over the words, or None where a side's bytes are not the words'."""
+        texts = [" ".join(words[i : i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
+        data = "".join(f" {t}" for t in texts)
+        found = self.a.encode_batch([f" {t}" for t in texts], add_special_tokens=False)
+        a = _flat(f.ids for f in found)
+        points = np.frombuffer(data.encode("utf-32-le"), np.uint32)
         at = np.concatenate([[0], np.cumsum(1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF))])
-        spans = at[np.array(found.offsets, np.int64).reshape(-1, 2)]
-        pieces = self.b.encode(text[1:].encode("utf-8", "surrogatepass"), return_type="offset_mapping")
-        b = np.array(pieces["ids"], np.int64)
-        reported = np.array(pieces["offsets"], np.int64).reshape(-1, 2) + 1  # B adds the leading space itself
-        if len(b):
-            reported[0, 0] = 0
-        if b"".join(map(self.bytes_a.__getitem__, found.ids)) != data or b"".join(map(self.bytes_b.__getitem__, pieces["ids"])) != data:
+        starts = np.cumsum([0, *(len(t) + 1 for t in texts)])  # in characters
+        spans = _flat(chain.from_iterable(f.offsets) for f in found).reshape(-1, 2)
+        spans = at[spans + np.repeat(starts[:-1], [len(f.ids) for f in found])[:, None]]
+
+        pieces = self.b.encode([t.encode() for t in texts], num_threads=1, return_type="offset_mapping")
+        b, sizes = _flat(p["ids"] for p in pieces), [len(p["ids"]) for p in pieces]
+        reported = _flat(chain.from_iterable(p["offsets"]) for p in pieces).reshape(-1, 2) + 1  # B adds the leading space itself
+        first = np.cumsum([0, *sizes])[:-1]
+        reported[first[np.array(sizes) > 0], 0] = 0
+        reported += np.repeat(at[starts[:-1]], sizes)[:, None]
+        data = data.encode()
+        if any(b"".join(map(known.__getitem__, ids.tolist())) != data for known, ids in ((self.bytes_a, a), (self.bytes_b, b))):
             return None
-        return a, self._ends(0, a, *spans.T), b, self._ends(1, b, *reported.T)
+        return a, self._ends(0, a, *spans.T), b, self._ends(1, b, *reported.T), len(data)
 
     def align(self, words: Sequence[str]) -> Aligned:
         """Align words that each follow a space; a word that a side cannot give back has no tokens."""
-        found = self._cut(" " + " ".join(words)) if words else None
+        found = self._cut(words) if 0 < len(words) <= WORDS_IN_MEMORY else None
         if found is None:
             if len(words) < 2:
-                return Aligned(np.zeros((4, len(words)), np.int64), np.empty(0, np.int64), np.empty(0, np.int64), pa.array([""] * len(words), pa.string()))
+                return Aligned(np.zeros((4, len(words)), np.int64), np.empty(0, np.int64), np.empty(0, np.int64), [""] * len(words))
             half = len(words) // 2
             left, right = self.align(words[:half]), self.align(words[half:])
             return Aligned(
                 np.hstack([left.counts, right.counts]), np.concatenate([left.link_a, right.link_a]),
-                np.concatenate([left.link_b, right.link_b]), pa.concat_arrays([left.texts, right.texts]),
+                np.concatenate([left.link_b, right.link_b]), left.texts + right.texts,
             )
-        a, end_a, b, end_b = found
-        bounds = np.cumsum([len(w.encode("utf-8", "surrogatepass")) + 1 for w in words])
-        cuts = np.union1d(end_a, end_b)  # every link is one stretch between neighbouring cuts
-        groups = np.intersect1d(end_a, end_b)
-        upto = [np.searchsorted(e, bounds, "right") for e in (end_a, end_b, groups, cuts)]
-        counts = np.diff(np.array(upto), axis=1, prepend=0)
-        texts = self._texts(a, end_a, b, end_b, groups, upto)
-        return Aligned(counts, a[np.searchsorted(end_a, cuts)], b[np.searchsorted(end_b, cuts)], texts)
-
-    def _texts(self, a, end_a, b, end_b, groups, upto) -> pa.Array:
-        """Each word's groups, written one after the other."""
-        codes, places, sizes = [], [], []
-        for side, (ids, ends) in enumerate(((a, end_a), (b, end_b))):
-            group = np.searchsorted(groups, ends)
-            codes.append(ids * 2 + (groups[group] == ends))
-            places.append(group * 2 + side)
-            sizes.append(np.char.str_len(ids.astype("U")) + 1)
-        order = np.argsort(np.concatenate(places), kind="stable")
-        marks = self.marks[0] + self.marks[1]
-        codes[1] = codes[1] + len(self.marks[0])
-        written = "".join(map(marks.__getitem__, np.concatenate(codes)[order].tolist())).encode()
-        ends = np.cumsum(np.concatenate(sizes)[order])
-        offsets = np.concatenate([[0], ends[upto[0] + upto[1] - 1]]).astype(np.int32)
-        return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.tobytes()), pa.py_buffer(written))
+        a, end_a, b, end_b, size = found
+        ends = np.zeros((4, size + 1), bool)
+        ends[0, end_a] = ends[1, end_b] = True
+        ends[2], ends[3] = ends[0] & ends[1], ends[0] | ends[1]  # groups, and links: stretches between neighbouring cuts
+        upto = np.cumsum(ends, axis=1, dtype=np.int32)
+        bounds = np.cumsum([len(w.encode()) + 1 for w in words])
+        cuts = np.flatnonzero(ends[3])
+        before = upto - ends
+        texts = self._texts((a, b), (end_a, end_b), ends[2], before[2], upto[0, bounds] + upto[1, bounds])
+        return Aligned(np.diff(upto[:, bounds], axis=1, prepend=0), a[before[0, cuts]], b[before[1, cuts]], texts)
+
+    def _texts(self, ids, ends, closes: np.ndarray, group: np.ndarray, tokens: np.ndarray) -> list[str]:
+        """Each word's groups, written one after the other; ``tokens`` counts the tokens up to each word's end."""
+        codes = [i * 2 + closes[e] for i, e in zip(ids, ends)]
+        codes = np.concatenate([codes[0], codes[1] + 2 * len(self.bytes_a)])
+        order = np.argsort(np.concatenate([group[e] * 2 + side for side, e in enumerate(ends)]), kind="stable")
+        codes = codes[order]
+        written = "".join(map(self.marks.__getitem__, codes.tolist()))
+        bounds = [0, *np.cumsum(self.mark_sizes[codes])[tokens - 1].tolist()]
+        return [written[i:j] for i, j in zip(bounds, bounds[1:])]
+
+
+def _flat(parts: Iterable[Iterable[int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(parts), np.int64)
 
 
 @lru_cache(maxsize=1)
@@ -148,59 +161,62 @@ def _aligner(byte_level: str, pieces: str) -> Aligner:
     return Aligner(byte_level, pieces)
 
 
-def _lists(values: Sequence[np.ndarray], kind: pa.DataType) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum([len(v) for v in values])]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(values), kind))
+def _row(values, kind: pa.DataType | None = None) -> pa.Array:
+    """The values as the list of a single row."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values, kind))
 
 
-def _write_block(aligner: Aligner, texts: list[str | None]) -> list[pa.Array]:
+def _write_block(aligner: Aligner, texts: list[str | None], written: Callable[[str], str]) -> list[pa.Array]:
     """One block of texts as the columns of ``BLOCK``, in one row."""
     places: dict[str, int] = {}
-    words, sizes = [], []
-    for text in texts:
-        found = BETWEEN_WORDS.split(text) if text else []
-        words.append(np.array([places.setdefault(w, len(places)) for w in found], np.int32))
-        sizes.append(len(found))
+    words = [[places.setdefault(w, len(places)) for w in BETWEEN_WORDS.split(t)] if t else [] for t in texts]
     known = aligner.align(list(places))
-    words = np.concatenate(words)
-    pair, place = np.unique(known.link_a << 32 | known.link_b, return_inverse=True)
-    seen = np.bincount(words, minlength=len(places))
-    broken = np.flatnonzero(known.counts[0] == 0)
-    if len(broken):  # texts with such a word have no tokens at all
-        owner = np.repeat(np.arange(len(texts)), sizes)
-        lost = np.isin(owner, owner[np.isin(words, broken)])
-        seen = np.bincount(words[~lost], minlength=len(places))
-    totals = np.bincount(place, np.repeat(seen, known.counts[3]), len(pair)).astype(np.int64)
+    broken = set(np.flatnonzero(known.counts[0] == 0).tolist())
+    if broken:  # a text with such a word has no tokens at all
+        words = [[] if broken.intersection(w) else w for w in words]
+    groups = ["".join(map(known.texts.__getitem__, w))[:-1] for w in words]
+    sizes, words = [len(w) for w in words], _flat(words)
+    starts = np.cumsum([0, *sizes])
+    sums = np.concatenate([np.zeros((4, 1), np.int64), np.cumsum(known.counts[:, words], axis=1, dtype=np.int64)], axis=1)[:, starts]
+
+    pair, place = _numbered(known.link_a << 32 | known.link_b)
+    size = known.counts[3][words]
+    first = np.cumsum(known.counts[3]) - known.counts[3]
+    links = place[np.repeat(first[words] - np.cumsum(size) + size, size) + np.arange(size.sum())]
+    owner = np.repeat(np.arange(len(texts)), np.diff(sums[3]))
+    used = np.sort(owner * len(pair) + links)  # links of a text with one pair stand together
+    new = np.flatnonzero(np.diff(used, prepend=-1))
+    times = np.diff(new, append=len(used))
+    owner, used = used[new] // max(len(pair), 1), used[new] % max(len(pair), 1)
     return [
-        _lists([words], pa.int32()), _lists([np.array(sizes)], pa.int32()),
-        pa.ListArray.from_arrays(pa.array([0, 5], pa.int32()), _lists([*known.counts, place], pa.int32())),
-        pa.ListArray.from_arrays(pa.array([0, len(known.texts)], pa.int32()), known.texts),
-        _lists([pair], pa.int64()), _lists([totals], pa.int64()),
+        _row(list(np.diff(sums)), pa.list_(pa.int64())), _row([written(g) for g in groups], pa.string()),
+        _row(np.bincount(owner, minlength=len(texts)), pa.int32()), _row(used, pa.int32()), _row(times, pa.int32()),
+        _row(pair, pa.int64()), _row(np.bincount(used, times, len(pair)).astype(np.int64)),
     ]
 
 
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and the place of each value among them."""
+    order = np.argsort(values)
+    new = np.diff(values[order], prepend=-1) != 0
+    place = np.empty(len(values), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return values[order][new], place
+
+
 def _read_block(row: pa.RecordBatch) -> list[pa.Array]:
     """The columns of ``RESULT`` for the texts of one block, whose pairs have been counted."""
     column = lambda name: row.column(name).flatten()
-    words, sizes = column("words").to_numpy(), column("sizes").to_numpy()
-    *counts, place = (t.values.to_numpy() for t in column("tables"))
-    n, best = column("n").to_numpy(), column("best").to_numpy(zero_copy_only=False)
-    owner = np.repeat(np.arange(len(counts[3])), counts[3])
-    of_word = [*counts, np.bincount(owner, best[place], len(counts[3])), np.zeros(len(counts[3]), np.int64)]
-    np.add.at(of_word[5], owner, n[place])
-    starts = np.concatenate([[0], np.cumsum(sizes)])
-    broken = np.concatenate([[0], np.cumsum(counts[0][words] == 0)])
-    whole = broken[starts[1:]] == broken[starts[:-1]]
-    sums = []
-    for values in of_word:
-        upto = np.concatenate([[0], np.cumsum(values[words].astype(np.int64))])
-        sums.append(pa.array(np.where(whole, upto[starts[1:]] - upto[starts[:-1]], 0)))
-    texts, words = column("texts").to_pylist(), words.tolist()
-    written = ["".join(map(texts.__getitem__, words[a:b]))[:-1] if ok else "" for a, b, ok in zip(starts, starts[1:], whole)]
-    return [*sums, pa.array(written, pa.string())]
-
-
-def align_tokens(docs: DataFrame, byte_level: str, pieces: str, text: str = "text") -> DataFrame:
+    sizes, used, times, n = (column(c).to_numpy() for c in ("sizes", "used", "times", "n"))
+    best = column("best").to_numpy(zero_copy_only=False)
+    upto = np.concatenate([[0], np.cumsum(sizes)])
+    sums = [np.concatenate([[0], np.cumsum(times * values[used], dtype=np.int64)])[upto] for values in (best, n)]
+    return [*(c.values for c in column("counts")), *(pa.array(np.diff(s)) for s in sums), column("groups")]
+
+
+def align_tokens(
+    docs: DataFrame, byte_level: str, pieces: str, text: str = "text", written: Callable[[str], str] = str
+) -> DataFrame:
     """``docs`` without their text, but with the alignment of its tokens.
 
     ``byte_level`` is a byte-level BPE file of the tokenizers library (A) and
@@ -208,7 +224,8 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, text: str = "tex
     found under these paths on every executor. A reads a space and the text.
 
     Places where tokens of both sides end cut them into groups. ``groups`` writes
-    them as ``a1,a2|b1;a3|b2,b3``, ids in order. Tokens whose bytes overlap are
+    them as ``a1,a2|b1;a3|b2,b3``, ids in order;
+    ``written`` may turn that into something shorter where it is made. Tokens whose bytes overlap are
     linked; ``n_links`` counts the links, ``count_sum`` adds up how often their pairs of
     ids are linked in all of ``docs``, and ``n_best`` counts those whose pair is the
     most frequent of its B id, ties included.
@@ -227,10 +244,9 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, text: str = "tex
         aligner, part, count = _aligner(byte_level, pieces), TaskContext.get().partitionId(), 0
         for batch in batches:
             for block in blocks(batch, "text", BLOCK_BYTES):
-                rows = block.column("row")
-                held = pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows)
-                columns = _write_block(aligner, block.column("text").to_pylist())
-                yield pa.RecordBatch.from_arrays([pa.array([part << 32 | count]), held, *columns], names=schema.names)
+                rows = pa.ListArray.from_arrays(pa.array([0, len(block)], pa.int32()), block.column("row"))
+                columns = _write_block(aligner, block.column("text").to_pylist(), written)
+                yield pa.RecordBatch.from_arrays([pa.array([part << 32 | count]), rows, *columns], names=schema.names)
                 count += 1
 
     def read(batches):
@@ -241,16 +257,16 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, text: str = "tex
                 held = rows.flatten() if kept.names else []
                 yield pa.RecordBatch.from_arrays([*held, *_read_block(one)], names=[*kept.names, *added.names])
 
-    written = stored(rows.mapInArrow(write, schema), "token-blocks")
-    pairs = written.select(F.explode(F.arrays_zip("pairs", "totals")).alias("p")).groupBy(F.col("p.pairs").alias("pair")).agg(F.sum("p.totals").alias("n"))
+    held = stored(rows.mapInArrow(write, schema), "token-blocks")
+    pairs = held.select(F.explode(F.arrays_zip("pairs", "totals")).alias("p")).groupBy(F.col("p.pairs").alias("pair")).agg(F.sum("p.totals").alias("n"))
     pairs = stored(pairs, "token-pairs").withColumn("b", F.col("pair").bitwiseAND(0xFFFFFFFF))
     most = pairs.groupBy("b").agg(F.max("n").alias("most"))  # one row per id of B's vocabulary
     pairs = pairs.join(F.broadcast(most), "b").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
-    asked = written.select("block", F.explode("pairs").alias("pair"))
+    asked = held.select("block", F.explode("pairs").alias("pair"))
     answers = asked.join(pairs, "pair").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("pair", "n", "best"))).alias("found"))
-    counted = written.drop("pairs", "totals").join(answers, "block", "left")
+    counted = held.drop("pairs", "totals").join(answers, "block", "left")
     nothing = F.array().cast("array<struct<pair: long, n: long, best: boolean>>")
     found = F.coalesce("found", nothing)
-    return counted.select("rows", "words", "sizes", "tables", "texts", found["n"].alias("n"), found["best"].alias("best")).mapInArrow(
+    return counted.select("rows", "counts", "groups", "sizes", "used", "times", found["n"].alias("n"), found["best"].alias("best")).mapInArrow(
         read, StructType(kept.fields + added.fields)
     )
