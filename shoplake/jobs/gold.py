@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from shoplake.operators.quality import offending_values, quality_report
 from shoplake.plans import history
-from shoplake.plans.gold import dim_date
+from shoplake.plans.catch_up import refreshed
+from shoplake.plans.gold import click_fact_rows, dim_customer, dim_date, order_fact_rows, rate_dimension_rows
+from shoplake.plans.refresh import SILVER_TABLES, run_date_of, stored_tables
+from shoplake.plans.storage import Warehouse
+from shoplake.session import work_dir
 from shoplake.sources.tables import feeds
 
 TABLE_ORDER = (
@@ -47,8 +51,6 @@ def gold_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     table derived from them; the checks then read each checkpointed table.
     Checkpoints go to the shared checkpoint folder and survive executor loss.
     """
-    from shoplake.plans.gold import click_fact_rows, order_fact_rows
-
     order_feed, click_events, click_payloads, rate_files = feeds(
         spark, root, "order_feed", "click_events", "click_payloads", "rate_files"
     )
@@ -89,98 +91,19 @@ def table_summary(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFram
     )
 
 
-# Partition column of each stored table (None: written whole).
-STORED_PARTITIONING = {
-    "silver_orders": "event_date",
-    "silver_clickstream": "event_date",
-    "silver_exchange_rate": "event_date",
-    "dim_customer": None,
-    "dim_date": None,
-    "dim_exchange_rates": "event_date",
-    "fact_orders": "event_date",
-    "fact_clickstream": "event_date",
-}
-
-
-def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], warehouse_root: str) -> dict[str, DataFrame]:
-    """Replace whole tables of the warehouse and return them read back.
-
-    No row or partition of an earlier publish stays, so one stopped part-way is
-    completed by running it again.
-    """
-    from shoplake.plans.storage import Warehouse
-
-    wh = Warehouse(spark, warehouse_root)
-    for name, df in tables.items():
-        wh.rebuild(name, df, STORED_PARTITIONING[name])
-    return {name: wh.read(name) for name in tables}
-
-
-def replay_into_warehouse(
-    spark: SparkSession,
-    order_feed: DataFrame,
-    click_events: DataFrame,
-    click_payloads: DataFrame,
-    rate_files: DataFrame,
-    warehouse_root: str,
-) -> dict[str, DataFrame]:
-    """Write every table as it stands after the last landing day's run; silver first, facts from stored silver.
-
-    Parsing happens once: the facts are projections of the stored silver tables,
-    and only the dimensions, whose history depends on which run saw a row, are
-    derived from the tagged raw feeds.
-    """
-    from shoplake.plans.gold import click_fact_rows, order_fact_rows
-
-    stored = publish_tables(
-        spark,
-        {
-            "silver_orders": history.silver_orders_final(order_feed),
-            "silver_clickstream": history.silver_clickstream_final(click_events, click_payloads),
-            "silver_exchange_rate": history.silver_rates_final(rate_files),
-        },
-        warehouse_root,
-    )
-    stored.update(
-        publish_tables(
-            spark,
-            {
-                "dim_customer": history.dim_customer_final(order_feed, click_events, click_payloads),
-                "dim_date": dim_date(spark),
-                "dim_exchange_rates": history.dim_exchange_rates_final(rate_files),
-                "fact_orders": order_fact_rows(stored["silver_orders"]),
-                "fact_clickstream": click_fact_rows(stored["silver_clickstream"]),
-            },
-            warehouse_root,
-        )
-    )
-    return stored
-
-
-def refresh_to_last_day(spark: SparkSession, root: str, warehouse_root: str, stop_after_silver: bool = False):
-    """Bring a warehouse to the state after the last landing day and return its tables.
+def full_rebuild_into(spark: SparkSession, root: str, wh: Warehouse) -> None:
+    """Replace every table by that of one first run over every folder, late ones included."""
+    from shoplake.jobs.star import first_run_star
 
-    Every landing day but the last is replayed in one pass; the last day then
-    runs through :func:`shoplake.plans.refresh.daily_refresh`, the production
-    entry point, on the stored tables. With ``stop_after_silver`` that run is
-    first stopped after its silver loads and then started again with the same
-    run date, as a restart after a failure would.
-    """
-    from shoplake.plans.refresh import RawFeeds, daily_refresh, load_silver, stored_tables
-    from shoplake.plans.storage import Warehouse
-
-    tables = feeds(spark, root, "order_feed", "click_events", "click_payloads", "rate_files")
-    arrivals = tables[0].select("landed_at")
-    for t in tables[1:]:
-        arrivals = arrivals.unionByName(t.select("landed_at"))
-    last = arrivals.agg(F.max(F.to_date("landed_at")).alias("d")).first()["d"]
-    earlier = [t.where(F.to_date("landed_at") < F.lit(last)) for t in tables]
-    replay_into_warehouse(spark, *earlier, warehouse_root)
-    raw = RawFeeds.from_landing(*tables)
-    if stop_after_silver:
-        load_silver(spark, raw.landed_by(last), Warehouse(spark, warehouse_root))
-    daily_refresh(spark, raw, warehouse_root, last)
-    return stored_tables(Warehouse(spark, warehouse_root))
+    star = first_run_star(spark, root)
+    for name in SILVER_TABLES:
+        wh.rebuild(name, star[name], "event_date")
+    orders, clicks, rates = (wh.read(n) for n in SILVER_TABLES)
+    wh.rebuild("dim_customer", dim_customer(orders, clicks, None, run_date_of(wh)))
+    wh.rebuild("dim_date", dim_date(spark))
+    wh.rebuild("dim_exchange_rates", rate_dimension_rows(rates), "event_date")
+    wh.rebuild("fact_orders", order_fact_rows(orders), "event_date")
+    wh.rebuild("fact_clickstream", click_fact_rows(clicks), "event_date")
 
 
 def daily_refresh_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -189,16 +112,12 @@ def daily_refresh_summary(spark: SparkSession, root: str) -> DataFrame:
     Earlier landing days are replayed in one pass and the last one runs through
     the stored daily chain; the summary reads the written tables.
     """
-    from shoplake.session import work_dir
-
-    return table_summary(spark, refresh_to_last_day(spark, root, work_dir(spark, "warehouse")))
+    return table_summary(spark, stored_tables(refreshed(spark, root)))
 
 
 def resume_daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     """As :func:`daily_refresh_summary`, with the last run stopped after its silver loads and started again."""
-    from shoplake.session import work_dir
-
-    return table_summary(spark, refresh_to_last_day(spark, root, work_dir(spark, "warehouse"), stop_after_silver=True))
+    return table_summary(spark, stored_tables(refreshed(spark, root, stop_after_silver=True)))
 
 
 def full_rebuild(spark: SparkSession, root: str) -> DataFrame:
@@ -207,10 +126,9 @@ def full_rebuild(spark: SparkSession, root: str) -> DataFrame:
     Every table is replaced in a warehouse under the checkpoint folder and the
     summary reads the written tables.
     """
-    from shoplake.jobs.star import first_run_star
-    from shoplake.session import work_dir
-
-    return table_summary(spark, publish_tables(spark, first_run_star(spark, root), work_dir(spark, "rebuild")))
+    wh = Warehouse(spark, work_dir(spark, "rebuild"))
+    full_rebuild_into(spark, root, wh)
+    return table_summary(spark, stored_tables(wh))
 
 
 def customer_profile_counts(spark: SparkSession, root: str) -> DataFrame:

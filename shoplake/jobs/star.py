@@ -1,8 +1,8 @@
 """Jobs that build the silver tables and the gold star from the landing tables.
 
-Tables that follow the daily high-water-mark runs are computed as they stand
-after the last landing day's run (:mod:`shoplake.plans.history`); the revenue
-report and the star joins use one first run over every folder.
+Tables that follow the daily high-water-mark runs are stored, and returned as
+they stand after the last landing day's run (:mod:`shoplake.plans.catch_up`); the
+revenue report and the star joins use one first run over every folder.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators.dedupe import earliest_per_key, latest_per_key
 from shoplake.operators.sizing import with_known_size
-from shoplake.plans import history
+from shoplake.plans.catch_up import refreshed
 from shoplake.plans.gold import (
     click_fact_rows,
     dim_customer,
@@ -29,53 +29,38 @@ from shoplake.sources.tables import feeds
 
 
 def load_silver_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Silver orders after every landing day's run: one typed row per order_id."""
-    (order_feed,) = feeds(spark, root, "order_feed")
-    return history.silver_orders_final(order_feed)
+    """Silver orders after every landing day's run, from the stored table upserted on order_id."""
+    return refreshed(spark, root, ["silver_orders"]).read("silver_orders")
 
 
 def load_silver_clickstream(spark: SparkSession, root: str) -> DataFrame:
-    """Silver clickstream after every landing day's run: readable records of both layouts."""
-    click_events, click_payloads = feeds(spark, root, "click_events", "click_payloads")
-    return history.silver_clickstream_final(click_events, click_payloads)
+    """Silver clickstream after every landing day's run, from the stored table that readable records are appended to."""
+    return refreshed(spark, root, ["silver_clickstream"]).read("silver_clickstream")
 
 
 def load_silver_exchange_rate(spark: SparkSession, root: str) -> DataFrame:
-    """Silver rates after every landing day's run, one row per (rate_date, currency)."""
-    (rate_files,) = feeds(spark, root, "rate_files")
-    return history.silver_rates_final(rate_files)
+    """Silver rates after every landing day's run, from the stored table upserted on (rate_date, currency)."""
+    return refreshed(spark, root, ["silver_exchange_rate"]).read("silver_exchange_rate")
 
 
 def build_dim_customer(spark: SparkSession, root: str) -> DataFrame:
-    """Customer dimension after every landing day's run, with sticky activity flags.
-
-    The feeds are tagged with their loading runs once and checkpointed, since
-    the run schedule and the dimension both read them.
-    """
-    order_feed, click_events, click_payloads = feeds(spark, root, "order_feed", "click_events", "click_payloads")
-    return history.dim_customer_final(
-        order_feed, click_events, click_payloads,
-        history.order_runs(order_feed).checkpoint(),
-        history.click_runs(click_events, click_payloads).checkpoint(),
-    )
+    """Customer dimension after every landing day's run, which reads the stored prior state; flags never turn false."""
+    return refreshed(spark, root, ["dim_customer"]).read("dim_customer")
 
 
 def build_dim_exchange_rates(spark: SparkSession, root: str) -> DataFrame:
-    """Append-only rate dimension after every landing day's run."""
-    (rate_files,) = feeds(spark, root, "rate_files")
-    return history.dim_exchange_rates_final(rate_files)
+    """Append-only rate dimension after every landing day's run, from the stored table."""
+    return refreshed(spark, root, ["dim_exchange_rates"]).read("dim_exchange_rates")
 
 
 def build_fact_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Order fact after every landing day's run, keyed on order_id."""
-    (order_feed,) = feeds(spark, root, "order_feed")
-    return history.fact_orders_final(order_feed)
+    """Order fact after every landing day's run, from the stored table upserted on order_id."""
+    return refreshed(spark, root, ["fact_orders"]).read("fact_orders")
 
 
 def build_fact_clickstream(spark: SparkSession, root: str) -> DataFrame:
-    """Append-only click fact after every landing day's run."""
-    click_events, click_payloads = feeds(spark, root, "click_events", "click_payloads")
-    return history.fact_clickstream_final(click_events, click_payloads)
+    """Append-only click fact after every landing day's run, from the stored table."""
+    return refreshed(spark, root, ["fact_clickstream"]).read("fact_clickstream")
 
 
 def first_run_star(spark: SparkSession, root: str, stamp_run_date: bool = True) -> dict[str, DataFrame]:

@@ -3,26 +3,29 @@
 A run reads the raw feeds visible to it, loads the three silver tables above
 their high-water marks, then the customer and rate dimensions and the two facts
 above theirs, builds the calendar if it is missing, and finally runs the star's
-quality checks. A run first finishes any table change that a stopped run left
-half done, then every step reads its target's mark from storage. So a run
-stopped at any point is finished by starting it again with the same run date;
-a finished run repeated changes nothing.
+quality checks. Every step reads its target's mark from storage and changes its
+table in one step. So a run stopped at any point is finished by starting it
+again with the same run date; a finished run repeated changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.functions.parsing import click_time
+from shoplake.operators.incremental import above_mark
 from shoplake.operators.quality import quality_report
 from shoplake.plans import gold, silver
 from shoplake.plans.storage import Warehouse, add_partitions, upsert_partitioned
 from shoplake.sources.feeds import click_records, rate_lines
 
 SILVER_TABLES = ("silver_orders", "silver_clickstream", "silver_exchange_rate")
+REPORT_SCHEMA = "table_name string, column_name string, check_name string, failures bigint, passed boolean"
 GOLD_TABLES = ("dim_customer", "dim_date", "dim_exchange_rates", "fact_orders", "fact_clickstream")
 
 
@@ -46,63 +49,85 @@ class RawFeeds:
         return RawFeeds(self.orders.where(seen), self.clicks.where(seen), self.rate_lines.where(seen))
 
 
-def load_silver(spark: SparkSession, raw: RawFeeds, wh: Warehouse) -> None:
-    """Finish what a stopped run left half done, then load the three silver tables above their own marks."""
-    from shoplake.operators.incremental import above_mark
-
-    wh.recover(SILVER_TABLES + GOLD_TABLES)
-    orders = above_mark(raw.orders, wh.mark("silver_orders"))
-    batch = silver.type_orders(silver.latest_orders(orders))
-    if not batch.isEmpty():
-        upsert_partitioned(wh, "silver_orders", batch, ["order_id"])
-
-    clicks = above_mark(silver.readable_clicks(raw.clicks), wh.mark("silver_clickstream"))
-    batch = silver.type_clicks(clicks)
-    if not batch.isEmpty():
-        add_partitions(wh, "silver_clickstream", batch)
-
-    lines = above_mark(raw.rate_lines, wh.mark("silver_exchange_rate"))
-    batch = silver.latest_rates(silver.type_rates(lines)).select(*silver.SILVER_RATE_COLUMNS)
-    if not batch.isEmpty():
-        upsert_partitioned(wh, "silver_exchange_rate", batch, ["rate_date", "currency"])
-
-
 def run_date_of(wh: Warehouse) -> dt.date | None:
     """The greatest event_date the order and click loads have reached."""
     marks = [m for m in (wh.mark("silver_orders"), wh.mark("silver_clickstream")) if m is not None]
     return max(marks) if marks else None
 
 
-def load_gold(spark: SparkSession, wh: Warehouse, run_date: dt.date) -> None:
-    """Load the dimensions and facts above their own marks, and the calendar once."""
-    from shoplake.operators.incremental import above_mark
+def _load_orders(wh: Warehouse, raw: RawFeeds) -> None:
+    new = above_mark(raw.orders, wh.mark("silver_orders"))
+    _upsert(wh, "silver_orders", silver.type_orders(silver.latest_orders(new)), ["order_id"])
+
+
+def _load_clicks(wh: Warehouse, raw: RawFeeds) -> None:
+    new = above_mark(raw.clicks, wh.mark("silver_clickstream"))
+    unreadable = new.where(F.col("timestamp").isNotNull() & click_time("timestamp").isNull())
+    _append(wh, "quarantine_clicks", unreadable)
+    _append(wh, "silver_clickstream", silver.type_clicks(silver.readable_clicks(new)))
 
-    so, sc, sr = (wh.read(n) for n in SILVER_TABLES)
 
-    if so is not None and sc is not None:
-        prior = wh.read("dim_customer")
-        mark = None if prior is None else prior.agg(F.max("loaded_at")).first()[0]
-        fresh = above_mark(so, mark).limit(1).count() + above_mark(sc, mark).limit(1).count()
-        if fresh:
-            wh.change("dim_customer", gold.dim_customer(so, sc, prior, run_date))
+def _load_rates(wh: Warehouse, raw: RawFeeds) -> None:
+    new = silver.type_rates(above_mark(raw.rate_lines, wh.mark("silver_exchange_rate")))
+    _upsert(wh, "silver_exchange_rate", silver.latest_rates(new).select(*silver.SILVER_RATE_COLUMNS), ["rate_date", "currency"])
 
-    if sr is not None:
-        batch = gold.rate_dimension_rows(above_mark(sr, wh.mark("dim_exchange_rates")))
-        if not batch.isEmpty():
-            add_partitions(wh, "dim_exchange_rates", batch)
 
-    if so is not None:
-        batch = gold.order_fact_rows(above_mark(so, wh.mark("fact_orders")))
-        if not batch.isEmpty():
-            upsert_partitioned(wh, "fact_orders", batch, ["order_id"])
+def _load_customers(wh: Warehouse, raw: RawFeeds) -> None:
+    orders, clicks, prior = (wh.read(n) for n in ("silver_orders", "silver_clickstream", "dim_customer"))
+    if orders is None or clicks is None:
+        return
+    reached, mark = run_date_of(wh), None if prior is None else wh.mark("dim_customer", "loaded_at")
+    if mark is None or reached > mark:
+        wh.rebuild("dim_customer", gold.dim_customer(orders, clicks, prior, reached))
 
-    if sc is not None:
-        batch = gold.click_fact_rows(above_mark(sc, wh.mark("fact_clickstream")))
-        if not batch.isEmpty():
-            add_partitions(wh, "fact_clickstream", batch)
 
+def _load_calendar(wh: Warehouse, raw: RawFeeds) -> None:
     if wh.read("dim_date") is None:
-        wh.change("dim_date", gold.dim_date(spark))
+        wh.rebuild("dim_date", gold.dim_date(wh.spark))
+
+
+def _follow(name: str, source: str, rows, keys: tuple[str, ...] = ()):
+    """The load of a gold table from the silver rows above its own mark."""
+
+    def load(wh: Warehouse, raw: RawFeeds) -> None:
+        silver_table = wh.read(source)
+        if silver_table is not None:
+            batch = rows(above_mark(silver_table, wh.mark(name)))
+            _upsert(wh, name, batch, keys) if keys else _append(wh, name, batch)
+
+    return load
+
+
+def _upsert(wh: Warehouse, name: str, batch: DataFrame, keys: Sequence[str]) -> None:
+    batch = batch.persist()
+    if not batch.isEmpty():
+        upsert_partitioned(wh, name, batch, list(keys))
+    batch.unpersist()
+
+
+def _append(wh: Warehouse, name: str, batch: DataFrame) -> None:
+    if not batch.isEmpty():
+        add_partitions(wh, name, batch)
+
+
+# How a run changes each table, in the order of a run.
+LOADS = {
+    "silver_orders": _load_orders,
+    "silver_clickstream": _load_clicks,
+    "silver_exchange_rate": _load_rates,
+    "dim_customer": _load_customers,
+    "dim_date": _load_calendar,
+    "dim_exchange_rates": _follow("dim_exchange_rates", "silver_exchange_rate", gold.rate_dimension_rows),
+    "fact_orders": _follow("fact_orders", "silver_orders", gold.order_fact_rows, ("order_id",)),
+    "fact_clickstream": _follow("fact_clickstream", "silver_clickstream", gold.click_fact_rows),
+}
+
+
+def load_tables(wh: Warehouse, raw: RawFeeds, names: Sequence[str] = tuple(LOADS)) -> None:
+    """Load these tables above their own marks from what ``raw`` shows."""
+    for name, load in LOADS.items():
+        if name in names:
+            load(wh, raw)
 
 
 def stored_tables(wh: Warehouse) -> dict[str, DataFrame]:
@@ -116,18 +141,18 @@ def stored_tables(wh: Warehouse) -> dict[str, DataFrame]:
 
 
 def daily_refresh(spark: SparkSession, raw: RawFeeds, warehouse_root: str, run_date: dt.date) -> DataFrame:
-    """Run the chain for one run date: silver, then gold, then the star's quality report (returned)."""
+    """Run the chain for one run date: silver, then gold, then the star's quality report.
+
+    The report is returned, and kept in the table ``quality_results`` as the run's only one.
+    """
     wh = Warehouse(spark, warehouse_root)
-    load_silver(spark, raw.landed_by(run_date), wh)
-    reached = run_date_of(wh)
-    if reached is not None:
-        load_gold(spark, wh, reached)
+    load_tables(wh, raw.landed_by(run_date))
     tables = stored_tables(wh)
-    if all(t in tables for t in GOLD_TABLES):
-        return quality_report(spark, tables)
-    return spark.createDataFrame(
-        [], "table_name string, column_name string, check_name string, failures bigint, passed boolean"
-    )
+    if not all(t in tables for t in GOLD_TABLES):
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    report = quality_report(spark, tables).withColumn("landing_day", F.lit(run_date))
+    wh.change("quality_results", report, "landing_day")
+    return wh.read("quality_results").where(F.col("landing_day") == F.lit(run_date)).drop("landing_day")
 
 
 def landing_days(raw: RawFeeds) -> list[dt.date]:

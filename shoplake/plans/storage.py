@@ -1,24 +1,23 @@
-"""Table storage for the incremental layers: partitioned Parquet folders under one warehouse root.
-
-Spark moves replaced partitions into place one at a time, so a run stopped in
-between leaves a table half changed. Every change is therefore written beside
-the tables first, under ``staged/<name>``, and then copied into the table. A run
-that starts calls :meth:`Warehouse.recover`, which repeats the copy of a change
-that was staged but not finished. A change that was not fully staged has not
-touched its table.
-
-Readers see a table between two partition replacements if they read during a
-run, as with any Parquet table. A table format with ``MERGE`` (Delta, Iceberg)
-would replace this module.
+"""Stored tables of the incremental layers, each a series of versions in the session's catalog.
+
+A change writes its rows to a folder of its own. A new version lists that folder
+beside the older folders of the days that did not change, and only then is the
+table's view pointed at the new version, in one catalog command. So a run
+stopped at any point leaves the old version in place, readers never see half a
+change, and a DataFrame read before a change keeps showing the version it was
+read from. Folders of old versions stay until the team's retention removes them.
+
+The catalog must outlive the session (a metastore) for runs in later sessions.
 """
 
 from __future__ import annotations
 
-import json
+import datetime as dt
+import hashlib
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,113 +26,76 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Warehouse:
-    """Tables stored as ``<root>/<name>/[<partition>=<value>/]part-*.parquet``."""
+    """The tables of one database, whose files lie under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        self.database = database or "shoplake_" + hashlib.md5(self.root.encode()).hexdigest()[:12]
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}'")
 
     def read(self, name: str) -> DataFrame | None:
-        """The table's rows, or None when it has never been written."""
-        try:
-            return self.spark.read.parquet(self.path(name))
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
+        """The table's rows as they stand now, or None when it has never been written."""
+        table = f"{self.database}.{name}"
+        return self.spark.table(table) if self.spark.catalog.tableExists(table) else None
 
     def mark(self, name: str, col: str = "event_date"):
         """Greatest value of ``col`` in the table (the high-water mark); None when missing or empty."""
         df = self.read(name)
-        if df is None:
-            return None
-        return df.agg(F.max(col).alias("m")).first()["m"]
+        return None if df is None else df.agg(F.max(col)).first()[0]
+
+    def replace_days(self, name: str, df: DataFrame, days: Sequence[dt.date]) -> None:
+        """Replace the partitions of these days by the rows that ``df`` has for them."""
+        if days:
+            self.change(name, df.where(F.col("event_date").isin(days)), "event_date", [str(d) for d in days])
 
     def rebuild(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
-        """Replace the whole table by rows that do not come from it; a stopped rebuild has to be repeated."""
-        self._replace(name, df, partition_by)
-        change = self._note(name, "change")
-        if change is not None:  # whatever a stopped run had staged is out of date
-            self._write_note(name, "done", change)
-
-    def _replace(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
-        columns = [partition_by] if partition_by else []
-        # rebalance: few files per partition value, hot values split by adaptive execution
-        df.hint("rebalance", *columns).write.mode("overwrite").option(
-            "partitionOverwriteMode", "static"
-        ).partitionBy(*columns).parquet(self.path(name))
+        """Replace the whole table."""
+        folder = self._write(name, df, partition_by)
+        self._publish(name, df, folder, partition_by, self._days(name, df, folder, partition_by))
 
-    def change(
-        self, name: str, df: DataFrame, partition_by: str | None = None, touched: Sequence[str] = ()
-    ) -> None:
-        """Replace the partitions present in ``df``, or the whole table if it has no partitions.
+    def change(self, name: str, df: DataFrame, partition_by: str, touched: Sequence[str] = ()) -> None:
+        """Replace the partitions present in ``df``; those in ``touched`` of which it has no rows go.
 
-        ``df`` may read the table itself. Partitions named in ``touched`` of which
-        ``df`` has no rows become empty.
+        ``df`` may read the table itself.
         """
-        df.write.mode("overwrite").parquet(self._staged(name, "rows"))
-        self._write_note(
-            name, "change", {"id": uuid.uuid4().hex, "partition_by": partition_by, "touched": list(touched)}
-        )
-        self._finish(name)
-
-    def recover(self, names: Sequence[str]) -> None:
-        """Finish the changes that a stopped run had staged for these tables."""
-        for name in names:
-            self._finish(name)
-
-    def _finish(self, name: str) -> None:
-        change = self._note(name, "change")
-        if change is None or change == self._note(name, "done"):
-            return
-        rows, partition = self.spark.read.parquet(self._staged(name, "rows")), change["partition_by"]
-        if partition is None:
-            self._replace(name, rows)
-        else:
-            rows.hint("rebalance", partition).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy(partition).parquet(self.path(name))
-            self._empty_partitions(name, rows, partition, change["touched"])
-        self._write_note(name, "done", change)
-
-    def _empty_partitions(self, name: str, rows: DataFrame, partition: str, touched: Sequence[str]) -> None:
-        """Leave one file without rows in each touched partition that lost all of its rows."""
-        if not touched:
-            return
-        present = {r[0] for r in rows.select(partition_name(partition)).distinct().collect()}
-        nothing = self.spark.createDataFrame([], rows.drop(partition).schema)
-        for value in set(touched) - present:
-            nothing.write.mode("overwrite").parquet(f"{self.path(name)}/{partition}={value}")
-
-    def _staged(self, name: str, part: str) -> str:
-        return f"{self.root}/staged/{name}/{part}"
-
-    def _write_note(self, name: str, part: str, change: dict) -> None:
-        files, path = self._file(name, part)
-        out = files.create(path, True)
-        out.write(bytearray(json.dumps(change), "utf-8"))
-        out.close()
-
-    def _note(self, name: str, part: str) -> dict | None:
-        """The note as written, or None if it is missing or was cut off."""
-        files, path = self._file(name, part)
-        if not files.exists(path):
-            return None
-        stream = files.open(path)
-        text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        stream.close()
-        try:
-            return json.loads(text)
-        except ValueError:
-            return None
-
-    def _file(self, name: str, part: str):
-        """A note's path and its file system, which may be any that Spark can write to."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self._staged(name, f"{part}.json"))
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        folder = self._write(name, df, partition_by)
+        days = self._days(name, df, folder, partition_by)
+        before = self.read(name)
+        kept = {} if before is None else _folders(before, partition_by)
+        self._publish(name, df, folder, partition_by, {d: f for d, f in kept.items() if d not in touched} | days)
+
+    def _write(self, name: str, df: DataFrame, partition_by: str | None) -> str:
+        folder, columns = uuid.uuid4().hex, [partition_by] if partition_by else []
+        # rebalance: few files per partition value, hot values split by adaptive execution
+        df.hint("rebalance", *columns).write.partitionBy(*columns).parquet(f"{self.root}/{name}/{folder}")
+        return folder
+
+    def _days(self, name: str, df: DataFrame, folder: str, partition_by: str | None) -> dict[str, str]:
+        written = self.spark.read.schema(df.schema).parquet(f"{self.root}/{name}/{folder}")
+        return _folders(written, partition_by) if partition_by else {}
+
+    def _publish(self, name: str, df: DataFrame, folder: str, partition_by: str | None, days: dict[str, str]) -> None:
+        """Register a version whose partitions lie in the given folders, then point the table at it."""
+        version = f"{self.database}.{name}_{folder}"
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+        parts = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+        self.spark.sql(f"CREATE TABLE {version} ({columns}) USING parquet {parts} LOCATION '{self.root}/{name}/{folder}'")
+        places = [
+            f"PARTITION (`{partition_by}` = {'null' if d == NULL_PARTITION else repr(d)}) "
+            f"LOCATION '{self.root}/{name}/{f}/{partition_by}={d}'"
+            for d, f in days.items()
+        ]
+        if places:
+            self.spark.sql(f"ALTER TABLE {version} ADD {' '.join(places)}")
+        order = ", ".join(f"`{c}`" for c in df.columns)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS SELECT {order} FROM {version}")
+
+
+def _folders(table: DataFrame, partition_by: str) -> dict[str, str]:
+    """For every partition value with files, the name of the change that wrote it."""
+    parts = [f.rsplit("/", 3)[1:3] for f in table.inputFiles()]
+    return {day.removeprefix(f"{partition_by}="): folder for folder, day in parts if "=" in day}
 
 
 def partition_name(col: str):
@@ -142,43 +104,39 @@ def partition_name(col: str):
 
 
 def upsert_partitioned(
-    wh: Warehouse, name: str, batch: DataFrame, keys: Sequence[str], partition_by: str = "event_date"
+    wh: Warehouse, name: str, batch: DataFrame, keys: Sequence[str], partition_by: str = "event_date",
+    newest: str | None = None,
 ) -> None:
-    """Upsert ``batch`` (one row per key) into a partitioned table, rewriting only touched partitions.
+    """Upsert ``batch`` (one row per key) into a partitioned table, writing only the partitions it touches.
 
     Touched partitions are those of the batch rows and those holding a key the
-    batch replaces; the latter may lose their only row and become empty. Rows
-    with a NULL key part never match. The list of touched partition values is
-    bounded by the number of partitions (days), so it is collected.
+    batch replaces; a partition that loses its only row goes. Rows with a NULL
+    key part never match. With ``newest``, a stored row that is greater in this
+    column stays. The list of touched partition values is bounded by the number
+    of partitions (days), so it is collected.
     """
     target = wh.read(name)
     if target is None:
         wh.change(name, batch, partition_by)
         return
+    if newest:
+        held = target.select(*keys, F.col(newest).alias("_held"))
+        batch = batch.join(held, list(keys), "left").where(F.col("_held").isNull() | (F.col(newest) >= F.col("_held")))
     batch = batch.select(*target.columns)
-    batch_keys = batch.select(*keys).where(_no_null(keys)).distinct()
+    batch_keys = batch.where(_no_null(keys)).select(*keys).distinct()
     replaced = target.join(batch_keys, list(keys), "left_semi")
-    places = replaced.select(partition_by).union(batch.select(partition_by)).distinct().collect()
-    values = [r[0] for r in places if r[0] is not None]
-    in_touched = F.col(partition_by).isin(values)
-    if len(values) < len(places):
-        in_touched = in_touched | F.col(partition_by).isNull()
-    kept = target.where(in_touched).join(batch_keys, list(keys), "left_anti")
-    touched = [NULL_PARTITION if r[0] is None else str(r[0]) for r in places]
+    places = replaced.select(partition_by).union(batch.select(partition_by)).distinct().select(partition_name(partition_by)).collect()
+    touched = [r[0] for r in places]
+    if not touched:
+        return
+    kept = target.where(partition_name(partition_by).isin(touched)).join(batch_keys, list(keys), "left_anti")
     wh.change(name, kept.unionByName(batch), partition_by, touched)
 
 
 def add_partitions(wh: Warehouse, name: str, batch: DataFrame, partition_by: str = "event_date") -> None:
-    """Append a batch whose partitions are all new (above the high-water mark).
-
-    Written as a partition replacement, so repeating it after a stop does not
-    double any row.
-    """
+    """Append a batch whose partitions are all new (above the high-water mark)."""
     wh.change(name, batch, partition_by)
 
 
 def _no_null(keys: Sequence[str]):
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    return cond
+    return reduce(lambda a, b: a & b, (F.col(k).isNotNull() for k in keys))

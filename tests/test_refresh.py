@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import shutil
 import tempfile
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from shoplake.jobs import gold
 from shoplake.operators.quality import quality_report
 from shoplake.plans import history
-from shoplake.plans.refresh import RawFeeds, daily_refresh, load_silver, refresh_history, stored_tables
+from shoplake.plans.catch_up import refreshed
+from shoplake.plans.refresh import LOADS, SILVER_TABLES, RawFeeds, daily_refresh, load_tables, refresh_history, stored_tables
 from shoplake.plans.revenue import star_revenue_by_day
 from shoplake.plans.storage import Warehouse, upsert_partitioned
 from shoplake.sources.tables import feeds
@@ -91,7 +92,7 @@ def test_repeat_and_restart_change_nothing(spark):
     stopped = tempfile.mkdtemp(prefix="wh-stopped-")
     daily_refresh(spark, raw, stopped, dt.date(2024, 1, 2))
     # a run stopped after its silver loads, then started again with the same date
-    load_silver(spark, raw.landed_by(dt.date(2024, 1, 3)), Warehouse(spark, stopped))
+    load_tables(Warehouse(spark, stopped), raw.landed_by(dt.date(2024, 1, 3)), SILVER_TABLES)
     daily_refresh(spark, raw, stopped, dt.date(2024, 1, 3))
     daily_refresh(spark, raw, stopped, dt.date(2024, 1, 4))
     daily_refresh(spark, raw, stopped, dt.date(2024, 1, 4))
@@ -107,42 +108,47 @@ def _assert_same_tables(spark, one, other):
         assert b[name].select(*cols).exceptAll(a[name]).count() == 0, name
 
 
-def test_runs_stopped_inside_each_write_are_repaired(spark, monkeypatch):
+def test_a_run_stopped_inside_any_write_leaves_the_old_version(spark, monkeypatch):
     raw, day = RawFeeds.from_landing(*golden.landing_tables(spark)), dt.date(2024, 1, 3)
-    before, straight, cut = (os.path.join(tempfile.mkdtemp(prefix="wh-cut-"), n) for n in ("before", "straight", "cut"))
-    daily_refresh(spark, raw, before, dt.date(2024, 1, 2))
-    shutil.copytree(before, straight)
-    shutil.copytree(before, cut)
+    straight, cut = (tempfile.mkdtemp(prefix="wh-cut-") for _ in range(2))
+    for root in (straight, cut):
+        daily_refresh(spark, raw, root, dt.date(2024, 1, 2))
     daily_refresh(spark, raw, straight, day)
+    publish, tables = Warehouse._publish, Warehouse(spark, cut)
+    for table in [n for n in LOADS if n != "dim_date"]:
 
-    old, new = (f"event_date={d}" for d in (golden.D1, golden.D2))
-    write_note = Warehouse._write_note
-    # per table, in the order of a run: the folder lost when the run stops, and whether its former content is back
-    for table, folder, former in [
-        ("silver_orders", old, True),
-        ("silver_clickstream", new, False),
-        ("silver_exchange_rate", new, False),
-        ("dim_customer", "", False),
-        ("dim_exchange_rates", new, False),
-        ("fact_orders", old, False),
-        ("fact_clickstream", new, False),
-    ]:
-        def stop(self, name, part, change):
-            if (name, part) != (table, "done"):
-                return write_note(self, name, part, change)
-            shutil.rmtree(os.path.join(cut, table, folder))
-            if former:
-                shutil.copytree(os.path.join(before, table, folder), os.path.join(cut, table, folder))
-            raise InterruptedError
+        def stop(self, name, *rest):
+            if name == table:
+                raise InterruptedError
+            publish(self, name, *rest)
 
+        before = sorted(map(str, tables.read(table).collect()))
         with monkeypatch.context() as patch:
-            patch.setattr(Warehouse, "_write_note", stop)
+            patch.setattr(Warehouse, "_publish", stop)
             with pytest.raises(InterruptedError):
                 daily_refresh(spark, raw, cut, day)
+        assert sorted(map(str, tables.read(table).collect())) == before
     daily_refresh(spark, raw, cut, day)
     _assert_same_tables(spark, straight, cut)
 
 
+def test_a_table_read_earlier_keeps_its_version(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-version-"))
+    wh.rebuild("orders", spark.sql("SELECT 'o1' AS order_id, DATE'2024-01-01' AS event_date"), "event_date")
+    old = wh.read("orders")
+    upsert_partitioned(wh, "orders", spark.sql("SELECT 'o1' AS order_id, DATE'2024-01-02' AS event_date"), ["order_id"])
+    assert [r.event_date for r in old.collect()] == [golden.D1]
+    assert [r.event_date for r in wh.read("orders").collect()] == [golden.D2]
+
+
+def test_every_run_keeps_one_set_of_results(spark):
+    raw, root = RawFeeds.from_landing(*golden.landing_tables(spark)), tempfile.mkdtemp(prefix="wh-results-")
+    for day in (2, 3, 3):
+        daily_refresh(spark, raw, root, dt.date(2024, 1, day))
+    kept = Warehouse(spark, root).read("quality_results").groupBy("landing_day").count()
+    assert {tuple(r) for r in kept.collect()} == {(dt.date(2024, 1, 2), 18), (dt.date(2024, 1, 3), 18)}
+
+
 def test_rebuild_leaves_no_old_partition(spark):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-rebuild-"))
     for day in ("2024-01-01", "2024-01-02"):
@@ -164,12 +170,13 @@ def test_empty_target_is_a_first_run(spark):
     raw = RawFeeds.from_landing(*golden.landing_tables(spark))
     wh = tempfile.mkdtemp(prefix="wh-empty-")
     w = Warehouse(spark, wh)
-    spark.createDataFrame([], golden.ORDER_SCHEMA).select(
+    nothing = spark.createDataFrame([], golden.ORDER_SCHEMA).select(
         "order_id", "customer_id", F.lit(None).cast("timestamp_ntz").alias("order_date"), "total_amount",
         "currency", "status", "payment_method", "event_date",
-    ).write.parquet(w.path("silver_orders"))
+    )
+    w.rebuild("silver_orders", nothing, "event_date")
     assert w.mark("silver_orders") is None
-    load_silver(spark, raw.landed_by(dt.date(2024, 1, 4)), w)
+    load_tables(w, raw.landed_by(dt.date(2024, 1, 4)), SILVER_TABLES)
     assert w.read("silver_orders").count() == 5
 
 
@@ -198,11 +205,8 @@ def test_stored_runs_equal_replay_on_real_history(spark):
     assert quality_report(spark, stored).count() == 18
 
 
-def test_last_day_on_stored_tables_after_replay_equals_full_replay(spark, tiny_root):
-    from shoplake.jobs import gold
-
-    wh = tempfile.mkdtemp(prefix="wh-last-")
-    stored = gold.refresh_to_last_day(spark, tiny_root, wh, stop_after_silver=True)
+def test_stored_tables_caught_up_equal_full_replay(spark, tiny_root):
+    stored = stored_tables(refreshed(spark, tiny_root, stop_after_silver=True))
     for name, want in gold.replayed_tables(spark, tiny_root).items():
         got = stored[name].select(*want.columns)
         assert got.count() == want.count(), name
