@@ -32,6 +32,12 @@ def valid_order_time_text(c: str | Column) -> Column:
     return _col(c).rlike(EPOCH_PATTERN) | order_time(c).isNotNull()
 
 
+def whole_micros(nanos: str | Column) -> Column:
+    """Nanoseconds as whole microseconds, rounded down; whole numbers throughout, as a double would lose digits."""
+    nanos = _col(nanos)
+    return F.call_function("div", nanos - F.pmod(nanos, F.lit(1_000)), F.lit(1_000))
+
+
 def order_time(c: str | Column) -> Column:
     """Order export time as timestamp_ntz.
 
@@ -48,7 +54,7 @@ def order_time(c: str | Column) -> Column:
         F.when(n <= 11, digits * F.lit(1_000_000))
         .when(n <= 14, digits * F.lit(1_000))
         .when(n <= 17, digits)
-        .otherwise(F.floor(digits / F.lit(1_000)).cast("bigint"))
+        .otherwise(whole_micros(digits))
     )
     from_epoch = F.timestamp_add("MICROSECOND", micros, epoch_ntz())
     return (

@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators.incremental import replay_runs, run_marks
-from shoplake.sources.feeds import click_array_records, rate_lines
+from shoplake.functions.parsing import click_time
+from shoplake.plans.catch_up import refreshed
+from shoplake.plans.refresh import SILVER_TABLES
+from shoplake.sources.feeds import click_array_records, click_records, invalid_click_files, rate_lines
 from shoplake.sources.tables import feeds
 
 SPAN_START = dt.date(2024, 1, 1)
@@ -86,6 +89,48 @@ def late_partition_audit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _outcomes(feed: str, records: DataFrame, counts: F.Column, quarantined: F.Column, stored: DataFrame) -> DataFrame:
+    """What became of each record of a feed, counted per folder; ``stored`` has the rows kept of each folder.
+
+    ``counts`` tells which records reach the table and so move its mark.
+    """
+    marks = run_marks(records.withColumn("_marking", F.when(counts, F.col("event_date"))), event_col="_marking")
+    tagged = replay_runs(records, marks=marks)
+    outcome = tagged.groupBy("event_date").agg(
+        F.count("*").alias("records"), F.count_if(~F.col("loaded")).alias("never_loaded"),
+        F.count_if(F.col("loaded") & quarantined).alias("quarantined"),
+    )
+    return outcome.join(stored.groupBy("event_date").agg(F.count("*").alias("stored")), "event_date", "left").select(
+        F.lit(feed).alias("feed"), "event_date", "records", F.coalesce("stored", F.lit(0)).cast("bigint").alias("stored"),
+        (F.col("records") - F.coalesce("stored", F.lit(0)) - F.col("quarantined") - F.col("never_loaded")).alias("replaced"),
+        "quarantined", "never_loaded",
+    )
+
+
+def reconcile_raw_to_silver(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every landed record after the daily loads, per feed and folder.
+
+    A record is stored, replaced by another of its key, quarantined, or was never
+    loaded because its folder came too late. The stored rows are counted in the
+    silver tables themselves, so a row that a load lost or doubled shows as a
+    wrong number of replaced records (clicks must have none).
+    """
+    order_feed, click_events, click_payloads, rate_files = feeds(
+        spark, root, "order_feed", "click_events", "click_payloads", "rate_files"
+    )
+    silver = refreshed(spark, root, SILVER_TABLES)
+    orders, clicks, rates = (silver.read(name) for name in SILVER_TABLES)
+    yes, no = F.lit(True), F.lit(False)
+    readable = F.col("timestamp").isNull() | click_time("timestamp").isNotNull()
+    records = click_records(click_events, click_payloads).select("event_date", "landed_at", readable.alias("readable"))
+    files = invalid_click_files(click_payloads).select("event_date", "landed_at", no.alias("readable"))
+    return (
+        _outcomes("orders", order_feed.select("event_date", "landed_at"), yes, no, orders)
+        .union(_outcomes("clickstream", records.union(files), F.col("readable"), ~F.col("readable"), clicks))
+        .union(_outcomes("rates", rate_lines(rate_files).select("event_date", "landed_at"), yes, no, rates))
+    )
+
+
 def missing_feed_days(spark: SparkSession, root: str, start: dt.date = SPAN_START, end: dt.date = SPAN_END) -> DataFrame:
     """Per feed, days of the span whose folder received no row or file at all, late files included."""
     order_feed, click_events, click_payloads, rate_files = feeds(

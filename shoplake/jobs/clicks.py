@@ -10,12 +10,12 @@ from shoplake.functions.parsing import click_time, norm_event_type
 from shoplake.operators.sessions import sessionize
 from shoplake.operators.sizing import set_aside, with_known_size
 from shoplake.plans.clicks import distinct_events, identified_events, timed_events
+from shoplake.plans.gold import PROFILES
 from shoplake.plans.revenue import current_orders
-from shoplake.sources.feeds import click_records, invalid_click_files
+from shoplake.sources.feeds import click_records, invalid_click_files, json_elements
 from shoplake.jobs.sql_fragments import CLICK_RECORDS, CURRENT_ORDERS, with_ctes
 from shoplake.sources.tables import feeds
 
-PROFILES = ("both_systems", "core_system_only", "clickstream_only")
 
 
 def hour(c) -> F.Column:
@@ -327,6 +327,60 @@ def quarantine_bad_clicks(spark: SparkSession, root: str) -> DataFrame:
     return bad.select("source", "file_name", "timestamp", "reason")
 
 
+def checkout_without_order(spark: SparkSession, root: str) -> DataFrame:
+    """Checkout clicks that no order of the same customer follows within an hour, both ends included.
+
+    Whether an order follows needs only two times per customer and hour: the last
+    order of the checkout's own hour and the first of the next one. So a busy
+    customer is spread over many hours and no click meets a list of orders.
+    """
+    order_feed, click_events, click_payloads = feeds(spark, root, "order_feed", "click_events", "click_payloads")
+    orders = current_orders(order_feed, ("customer_id", "order_date")).where(F.col("order_time").isNotNull())
+    orders = orders.select(F.col("customer_id").cast("string").alias("user_id"), hour("order_time").alias("hour"), "order_time")
+    never = F.lit(None).cast("timestamp_ntz")
+    own = orders.select("user_id", "hour", F.col("order_time").alias("last"), never.alias("next"))
+    following = orders.select("user_id", F.col("hour") - F.expr("INTERVAL 1 HOUR"), never, "order_time")
+    hours = own.union(following).groupBy("user_id", "hour").agg(F.max("last").alias("last"), F.min("next").alias("next"))
+    checkouts = (
+        click_records(click_events, click_payloads)
+        .where((norm_event_type("event_type") == "checkout") & F.col("user_id").isNotNull())
+        .select("user_id", "event_id", "timestamp", "device")
+        .distinct()
+        .withColumn("checkout_time", click_time("timestamp"))
+        .where(F.col("checkout_time").isNotNull())
+        .withColumn("hour", hour("checkout_time"))
+    )
+    in_time = F.col("checkout_time") + F.expr("INTERVAL 1 HOUR")
+    followed = (F.col("last") >= F.col("checkout_time")) | (F.col("next") <= in_time)
+    return checkouts.join(hours, ["user_id", "hour"], "left").where(~F.coalesce(followed, F.lit(False))).select(
+        "user_id", "event_id", "checkout_time", "device"
+    )
+
+
+# How the types of variant values are called in JSON; other names belong to numbers.
+JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+
+
+def click_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Every field and value type in the elements of the app click files, how often and when it occurs.
+
+    No schema is declared: each element is read as a map of variants.
+    """
+    (click_payloads,) = feeds(spark, root, "click_payloads")
+    elements = click_payloads.select("event_date", json_elements(F.col("body")).alias("elements")).where("elements IS NOT NULL")
+    total = elements.agg(F.sum(F.size("elements"))).first()[0]
+    fields = elements.select("event_date", F.explode("elements").alias("e")).select(
+        "event_date", F.explode(F.from_json("e", "map<string, variant>")).alias("field", "value")
+    )
+    kind = F.regexp_extract(F.coalesce(F.schema_of_variant("value"), F.lit("VOID")), "^[A-Z]+", 0)
+    names = F.create_map(*[F.lit(x) for pair in JSON_TYPES.items() for x in pair])
+    found = fields.groupBy("field", F.coalesce(F.try_element_at(names, kind), F.lit("number")).alias("json_type")).agg(
+        F.count("*").alias("records"), F.min("event_date").alias("first_date"), F.max("event_date").alias("last_date")
+    )
+    share = F.col("records") / F.lit(total).cast("double")
+    return found.select("field", "json_type", "records", share.alias("share"), "first_date", "last_date")
+
+
 # Reference SQL (DuckDB) stating the results of the click jobs above.
 DISTINCT_TIMED_CLICKS = with_ctes(CLICK_RECORDS) + """
 , distinct_clicks AS (

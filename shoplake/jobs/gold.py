@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators.quality import offending_values, quality_report
 from shoplake.plans import history
-from shoplake.plans.catch_up import refreshed
+from shoplake.plans.catch_up import FEEDS, refreshed
+from shoplake.plans.check_history import check_history
 from shoplake.plans.gold import click_fact_rows, dim_customer, dim_date, order_fact_rows, rate_dimension_rows
 from shoplake.plans.refresh import SILVER_TABLES, run_date_of, stored_tables
+from shoplake.plans.revenue import silver_rates_all
+from shoplake.plans.silver import latest_orders, readable_clicks, type_clicks, type_orders
 from shoplake.plans.storage import Warehouse
 from shoplake.session import work_dir
+from shoplake.sources.feeds import click_records
 from shoplake.sources.tables import feeds
 
 TABLE_ORDER = (
@@ -91,13 +97,13 @@ def table_summary(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFram
     )
 
 
-def full_rebuild_into(spark: SparkSession, root: str, wh: Warehouse) -> None:
-    """Replace every table by that of one first run over every folder, late ones included."""
-    from shoplake.jobs.star import first_run_star
-
-    star = first_run_star(spark, root)
-    for name in SILVER_TABLES:
-        wh.rebuild(name, star[name], "event_date")
+def rebuild_all(spark: SparkSession, landed: Sequence[DataFrame], wh: Warehouse) -> None:
+    """Replace every table by that of one first run over all of ``landed``, given in the order of ``FEEDS``."""
+    order_feed, click_events, click_payloads, rate_files = landed
+    wh.rebuild("silver_orders", type_orders(latest_orders(order_feed)), "event_date")
+    clicks = readable_clicks(click_records(click_events, click_payloads))
+    wh.rebuild("silver_clickstream", type_clicks(clicks), "event_date")
+    wh.rebuild("silver_exchange_rate", silver_rates_all(rate_files), "event_date")
     orders, clicks, rates = (wh.read(n) for n in SILVER_TABLES)
     wh.rebuild("dim_customer", dim_customer(orders, clicks, None, run_date_of(wh)))
     wh.rebuild("dim_date", dim_date(spark))
@@ -106,6 +112,19 @@ def full_rebuild_into(spark: SparkSession, root: str, wh: Warehouse) -> None:
     wh.rebuild("fact_clickstream", click_fact_rows(clicks), "event_date")
 
 
+def quality_report_per_run(spark: SparkSession, root: str) -> DataFrame:
+    """The 18 star checks after every daily run, as kept in the table ``quality_results``.
+
+    The runs that were caught up in one pass get their results in one pass too;
+    the last run stores its own, as every daily run does.
+    """
+    wh, landed = refreshed(spark, root), feeds(spark, root, *FEEDS)
+    last = wh.mark("quality_results", "landing_day")
+    earlier = check_history([t.where(F.to_date("landed_at") < F.lit(last)) for t in landed])
+    wh.change("quality_results", earlier, "landing_day")
+    return wh.read("quality_results").select("landing_day", "table_name", "column_name", "check_name", "failures", "passed")
+
+
 def daily_refresh_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rows and failing checks per table after the daily chain has run for every landing day.
 
@@ -127,7 +146,7 @@ def full_rebuild(spark: SparkSession, root: str) -> DataFrame:
     summary reads the written tables.
     """
     wh = Warehouse(spark, work_dir(spark, "rebuild"))
-    full_rebuild_into(spark, root, wh)
+    rebuild_all(spark, feeds(spark, root, *FEEDS), wh)
     return table_summary(spark, stored_tables(wh))
 
 

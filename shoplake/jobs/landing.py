@@ -125,13 +125,13 @@ def refresh_partitions(spark: SparkSession, tables: dict[str, str]) -> None:
 
 def partition_inventory(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     """Per feed and visible folder date: files in the folder and records read from them."""
-    from shoplake.sources.feeds import CLICK_ARRAY_SCHEMA, is_json_array
+    from shoplake.sources.feeds import json_elements
 
     parts = []
     for feed, name in tables.items():
         t = spark.table(name)
         if feed == "clickstream_arrays":
-            records = F.when(is_json_array(F.col("value")), F.size(F.from_json("value", CLICK_ARRAY_SCHEMA))).otherwise(0)
+            records = F.coalesce(F.array_size(json_elements(F.col("value"))), F.lit(0))
         else:
             records = F.lit(1)
         parts.append(

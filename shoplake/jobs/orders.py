@@ -30,6 +30,7 @@ def check_order_constraints(spark: SparkSession, root: str) -> DataFrame:
     rules: list[tuple[str, F.Column]] = [(f"not_null_{c}", F.col(c).isNull()) for c in EXPORTED_COLUMNS]
     rules += [
         ("order_id_format", F.col("order_id").isNotNull() & ~F.col("order_id").rlike(UUID_PATTERN)),
+        ("order_date_format", ~valid_order_time_text("order_date")),
         ("currency_length", F.length("currency") > 3),
         ("status_length", F.length("status") > 50),
         ("payment_method_length", F.length("payment_method") > 50),
@@ -155,6 +156,34 @@ def unpivot_quote_docs(spark: SparkSession, root: str) -> DataFrame:
     return quote_rows(quote_docs)
 
 
+def order_backlog_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Orders in each status at the end of every day, and how many of them had just entered it.
+
+    Only the days on which an order changes its status are counted, one order
+    added to the new status and one taken from the old; running totals over days
+    give the backlog. So the work grows with changes, not with orders times days.
+    """
+    (order_feed,) = feeds(spark, root, "order_feed")
+    text = F.trim("status")
+    status = F.concat(F.upper(F.substring(text, 1, 1)), F.lower(F.expr("substring(trim(status), 2)")))
+    rows = order_feed.select("order_id", "event_date", "landed_at", status.alias("status"))
+    by_day = Window.partitionBy("order_id").orderBy("event_date")
+    changes = (
+        latest_per_key(rows, ["order_id", "event_date"], ["landed_at"])
+        .select("order_id", "event_date", "status", F.lag(F.struct("status")).over(by_day).alias("before"))
+        .where(F.col("before").isNull() | ~F.col("before.status").eqNullSafe(F.col("status")))
+    )
+    entered = changes.select(F.col("event_date").alias("day"), "status", F.lit(1).alias("change"), F.lit(1).alias("new"))
+    left = changes.where(F.col("before").isNotNull()).select("event_date", "before.status", F.lit(-1), F.lit(0))
+    moved = entered.union(left).groupBy("status", "day").agg(F.sum("change").alias("change"), F.sum("new").alias("entered"))
+    span = F.sequence(*[F.lit(d).cast("date") for d in order_feed.agg(F.min("event_date"), F.max("event_date")).first()])
+    nothing = F.lit(0).cast("bigint")
+    grid = moved.select("status").distinct().select("status", F.explode(span).alias("day"), nothing.alias("change"), nothing.alias("entered"))
+    daily = moved.union(grid).groupBy("status", "day").agg(F.sum("change").alias("change"), F.sum("entered").alias("entered"))
+    upto = Window.partitionBy("status").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select("day", "status", F.sum("change").over(upto).alias("orders"), "entered").where("orders > 0")
+
+
 # Reference SQL (DuckDB) stating the results of the order hygiene jobs above.
 CHECK_ORDER_CONSTRAINTS_SQL = r"""
 WITH rules AS (
@@ -167,6 +196,9 @@ WITH rules AS (
         count(*) FILTER (WHERE status IS NULL) AS not_null_status,
         count(*) FILTER (WHERE payment_method IS NULL) AS not_null_payment_method,
         count(*) FILTER (WHERE NOT regexp_full_match(order_id, '[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}')) AS order_id_format,
+        count(*) FILTER (WHERE order_date IS NOT NULL AND NOT regexp_full_match(order_date, '[0-9]+')
+                         AND NOT (regexp_full_match(order_date, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?')
+                                  AND try_cast(order_date AS TIMESTAMP) IS NOT NULL)) AS order_date_format,
         count(*) FILTER (WHERE length(currency) > 3) AS currency_length,
         count(*) FILTER (WHERE length(status) > 50) AS status_length,
         count(*) FILTER (WHERE length(payment_method) > 50) AS payment_method_length,

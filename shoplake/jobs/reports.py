@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.calendar import monday_of
 from shoplake.functions.parsing import rate_date, rate_decimal
+from shoplake.operators.dedupe import latest_per_key
 from shoplake.operators.sizing import with_known_size
 from shoplake.plans.revenue import (
     MONEY,
@@ -20,8 +21,8 @@ from shoplake.plans.revenue import (
     rate_lookup,
     silver_rates_all,
 )
-from shoplake.plans.silver import latest_rates
-from shoplake.sources.feeds import rate_lines
+from shoplake.plans.silver import RATE_PREFERENCE, latest_rates
+from shoplake.sources.feeds import quote_entries, rate_lines
 from shoplake.jobs.sql_fragments import CURRENT_ORDERS, PRICED_ORDERS, RATE_LINES, with_ctes
 from shoplake.sources.tables import feeds
 
@@ -209,10 +210,8 @@ def revenue_usd_asof_rate(spark: SparkSession, root: str) -> DataFrame:
     joined = orders.join(
         asof, (orders["order_day"] == asof["day"]) & (orders["currency"] == asof["currency"]), "left"
     ).drop(asof["currency"])
-    # an order without a readable day is unconverted, whatever its currency
     usd = (
-        F.when(F.col("order_day").isNull(), F.lit(None).cast(MONEY))
-        .when(F.col("currency") == F.lit(USD), F.col("total_amount").cast(MONEY))
+        F.when(F.col("currency") == F.lit(USD), F.col("total_amount").cast(MONEY))
         .otherwise(F.round(F.col("total_amount") / F.col("asof_rate"), 2).cast(MONEY))
     )
     priced = joined.withColumn("usd", usd)
@@ -226,6 +225,34 @@ def revenue_usd_asof_rate(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def recover_rates_from_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Daily rates of the feed, completed from stored service responses where the feed has no usable one.
+
+    A usable rate is neither null nor zero. ``source`` names where a rate comes
+    from: ``feed``, ``quotes``, or ``none`` if neither source has a usable one.
+    """
+    rate_files, quote_docs = feeds(spark, root, "rate_files", "quote_docs")
+    usable = lambda c: F.when(F.col(c) != 0, F.col(c))
+    key = ["rate_date", "currency"]
+    named = F.col("rate_date").isNotNull() & (F.length("currency") > 0)
+    lines = rate_lines(rate_files).select(
+        rate_date("raw_date").alias("rate_date"), F.upper(F.trim(F.replace("raw_currency", F.lit('"')))).alias("currency"),
+        rate_decimal("raw_rate").alias("feed_rate"), *RATE_PREFERENCE,
+    )
+    feed = latest_per_key(lines.where(named), key, list(RATE_PREFERENCE)).select(*key, usable("feed_rate").alias("feed_rate"))
+    quotes = quote_entries(quote_docs).select(
+        F.col("quote_date").alias("rate_date"), "currency", rate_decimal("rate").alias("rate"), "quoted_at"
+    ).where(named)
+    usable_rate = usable("rate")
+    service = quotes.groupBy(*key).agg(
+        F.max_by(usable_rate, F.when(usable_rate.isNotNull(), F.struct("quoted_at", "rate"))).alias("service_rate")
+    )
+    source = F.when(F.col("feed_rate").isNotNull(), "feed").when(F.col("service_rate").isNotNull(), "quotes").otherwise("none")
+    return feed.join(service, key, "full_outer").select(
+        *key, F.coalesce("feed_rate", "service_rate").alias("exchange_rate_to_usd"), source.alias("source")
+    )
+
+
 def cross_rates(spark: SparkSession, root: str, currencies: Sequence[str] = CROSS_CURRENCIES) -> DataFrame:
     """Daily cross rates between ordered pairs of ``currencies``: units of quote per one base.
 
@@ -462,8 +489,7 @@ REVENUE_USD_ASOF_RATE_SQL = with_ctes(CURRENT_ORDERS, RATE_LINES) + """
     SELECT o.order_day, o.currency, o.total_amount, r.rate, r.rate_date
     FROM orders o ASOF LEFT JOIN usable r ON o.currency = r.currency AND o.order_day >= r.rate_date
 ), priced AS (
-    SELECT *, CASE WHEN order_day IS NULL THEN NULL
-                   WHEN currency = 'USD' THEN CAST(total_amount * 100 AS HUGEINT)
+    SELECT *, CASE WHEN currency = 'USD' THEN CAST(total_amount * 100 AS HUGEINT)
                    WHEN rate IS NULL THEN NULL
                    ELSE (2 * CAST(total_amount * 100 AS HUGEINT) * 10000 + CAST(rate * 10000 AS HUGEINT))
                         // (2 * CAST(rate * 10000 AS HUGEINT)) END AS usd_cents

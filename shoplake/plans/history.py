@@ -120,7 +120,7 @@ def _customer_thresholds(spark, runs: DataFrame) -> DataFrame:
     return spark.createDataFrame(out, "landing_day date, threshold date, run_date date")
 
 
-def _visible_customer_rows(
+def visible_customer_rows(
     order_feed: DataFrame,
     click_events: DataFrame,
     click_payloads: DataFrame,
@@ -166,7 +166,7 @@ def dim_customer_final(
     batch it appeared in, OR-ed, and ``loaded_at`` of its last batch; each batch
     with a NULL id adds one row with both flags false.
     """
-    visible = _visible_customer_rows(order_feed, click_events, click_payloads, orders_tagged, clicks_tagged)
+    visible = visible_customer_rows(order_feed, click_events, click_payloads, orders_tagged, clicks_tagged)
     known = visible.where(F.col("cid").isNotNull()).groupBy(F.col("cid").alias("customer_id")).agg(
         F.max(F.col("side") == "o").alias("has_orders"),
         F.max(F.col("side") == "c").alias("has_clickstream"),
@@ -200,7 +200,7 @@ def customer_profile_history(
     One row per (customer_id, run_date). The per-customer window spans only the
     runs that customer appeared in, bounded by the number of landing days.
     """
-    visible = _visible_customer_rows(
+    visible = visible_customer_rows(
         order_feed, click_events, click_payloads, orders_tagged, clicks_tagged
     ).where(F.col("cid").isNotNull())
     per_run_flags = visible.groupBy(F.col("cid").alias("customer_id"), "run_date").agg(

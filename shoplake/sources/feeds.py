@@ -22,9 +22,7 @@ from shoplake.functions.parsing import epoch_ntz
 
 # Fields of one click event object; every field is read as text (numbers keep their digits).
 CLICK_FIELDS = ("event_id", "user_id", "event_type", "timestamp", "event_date", "device")
-CLICK_ARRAY_SCHEMA = T.ArrayType(
-    T.StructType([T.StructField(f, T.StringType()) for f in CLICK_FIELDS])
-)
+CLICK_OBJECT_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in CLICK_FIELDS])
 RATE_LINE_SCHEMA = "raw_currency string, raw_rate string, raw_date string"
 QUOTE_DOC_SCHEMA = "success boolean, timestamp bigint, source string, quotes map<string,string>"
 
@@ -43,16 +41,21 @@ CLICK_RECORD_COLUMNS = (
 )
 
 
-def is_json_array(body: Column) -> Column:
-    """True when the text is one valid JSON array of event objects and nothing else.
+def json_elements(body: Column) -> Column:
+    """The elements of one JSON array as texts, or NULL when the text is anything but one valid array.
 
-    As the value of a field, an array must be followed by the closing brace, so
-    further text or a second array makes the whole invalid.
+    A text that goes on after its array may fit into an object or into an array,
+    but never into both. So it has to be a field's value and an array's only element.
     """
-    schema = T.StructType().add("events", CLICK_ARRAY_SCHEMA).add("_invalid", "string")
-    options = {"columnNameOfCorruptRecord": "_invalid"}
-    parsed = F.from_json(F.concat(F.lit('{"events":'), body, F.lit("}")), schema, options)
-    return F.coalesce(body.rlike(r"^\s*\[") & parsed["events"].isNotNull() & parsed["_invalid"].isNull(), F.lit(False))
+    schema = "events array<string>, _invalid string"
+    parsed = F.from_json(F.concat(F.lit('{"events":'), body, F.lit("}")), schema, {"columnNameOfCorruptRecord": "_invalid"})
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.when(alone & parsed["_invalid"].isNull(), parsed["events"])
+
+
+def click_objects(body: Column) -> Column:
+    """The event objects of an app file; an element of another type has no fields."""
+    return F.transform(json_elements(body), lambda e: F.from_json(e, CLICK_OBJECT_SCHEMA))
 
 
 def click_line_records(click_events: DataFrame) -> DataFrame:
@@ -82,7 +85,7 @@ def click_array_records(click_payloads: DataFrame) -> DataFrame:
         "file_name",
         "event_date",
         "landed_at",
-        F.when(is_json_array(F.col("body")), F.from_json("body", CLICK_ARRAY_SCHEMA)).alias("events"),
+        click_objects(F.col("body")).alias("events"),
     )
     return parsed.select(
         F.lit("arrays").alias("source"),
@@ -113,7 +116,7 @@ def click_records(click_events: DataFrame, click_payloads: DataFrame) -> DataFra
 
 def invalid_click_files(click_payloads: DataFrame) -> DataFrame:
     """App files whose body is not one valid JSON array."""
-    return click_payloads.where(~is_json_array(F.col("body"))).select(
+    return click_payloads.where(json_elements(F.col("body")).isNull()).select(
         "file_id", "file_name", "event_date", "landed_at"
     )
 
@@ -157,6 +160,11 @@ def rate_lines(rate_files: DataFrame) -> DataFrame:
     )
 
 
+def quote_entries(quote_docs: DataFrame) -> DataFrame:
+    """As :func:`quote_rows`, with ``quoted_at``, the epoch second of the quote."""
+    return _quotes(quote_docs).withColumnRenamed("ts", "quoted_at")
+
+
 def quote_rows(quote_docs: DataFrame) -> DataFrame:
     """One row per quoted currency of every successful rate-service response.
 
@@ -164,6 +172,10 @@ def quote_rows(quote_docs: DataFrame) -> DataFrame:
     keeps the value's text as the response printed it; ``quote_date`` is the UTC
     day of the response's epoch-seconds timestamp. Failed responses give no rows.
     """
+    return _quotes(quote_docs).drop("ts")
+
+
+def _quotes(quote_docs: DataFrame) -> DataFrame:
     doc = F.from_json("body", QUOTE_DOC_SCHEMA)
     entries = quote_docs.select("doc_id", "body", doc.alias("d")).where(
         F.col("d.success") & F.col("d.quotes").isNotNull()
@@ -180,4 +192,5 @@ def quote_rows(quote_docs: DataFrame) -> DataFrame:
         F.expr("substring(pair, 4)").alias("currency"),
         F.when(F.length(token) > 0, token).otherwise(F.col("value")).alias("rate"),
         F.to_date(F.timestamp_add("SECOND", F.col("ts"), epoch_ntz())).alias("quote_date"),
+        "ts",
     )

@@ -21,7 +21,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.sources.feeds import CLICK_ARRAY_SCHEMA, RATE_LINE_SCHEMA, is_json_array
+from shoplake.functions.parsing import whole_micros
+from shoplake.sources.feeds import RATE_LINE_SCHEMA, click_objects, json_elements
 
 FEEDS = ("orders", "clickstream_lines", "clickstream_arrays", "rates")
 ORDER_EXPORT_COLUMNS = ("order_id", "customer_id", "order_date", "total_amount", "currency", "status", "payment_method")
@@ -145,9 +146,8 @@ def read_order_files(spark: SparkSession, path: str, order_date_type: str = "str
     elif order_date_type == "nanos_as_long":
         schema = ORDER_FILE_SCHEMA.replace("order_date string", "order_date bigint")
         df = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
-        micros = F.floor(F.col("order_date") / F.lit(1000)).cast("bigint")
         text = F.date_format(
-            F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")),
+            F.timestamp_add("MICROSECOND", whole_micros("order_date"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")),
             "yyyy-MM-dd HH:mm:ss.SSSSSS",
         )
     else:
@@ -184,10 +184,7 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
 def read_click_array_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """App click files: (one row per array element, quarantine of files that are not one valid JSON array)."""
     files = read_whole_files(spark, path)
-    valid = is_json_array(F.col("body"))
-    records = files.where(valid).select(
-        "file_id", "event_date", F.explode(F.from_json("body", CLICK_ARRAY_SCHEMA)).alias("e")
-    ).select(
+    records = files.select("file_id", "event_date", F.explode(click_objects(F.col("body"))).alias("e")).select(
         "file_id",
         F.col("e.event_id").alias("event_id"),
         F.col("e.user_id").alias("user_id"),
@@ -197,7 +194,7 @@ def read_click_array_files(spark: SparkSession, path: str) -> tuple[DataFrame, D
         F.col("e.device").alias("device"),
         "event_date",
     )
-    quarantine = files.where(~valid).select("file_id", F.col("file_path").alias("file_name"), "event_date")
+    quarantine = files.where(json_elements(F.col("body")).isNull()).select("file_id", F.col("file_path").alias("file_name"), "event_date")
     return records, quarantine
 
 

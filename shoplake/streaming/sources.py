@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.sources.feeds import CLICK_ARRAY_SCHEMA, is_json_array
+from shoplake.sources.feeds import click_objects
 from shoplake.sources.files import CLICK_LINE_SCHEMA, ORDER_FILE_SCHEMA, click_line_text, folder_date, path_file_id
 
 CLICK_STREAM_COLUMNS = ("source", "event_id", "user_id", "event_type", "timestamp", "device", "event_date", "file_name")
@@ -71,7 +71,7 @@ def click_file_stream(spark: SparkSession, path: str) -> DataFrame:
     p = F.col("_metadata.file_path")
     return df.select(
         p.alias("file_name"), path_file_id(p).alias("file_id"), folder_date(p).alias("event_date"),
-        F.when(is_json_array(F.col("value")), F.from_json("value", CLICK_ARRAY_SCHEMA)).alias("events"),
+        click_objects(F.col("value")).alias("events"),
     )
 
 

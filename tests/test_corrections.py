@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplake.jobs import clicks, models, reports
 from shoplake.operators.incremental import insert_if_absent
-from shoplake.sources.feeds import is_json_array
+from shoplake.sources.feeds import json_elements
 
 ORDERS = (
     "order_id string, customer_id long, order_date string, total_amount decimal(10,2), currency string, status string,"
@@ -62,7 +62,8 @@ def test_forecast_starts_after_the_whole_history(spark, root):
 def test_only_one_whole_array_is_valid(spark):
     one = '[{"event_id": "e", "user_id": 1}]'
     cases = {one: True, "[]": True, f"\n {one}\n": True, f"{one} x": False, one + one: False, one[:-3]: False, "{}": False, "": False}
-    rows = spark.createDataFrame(list(cases.items()), "body string, want boolean").withColumn("got", is_json_array(F.col("body")))
+    cases |= {f'{one}, "a": 1': False, f"{one}, {one}": False, f"{one}]": False, "[1, 2]": True, '[{"a": NaN}]': False}
+    rows = spark.createDataFrame(list(cases.items()), "body string, want boolean").withColumn("got", json_elements(F.col("body")).isNotNull())
     assert [r for r in rows.collect() if r.want != r.got] == []
 
 
