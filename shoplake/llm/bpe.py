@@ -4,15 +4,13 @@ A rolling hash over the bytes cuts each text where its content says so, hence
 passages that texts share fall into the same chunks wherever they stand. A
 cut that falls inside a word is widened to the white space around it, beyond
 which the tokenizer starts afresh. Each distinct word is encoded once per
-process, and a chunk's ids are those of its words in order.
+task, and a chunk's ids are those of its words in order.
 """
 
 from __future__ import annotations
 
 import os
-from array import array
-from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +21,8 @@ from shoplake.llm.text import map_text
 
 CHUNK_MASK = 0x3FF  # a cut about every thousand bytes
 WINDOW = 8
-KEPT_WORDS = 250_000
-KEPT_CHUNK_CHARS = 8_000_000
+KEPT_WORDS = 400_000
+WORDS_AT_ONCE = 20_000
 
 
 def _cuts(text: str) -> list[int]:
@@ -51,52 +49,54 @@ def _chunks(text: str) -> list[str]:
     return [*pieces, text[done:]]
 
 
+def _within(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The places ``first``, ``first + 1``, ... of every span, one span after the other."""
+    return np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
 class ChunkEncoder:
-    """Encodes and decodes texts through tables of words and chunks seen before in this process."""
+    """Encodes and decodes texts; a chunk that texts share is put together once, and each word is encoded once."""
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.ids: dict[str, array] = {"": array("i")}
-        self.words: dict[str, str] = {"": ""}
-        self.chunks: dict[str, tuple[bytes, str]] = {}
-        self.held = 0
-
-    def learn(self, texts: list[str]) -> None:
-        """Encode each new word of these texts once."""
-        wanted = set(chain.from_iterable(t.replace("\n", " ").split(" ") for t in texts))
-        new = list(wanted.difference(self.ids))
-        if len(self.ids) + len(new) > KEPT_WORDS:
-            self.ids = {w: self.ids[w] for w in wanted.intersection(self.ids)} | {"": array("i")}
-            self.words = {w: self.words[w] for w in self.ids}
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.ids[word] = array("i", found.ids)
-            self.words[word] = self.tokenizer.decode(found.ids, skip_special_tokens=False)
-
-    def chunk(self, text: str) -> tuple[bytes, str]:
-        found = self.chunks.get(text)
-        if found is None:
-            words = text.split(" ")
-            ids = array("i", chain.from_iterable(map(self.ids.__getitem__, words)))
-            found = ids.tobytes(), " ".join(filter(None, map(self.words.__getitem__, words)))
-            if self.held > KEPT_CHUNK_CHARS:
-                self.chunks, self.held = {}, 0
-            self.chunks[text] = found
-            self.held += len(text)
-        return found
-
-    def encode(self, texts: list[str]) -> tuple[list[bytes], list[str]]:
-        """Each text's token ids as 32-bit integers, and what they decode to."""
-        self.learn(texts)
-        pairs = [[self.chunk(c) for c in _chunks(t)] for t in texts]
-        return [b"".join(p[0] for p in parts) for parts in pairs], [" ".join(p[1] for p in parts if p[1]) for parts in pairs]
-
-
-@lru_cache(maxsize=1)
-def _encoder(path: str) -> ChunkEncoder:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-    return ChunkEncoder(path)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.places: dict[str, int] = {}
+        self.decoded: list[str] = []
+        self.ids, self.sizes = np.empty(0, np.int32), np.empty(0, np.int64)
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode words that have no ids yet, in the order of their places."""
+        ids, sizes = [self.ids], [self.sizes]
+        for i in range(0, len(words), WORDS_AT_ONCE):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(words[i : i + WORDS_AT_ONCE], add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(found), np.int32))
+            sizes.append(np.fromiter(map(len, found), np.int64))
+            self.decoded += self.tokenizer.decode_batch(found, skip_special_tokens=False)
+        self.ids, self.sizes = np.concatenate(ids), np.concatenate(sizes)
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
+        """The number of tokens of each text, all their ids in order, and what they decode to."""
+        if len(self.places) > KEPT_WORDS:
+            self._forget()
+        known, places, learned = {}, self.places, len(self.places)
+        parts = [[known.setdefault(c, len(known)) for c in _chunks(t)] for t in texts]
+        chunks = [[places.setdefault(w, len(places)) for w in c.split(" ")] for c in known]
+        self._learn(list(islice(places, learned, None)))
+        decoded = [" ".join(filter(None, map(self.decoded.__getitem__, c))) for c in chunks]
+
+        sizes = np.fromiter(map(len, chunks), np.int64)
+        order = np.fromiter(chain.from_iterable(parts), np.int64)
+        words = np.fromiter(chain.from_iterable(chunks), np.int64)[_within((np.cumsum(sizes) - sizes)[order], sizes[order])]
+        first = np.cumsum(self.sizes) - self.sizes
+        ends = np.cumsum(sizes[order])[np.cumsum([len(p) for p in parts]) - 1]  # in words; every text has a chunk
+        upto = np.concatenate([[0], np.cumsum(self.sizes[words])])
+        counts = np.diff(upto[ends], prepend=0)
+        return counts, self.ids[_within(first[words], self.sizes[words])], [" ".join(filter(None, map(decoded.__getitem__, p))) for p in parts]
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, text: str = "text", keep_text: bool = True) -> DataFrame:
@@ -109,11 +109,13 @@ def encode_documents(docs: DataFrame, tokenizer: str, text: str = "text", keep_t
     It must drop white space between words and decode words apart by a space.
     """
 
+    encoder: list[ChunkEncoder] = []  # filled in each task and freed with it
+
     def compute(column: pa.Array) -> list[pa.Array]:
-        ids, decoded = _encoder(tokenizer).encode(column.fill_null("").to_pylist())
-        counts = np.array([len(i) // 4 for i in ids], np.int64)
+        if not encoder:
+            encoder.append(ChunkEncoder(tokenizer))
+        counts, ids, decoded = encoder[0].encode(column.fill_null("").to_pylist())
         offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-        values = pa.array(np.frombuffer(b"".join(ids), np.int32))
-        return [pa.array(counts), pa.ListArray.from_arrays(pa.array(offsets), values), pa.array(decoded, pa.string())]
+        return [pa.array(counts), pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)), pa.array(decoded, pa.string())]
 
     return map_text(docs, text, "n_tokens long, token_ids array<int>, decoded string", compute, () if keep_text else (text,))
