@@ -1,28 +1,25 @@
 """Token counts under a unigram model, with the forward scores of shared prefixes computed once.
 
-Distinct words go into a trie. Each node holds the best score of any
-segmentation of the string that leads to it, and that segmentation's number of
-tokens. Words with a common beginning share these nodes, so only the rest of a
-new word costs work.
+Distinct words form a trie. Each node has the best score of any segmentation of
+the string that leads to it, and that segmentation's number of tokens. Words with
+a common beginning share these nodes, so only the rest of a new word costs work.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.text import map_text
 
-KEPT_NODES = 600_000
 KEPT_WORDS = 300_000
 WORD_START = "▁"
 
@@ -63,36 +60,46 @@ def piece_scores(docs: DataFrame, vocabulary: str, text: str = "text") -> dict[s
 
 
 class ForwardTrie:
-    """Trie nodes, named by the string that leads to them, with their forward score and token count."""
+    """Walks the trie of sorted words and scores every node once.
+
+    Words that share a beginning follow each other, so only the path to the last
+    word is held: per prefix, the best score of any segmentation and minus its number of tokens.
+    """
 
     def __init__(self, scores: dict[str, float]):
-        self.scores = scores
-        self.longest = max(map(len, scores), default=1)
+        # endings of pieces that are no pieces themselves have no score; beyond them nothing longer can match
+        self.scores = {p[i:]: None for p in scores for i in range(1, len(p))} | scores
         self.byte_score = min(scores.values(), default=0.0) - 10  # a byte is the last resort
-        self.nodes: dict[str, tuple[float, int]] = {"": (0.0, 0)}
-
-    def count(self, word: str) -> int:
-        """Tokens in the best segmentation; of equally good ones, that with fewest tokens."""
-        nodes, scores = self.nodes, self.scores
-        known = len(word)
-        while word[:known] not in nodes:
-            known -= 1
-        for end in range(known + 1, len(word) + 1):
-            size = len(word[end - 1].encode("utf-8", "surrogatepass"))
-            before = nodes[word[: end - 1]]
-            best = (before[0] + size * self.byte_score, -before[1] - size)
-            for start in range(max(0, end - self.longest), end):
-                score = scores.get(word[start:end])
-                if score is not None:
-                    before = nodes[word[:start]]
-                    best = max(best, (before[0] + score, -before[1] - 1))
-            nodes[word[:end]] = (best[0], -best[1])
-        return nodes[word][1]
-
-
-@lru_cache(maxsize=1)
-def _tables(scores: Broadcast) -> tuple[ForwardTrie, dict[str, int]]:
-    return ForwardTrie(scores.value), {}
+
+    def count(self, words: Iterable[str]) -> Iterator[tuple[str, int]]:
+        """Every word with the tokens of its best segmentation; of equally good ones, that with fewest tokens."""
+        get, byte_score, beyond = self.scores.get, self.byte_score, object()
+        path, before = [(0.0, 0)], ""
+        for plain in sorted(words):
+            word = WORD_START + plain
+            known = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                known += 1
+            del path[known + 1 :]
+            for end in range(known + 1, len(word) + 1):
+                last = word[end - 1]
+                size = 1 if last < "\x80" else len(last.encode("utf-8", "surrogatepass"))
+                score, tokens = path[end - 1]
+                best = (score + size * byte_score, tokens - size)
+                for start in range(end - 1, -1, -1):
+                    piece = get(word[start:end], beyond)
+                    if piece is beyond:
+                        break
+                    if piece is not None:
+                        score, tokens = path[start]
+                        score += piece
+                        if score > best[0] or (score == best[0] and tokens - 1 > best[1]):
+                            best = (score, tokens - 1)
+                path.append(best)
+            before = word
+            yield plain, -path[-1][1]
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, text: str = "text", keep_text: bool = True) -> DataFrame:
@@ -106,16 +113,16 @@ def count_tokens(docs: DataFrame, vocabulary: str, text: str = "text", keep_text
 
     shared = docs.sparkSession.sparkContext.broadcast(piece_scores(docs, vocabulary, text))
 
+    trie: list[ForwardTrie] = []  # these two are filled in each task and freed with it
+    counts: dict[str, int] = {}
+
     def compute(column: pa.Array) -> list[pa.Array]:
-        trie, counts = _tables(shared)
+        if not trie:
+            trie.append(ForwardTrie(shared.value))
         texts = [t.split() for t in column.fill_null("").to_pylist()]
-        wanted = set(chain.from_iterable(texts))
-        if len(trie.nodes) > KEPT_NODES:
-            trie.nodes = {"": (0.0, 0)}
-            for word in counts.keys() - wanted:
-                del counts[word]
-        for word in wanted.difference(counts):
-            counts[word] = trie.count(WORD_START + word)
+        if len(counts) > KEPT_WORDS:
+            counts.clear()
+        counts.update(trie[0].count(set(chain.from_iterable(texts)).difference(counts)))
         return [pa.array([sum(map(counts.__getitem__, words)) for words in texts], pa.int64())]
 
     return map_text(docs, text, "n_tokens long", compute, () if keep_text else (text,))

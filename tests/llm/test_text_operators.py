@@ -112,8 +112,9 @@ def test_token_counts_equal_the_best_of_all_segmentations(spark):
                 options.append((score + rest[0], rest[1] - (1 if piece in scores else len(piece.encode()))))
         return max(options, key=lambda o: (round(o[0], 9), o[1]))
 
-    for word in ("▁abab", "▁ba", "▁abba", "▁é", "▁babab", "▁abab", ""):
-        assert trie.count(word) == -best(word)[1]
+    words = ("abab", "ba", "abba", "é", "babab", "aba", "")
+    assert dict(trie.count(words)) == {w: -best(f"▁{w}")[1] for w in words}
+    assert dict(trie.count(["ab" * 100_000, "ab"])) == {"ab" * 100_000: 100_000, "ab": 2}  # ▁a, then ba, and bab at the end
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rows = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(table(spark, ODD), path).collect()}
     assert rows[0] == rows[1] == rows[2] == 0 and rows[10] == 400 * (rows[10] // 400) > 0
