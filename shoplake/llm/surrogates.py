@@ -3,7 +3,9 @@
 The same entity gets the same surrogate in every text, whatever its case or
 punctuation, and without the key nobody can trace it back. Surrogates of the
 whole corpus are checked against each other and against the real entities; one
-that clashes is drawn again, so distinct entities stay distinct.
+that clashes is drawn again, so distinct entities stay distinct. Short formats
+can have fewer surrogates than entities. From the third draw on, every draw is
+therefore longer than the one before, and the drawing always ends.
 """
 
 from __future__ import annotations
@@ -62,6 +64,19 @@ def _digest(key: str, what: Column, attempt: Column) -> Column:
     return F.sha2(F.concat_ws("|", F.lit(key), attempt.cast("string"), F.lower(what)), 256)
 
 
+def _more(key: str, what: Column, attempt: Column) -> Column:
+    """Hexadecimal digits by which a surrogate grows: none in the first two draws, then two more with each."""
+    return F.when(attempt < 2, "").otherwise(F.substring(_digest(key, F.reverse(what), attempt), F.lit(1), 2 * (attempt - 1)))
+
+
+def _letters(more: Column) -> Column:
+    return F.translate(more, "0123456789abcdef", "ghijklmnopqrstuv")
+
+
+def _digits(more: Column) -> Column:
+    return F.translate(more, "abcdef", "052741")
+
+
 def _scrambled(text: Column, key: str, attempt: Column) -> Column:
     """Letters and digits replaced by others of their script and case; all else stays in place."""
     core = F.regexp_replace(text, r"[^\p{L}\p{N}]", "")
@@ -83,10 +98,13 @@ def _name(text: Column, female: Column, key: str, attempt: Column) -> Column:
 
     def one(word: Column, at: Column) -> Column:
         digest, cyrillic = _digest(key, word, attempt), word.rlike(r"\p{IsCyrillic}")
+        more = _more(key, F.lower(word), attempt)
 
         def made(script: str) -> Column:
             given = F.when(female, _pick(GIVEN[script, "female"], _byte(digest, F.lit(0)))).otherwise(_pick(GIVEN[script, "male"], _byte(digest, F.lit(0))))
-            family = F.initcap(F.concat(*[_pick(SYLLABLES[script], _byte(digest, F.lit(i))) for i in range(1, 5)]))
+            longer = F.transform(F.split(more, ""), lambda c: _pick(SYLLABLES[script], F.conv(c, 16, 10).cast("int")))
+            family = [_pick(SYLLABLES[script], _byte(digest, F.lit(i))) for i in range(1, 5)]
+            family = F.initcap(F.concat(*family, F.when(more == "", "").otherwise(F.array_join(longer, ""))))
             return F.when((at == 0) & (F.size(words) > 1), given).otherwise(family)
 
         new = F.when(cyrillic, made("cyrillic")).otherwise(made("latin"))
@@ -110,24 +128,32 @@ def _account_check(country: Column, number: Column) -> Column:
 
 
 def surrogate(entity: Column, key: str, attempt: Column) -> Column:
-    """The replacement of one entity; ``attempt`` numbers further draws."""
-    result = entity
+    """The replacement of one entity; ``attempt`` numbers further draws, which get longer from the third on.
+
+    A network address keeps its length. Its later draws have parts above 255 instead, which no real address has.
+    """
+    result, more = entity, _more(key, _canonical(entity), attempt)
     for kind, (look, lead, close) in reversed(KINDS.items()):
         head, tail = F.regexp_extract(entity, lead, 0), F.regexp_extract(entity, close, 0)
         inner = F.substring(entity, F.char_length(head) + 1, F.char_length(entity) - F.char_length(head) - F.char_length(tail))
         if kind == "address":
             digest = _digest(key, entity, attempt)
+            parts = [F.conv(F.substring(digest, 4 * i + 1, 4), 16, 10).cast("int") for i in range(4)]
+            late = [(part % 744 + 256).cast("string") for part in parts]
             new = F.concat_ws(".", *[(_byte(digest, F.lit(i)) % 254 + 1).cast("string") for i in range(4)])
+            new = F.when(attempt < 2, new).otherwise(F.concat_ws(".", *late))
         elif kind == "name":
             new = F.concat(head, _name(inner, head.rlike(f"^(?:{FEMALE})\\b"), key, attempt))
         elif kind == "account":
             new = _scrambled(F.substring(entity, F.lit(5), F.char_length(entity)), key, attempt)
+            new = F.concat(new, _digits(more))
             new = F.concat(head, _account_check(head, new), new)
         elif kind == "card":
-            new = F.concat(head, _scrambled(inner, key, attempt))
+            new = F.concat(head, _scrambled(inner, key, attempt), _digits(more))
             new = F.concat(new, _check_digit(new))
         else:
-            new = F.concat(head, _scrambled(inner, key, attempt), tail)
+            grown = _digits(more) if kind in ("social", "phone") else _letters(more)
+            new = F.concat(head, _scrambled(inner, key, attempt), grown, tail)
         result = F.when(entity.rlike(f"^(?:{look})$"), new).otherwise(result)
     return result
 
@@ -155,9 +181,9 @@ def replace_personal_data(docs: DataFrame, secret: str, text: str = "text", key:
     keys the surrogates: the same secret gives the same ones in every run. Texts
     without such data, null texts included, stay as they are.
     """
-    kept = [c for c in docs.columns if c.lower() not in ("n_replaced", "_found", "_again", "_id")]
-    rows = docs.select(*[docs[c] for c in kept])
-    found = F.coalesce(F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0)), F.array().cast("array<string>"))
+    kept = [c for c in docs.columns if c.lower() != "n_replaced"]
+    rows = docs.select(F.struct(*[docs[c] for c in kept]).alias("row"), docs[text].alias("text"), docs[key].alias("id"))
+    found = F.coalesce(F.regexp_extract_all(F.col("text"), F.lit(ANY), F.lit(0)), F.array().cast("array<string>"))
     forms = rows.select(F.explode(found).alias("form")).groupBy("form").count().select("form", _canonical(F.col("form")).alias("entity"))
     forms = stored(forms, "entities")
 
@@ -174,13 +200,14 @@ def replace_personal_data(docs: DataFrame, secret: str, text: str = "text", key:
     attempts = F.lit(None).cast("map<string,int>")
     if attempt:
         redrawn = drawn.where("attempt > 0").select("entity", "attempt")
-        where = rows.select(F.col(key).alias("_id"), F.explode(F.array_distinct(F.transform(found, _canonical))).alias("entity"))
-        where = where.join(redrawn, "entity").groupBy("_id").agg(F.map_from_entries(F.collect_set(F.struct("entity", "attempt"))).alias("_again"))
-        rows = rows.join(stored(where, "redrawn"), rows[key] == F.col("_id"), "left").drop("_id")
-        attempts = F.col("_again")
-    replaced = F.transform("_found", lambda e: surrogate(e, secret, F.coalesce(F.try_element_at(attempts, _canonical(e)), F.lit(0))))
-    between = F.split(F.col(text), ANY, -1)
+        where = rows.select("id", F.explode(F.array_distinct(F.transform(found, _canonical))).alias("entity"))
+        where = where.join(redrawn, "entity").groupBy("id").agg(F.map_from_entries(F.collect_set(F.struct("entity", "attempt"))).alias("again"))
+        where = stored(where.withColumnRenamed("id", "of"), "redrawn")
+        rows = rows.join(where, F.col("id").eqNullSafe(F.col("of")), "left")
+        attempts = F.col("again")
+    rows = rows.withColumn("found", found)
+    replaced = F.transform("found", lambda e: surrogate(e, secret, F.coalesce(F.try_element_at(attempts, _canonical(e)), F.lit(0))))
+    between = F.split(F.col("text"), ANY, -1)
     changed = F.array_join(F.zip_with(between, replaced, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    changed = F.when(F.size("_found") > 0, changed).otherwise(F.col(text))
-    rows = rows.withColumn("_found", found)
-    return rows.select(*[changed.alias(c) if c == text else F.col(c) for c in kept], F.size("_found").alias("n_replaced"))
+    changed = F.when(F.size("found") > 0, changed).otherwise(F.col("text"))
+    return rows.select(*[changed.alias(c) if c == text else F.col("row")[c].alias(c) for c in kept], F.size("found").alias("n_replaced"))
