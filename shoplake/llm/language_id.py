@@ -20,7 +20,7 @@ from shoplake.llm.sampling import sample_per_label
 from shoplake.llm.text import columns_of_bytes, map_text, utf8
 
 UNDETERMINED = "und"
-PIECE = 256  # a phrase also ends here, so that long texts are parsed in parallel strips
+PIECE = 256  # bytes of a text that are parsed in one go, beside all its other pieces
 
 # letters and bytes outside ASCII stay, in lower case; everything else separates words
 _FOLD = np.full(256, 0x20, np.uint8)
@@ -96,23 +96,40 @@ def _parser(samples: tuple[bytes, ...]) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def phrase_counts(data: np.ndarray, offsets: np.ndarray, samples: tuple[bytes, ...]) -> np.ndarray:
-    """Phrases that each text (column) needs in each language (row)."""
+    """Phrases that each text (column) needs in each language (row).
+
+    All pieces of all texts are parsed at once, as if each began a phrase. Then
+    those that begin inside a phrase are parsed again from where the piece before
+    them ended, until every piece continues the one before it.
+    """
     table, codes, roots = _parser(samples)
     strips, owner = columns_of_bytes(*_fold(data, offsets), PIECE, _PAD)
-    at = np.repeat(roots[:, None], strips.shape[1], axis=1)
-    ended = np.zeros(at.shape, np.int32)
-    for symbols in strips:
-        step = table[at + codes[symbols].astype(np.int32)]
-        ended += step & 3
-        at = step >> 2
-    ended += at != roots[:, None]  # the phrase that the strip's end leaves open
-    return np.stack([np.bincount(owner, row, len(offsets) - 1) for row in ended])
+    symbols, pieces = codes[strips].astype(np.int32), len(owner)
+    continues = np.tile(np.concatenate([[False], owner[1:] == owner[:-1]])[:pieces], len(samples))
+    start = np.repeat(roots, pieces)
+    end, ended = start.copy(), np.zeros(len(start), np.int32)
+    todo, again = np.arange(len(start)), False
+    while len(todo):
+        at, count, column = start[todo], np.zeros(len(todo), np.int32), todo % pieces
+        for row in symbols:
+            step = table[at + row[column]]
+            count += step & 3
+            at = step >> 2
+        end[todo], ended[todo] = at, count
+        before = np.roll(end, 1)
+        wrong = continues & (start != before)
+        # few pieces depend on more than the one before; of a run of those, only the first is sure of its start
+        todo, again = np.flatnonzero(wrong & ~np.roll(wrong, 1) if again else wrong), True
+        start[todo] = before[todo]
+    last = np.tile(np.concatenate([owner[1:] != owner[:-1], [True]])[:pieces], len(samples))
+    ended += last & (end != np.repeat(roots, pieces))  # the phrase that the text's end leaves open
+    return np.stack([np.bincount(owner, row, len(offsets) - 1) for row in ended.reshape(len(samples), pieces)])
 
 
 def learn_languages(
     labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", sample_bytes: int = 40_000
 ) -> dict[str, bytes]:
-    """About ``sample_bytes`` of folded text per language, from the beginnings of 20 texts or more.
+    """About ``sample_bytes`` of folded text per language: a piece from anywhere in each of 20 texts or more.
 
     This sample bounds the model; rows without text or language are skipped.
     """
@@ -120,7 +137,9 @@ def learn_languages(
     found: dict[str, list[bytes]] = {}
     per_text = sample_bytes // 20
     chosen = sample_per_label(rows, lang, key, 60)
-    for row in chosen.select(lang, F.substring(F.col(text), 1, per_text)).orderBy(lang, F.xxhash64(key)).collect():
+    begin = F.pmod(F.xxhash64(key, F.lit("piece")), F.greatest(F.char_length(text) - per_text, F.lit(0)) + 1) + 1
+    piece = F.substring(F.col(text), begin.cast("int"), F.lit(per_text))
+    for row in chosen.select(lang, piece).orderBy(lang, F.xxhash64(key)).collect():
         data, _ = _fold(np.frombuffer(row[1].encode(), np.uint8), np.array([0, 0]))
         found.setdefault(row[0], []).append(data.tobytes())
     return {k: b" ".join(v)[:sample_bytes] for k, v in sorted(found.items()) if b"".join(v).strip()}
