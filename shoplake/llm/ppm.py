@@ -5,20 +5,21 @@ otherwise escapes to the context shorter by one byte, where bytes already ruled
 out are excluded. Escape probability is the number of distinct successors over
 that number plus all successors. Every context of the training text counts, so
 the model grows with it. Its probabilities are therefore a table, computed by
-joins, and texts look them up in as many passes as the table needs.
+joins. Texts are scored in blocks of bounded size, and each block is joined with
+the part of the table that it needs.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from shoplake.llm.graph import stored
-from shoplake.llm.text import LOWER, map_text, utf8
+from shoplake.llm.text import LOWER, blocks, utf8
 
 ORDER = 4
 END = 0x41  # the letter A marks the end of a text, as text is scored in lower case
@@ -125,27 +126,63 @@ def _looked_up(data: np.ndarray, offsets: np.ndarray, grams: np.ndarray, log_p:
     return np.bincount(owner, np.repeat(each, np.diff(np.append(first, len(found)))), texts)
 
 
-def score_text(docs: DataFrame, training: Column, text: str = "text", key: str = "doc_id", held: int = 10_000_000) -> DataFrame:
-    """Per key: ``score``, the log10 probability of the whole lower-cased text and its end.
+def _in_blocks(docs: DataFrame, text: str, key: str, size: int) -> DataFrame:
+    """``block``, ``id`` and ``text``; texts that lie together share a block of about ``size`` bytes."""
 
-    The model learns from the rows where ``training`` holds. A task holds about
-    ``held`` probabilities at a time; a larger table takes more passes over the
-    texts. Null counts as empty. Rows that share a key are added up.
-    """
-    table = stored(log_probabilities(stored(gram_counts(docs, training, text), "grams")), "gram-scores")
-    passes = table.count() // held + 1
+    def number(batches):
+        first, before = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            _, offsets = utf8(batch.column("text"))
+            yield batch.append_column("block", pa.array(first + (before + offsets[:-1]) // size))
+            before += int(offsets[-1])
 
-    def scored(number: int) -> DataFrame:
-        part = table.where(F.col("gram") % passes == number).toArrow().sort_by("gram")
-        shared = docs.sparkSession.sparkContext.broadcast([part[c].to_numpy() for c in ("gram", "log_p")])
+    rows = docs.select(F.col(key).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
+    return rows.mapInArrow(number, StructType([*rows.schema.fields, StructField("block", LongType())]))
 
-        def compute(column: pa.Array) -> list[pa.Array]:
-            grams, log_p = shared.value
-            return [pa.array(_looked_up(*utf8(column), grams, log_p) if len(grams) else np.zeros(len(column)))]
 
-        return map_text(docs.select(key, text), text, "score double", compute, (text,))
+def _grams_of_blocks(texts: DataFrame) -> DataFrame:
+    """``block`` and every ``gram`` in it; a block that several tasks read may name one more than once."""
 
-    return reduce(DataFrame.union, map(scored, range(passes))).groupBy(key).agg(F.sum("score").alias("score"))
+    def collect(batches):
+        block, held = None, np.empty(0, np.int64)
+        for batch in batches:
+            owners = batch.column("block").to_numpy()
+            for rows in np.split(np.arange(len(owners)), np.flatnonzero(np.diff(owners)) + 1):
+                if not len(rows):
+                    continue
+                if block is not None and owners[rows[0]] != block:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(held), block)), pa.array(held)], names=["block", "gram"])
+                    held = held[:0]
+                block = owners[rows[0]]
+                for part in blocks(batch.slice(rows[0], len(rows)), "text"):
+                    held = np.union1d(held, _grams(*utf8(part.column("text"))))
+        if block is not None:
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(held), block)), pa.array(held)], names=["block", "gram"])
+
+    return texts.select("block", "text").mapInArrow(collect, "block long, gram long")
+
+
+def score_text(docs: DataFrame, training: Column, text: str = "text", key: str = "doc_id", block_bytes: int = 1 << 24) -> DataFrame:
+    """Per key: ``score``, the log10 probability of the whole lower-cased text and its end.
+
+    The model learns from the rows where ``training`` holds. A task holds about
+    ``block_bytes`` of text, or one longer text, and the probabilities that occur
+    in it. Null counts as empty. Rows that share a key are added up.
+    """
+    table = stored(log_probabilities(stored(gram_counts(docs, training, text), "grams")), "gram-scores")
+    texts = stored(_in_blocks(docs, text, key, block_bytes), "text-blocks")
+    needed = _grams_of_blocks(texts).join(table, "gram").select("block", "gram", "log_p")
+
+    def score(rows: pa.Table, found: pa.Table) -> pa.Table:
+        found = found.sort_by("gram")
+        grams, log_p = found["gram"].to_numpy(), found["log_p"].to_numpy()
+        parts = [part for batch in rows.to_batches() for part in blocks(batch, "text")]
+        scores = [_looked_up(*utf8(part.column("text")), grams, log_p) for part in parts]
+        return pa.table({"id": pa.chunked_array([part.column("id") for part in parts]), "score": np.concatenate(scores)})
+
+    result = StructType([texts.schema["id"], StructField("score", DoubleType())])
+    scored = texts.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(score, result)
+    return scored.groupBy(F.col("id").alias(key)).agg(F.sum("score").alias("score"))
 
 
 def _words(text: Column) -> Column:

@@ -101,7 +101,8 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document under two models; a seventh is held out from learning."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     training = _fold_of(7) != 2
-    found = ppm.score_words(docs, training).join(ppm.score_text(docs, training), "doc_id")
+    words, scores = ppm.score_words(docs, training), ppm.score_text(docs, training).withColumnRenamed("doc_id", "id")
+    found = words.join(scores, F.col("doc_id").eqNullSafe(F.col("id")))
     columns = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     return found.select("doc_id", (_fold_of(7) == 2).alias("held_out"), *columns)
 

@@ -71,21 +71,25 @@ def test_automaton_accepts_exactly_the_substrings():
         assert accepts(text) == (text in sample)
 
 
+def greedy_phrases(text, sample):
+    count, at = 0, 0
+    while at < len(text):
+        size = 0
+        while at + size < len(text) and text[at : at + size + 1] in sample:
+            size += 1
+        at += max(size, 1)
+        count += 1
+    return count
+
+
 def test_phrase_counts_equal_a_greedy_parse():
-    samples = (b"the cat sat on the mat", b"der hund und die katze")
-    texts = ["the hund sat", "xyz", "katze on the mat and hund", ""]
+    words = np.random.default_rng(4).choice("the cat sat on a mat and saw der hund katze im haus".split(), 3000).tolist()
+    long = " ".join(words)
+    samples = (b"the cat sat on the mat", b"der hund und die katze", long[4000:7000].encode(), b"la " * 300)
+    texts = ["the hund sat", "xyz", "katze on the mat and hund", "", long, long[4500:5445], "la " * 1500 + "x", "a" * 256, "la " * 86, long[:512]]
     got = language_id.phrase_counts(*utf8(pa.array(texts)), samples)
-    for s, sample in enumerate(samples):
-        for t, text in enumerate(texts):
-            count, at = 0, 0
-            rest = text.encode()
-            while at < len(rest):
-                size = 0
-                while at + size < len(rest) and rest[at : at + size + 1] in sample:
-                    size += 1
-                at += max(size, 1)
-                count += 1
-            assert got[s, t] == count
+    assert got.tolist() == [[greedy_phrases(t.encode(), s) for t in texts] for s in samples]
+    assert got[2, 5] == 1  # one phrase, however long
 
 
 def test_tokens_equal_the_tokenizer(spark):
@@ -237,8 +241,8 @@ def test_context_scores_equal_plain_ppm(spark):
     texts = [ENGLISH, "the cat", "", None, "the the the " * 120, GERMAN]
     docs = table(spark, texts)
     want = plain_ppm([(t or "").lower().encode() for t in texts[:5]])
-    for held in (10_000_000, 150):
-        rows = ppm.score_text(docs, F.col("doc_id") < 5, held=held).collect()
+    for size in (1 << 24, 50):
+        rows = ppm.score_text(docs, F.col("doc_id") < 5, block_bytes=size).collect()
         assert len(rows) == len(texts)
         for r in rows:
             assert math.isclose(r.score, want((texts[r.doc_id] or "").lower().encode()), rel_tol=1e-9)
