@@ -37,9 +37,21 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first document of every group of near-duplicates."""
-    classes = group_near_duplicates(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(stored(classes, "kept-documents").hint("merge"), "doc_id", "left_semi")
+    """Keep one document of every group of near-duplicates, that with the smallest id.
+
+    A document without an id goes by a hash of its row, behind all small ids. Of
+    rows that are equal in every column one stays. Different texts with the same
+    id stay or go together.
+    """
+    row = F.shiftrightunsigned(F.xxhash64(*docs.columns), 1).bitwiseOR(1 << 62)
+    id_ = F.coalesce("doc_id", row)
+    classes = group_near_duplicates(docs.select(id_.alias("doc_id"), "text")).where("doc_id = class_id").select(F.col("doc_id").alias("kept_id"))
+    kept = stored(classes.distinct(), "kept-documents")
+    repeated = stored(docs.groupBy(id_.alias("kept_id")).count().where("count > 1").select("kept_id"), "repeated-ids")
+    once = kept.join(repeated, "kept_id", "left_anti")
+    several = kept.join(repeated, "kept_id", "left_semi")
+    alone = docs.join(once.hint("merge"), id_ == F.col("kept_id"), "left_semi")
+    return alone.union(docs.join(several, id_ == F.col("kept_id"), "left_semi").distinct())
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
