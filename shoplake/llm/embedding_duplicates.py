@@ -25,6 +25,7 @@ from pyspark.sql.types import FloatType
 from shoplake.llm.graph import components, stored
 
 STRIP = 512  # rows of a tile compared at once
+LINKS = "id long, links long, other long"
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -138,37 +139,8 @@ def _forest(rows: np.ndarray, cols: np.ndarray, linked: np.ndarray) -> tuple[np.
         low_rows, low_cols = new_rows, new_cols
 
 
-def link_embeddings(
-    vectors: DataFrame,
-    key: str = "vec_id",
-    embedding: str = "embedding",
-    cosine: float = 0.95,
-    blocks: int = 4,
-    tile_rows: int = 8192,
-    sample_rows: int = 20_000,
-) -> DataFrame:
-    """One row per input row: its key, ``n_links``, ``component_id`` and ``kept``.
-
-    Vectors are linked where their cosine, in double precision, is at least
-    ``cosine``. ``n_links`` counts a vector's links to other rows, and
-    ``component_id`` is the smallest key reachable by links. Null, empty and
-    zero vectors and those with a null or non-finite component link with
-    nothing, as do vectors of another length than most. Keys should be
-    distinct longs; equal vectors are joined once and counted as often as they
-    occur. ``sample_rows`` bounds only the sample that places the tree's cuts.
-    """
-    floats = F.col(embedding).cast("array<double>")
-    ok = F.forall(floats, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(floats, lambda x: x != 0)
-    rows = vectors.select(F.col(key).alias("id"), F.when(ok, floats).alias("vector"))
-    usable = rows.where("vector IS NOT NULL AND id IS NOT NULL")
-    common = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if common is None:
-        return rows.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    usable = usable.where(F.size("vector") == common["n"]).groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    distinct = stored(usable, "distinct-vectors")
-    total = distinct.count()
-    kind = "float32" if vectors.schema[embedding].dataType.elementType == FloatType() else "float64"
-
+def _joined(distinct: DataFrame, total: int, kind: str, cosine: float, blocks: int, tile_rows: int, sample_rows: int) -> DataFrame:
+    """Link counts and connecting edges among ``total`` distinct vectors of one length."""
     sample = distinct.orderBy(F.xxhash64("id")).select("vector").limit(sample_rows).toPandas()
     sample = _unit(np.stack(sample.vector.map(np.asarray)))
     depth = min(10, max(0, math.ceil(math.log2(total / tile_rows))))
@@ -184,7 +156,7 @@ def link_embeddings(
 
     placed = distinct.mapInPandas(place, "id long, copies long, payload binary, block int, leaf int")
     sizes = {(r.block, r.leaf): math.ceil(r["count"] / tile_rows) for r in placed.groupBy("block", "leaf").count().collect()}
-    spark = vectors.sparkSession
+    spark = distinct.sparkSession
     tiles = spark.createDataFrame([(*k, n) for k, n in sizes.items()], "block int, leaf int, tiles int")
     near = [(b, x, y, sizes[b, x], sizes[b, y]) for b in range(len(trees.parts)) for x, y in trees.near_leaves(b) if (b, x) in sizes and (b, y) in sizes]
     pairs = (
@@ -198,7 +170,40 @@ def link_embeddings(
     two = pairs.where("NOT same").select("block", "a", "ta", "b", "tb", "same", F.col("b").alias("leaf"), F.col("tb").alias("tile"), F.lit(1).alias("side"))
     dealt = placed.join(F.broadcast(tiles), ["block", "leaf"]).withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int"))
     met = dealt.join(one.union(two), ["block", "leaf", "tile"])
-    found = met.groupBy("block", "a", "ta", "b", "tb").applyInPandas(_join_tiles(trees, cosine, kind), "id long, links long, other long")
+    return met.groupBy("block", "a", "ta", "b", "tb").applyInPandas(_join_tiles(trees, cosine, kind), LINKS)
+
+
+def link_embeddings(
+    vectors: DataFrame,
+    key: str = "vec_id",
+    embedding: str = "embedding",
+    cosine: float = 0.95,
+    blocks: int = 4,
+    tile_rows: int = 8192,
+    sample_rows: int = 20_000,
+) -> DataFrame:
+    """One row per input row: its key, ``n_links``, ``component_id`` and ``kept``.
+
+    Vectors are linked where their cosine, in double precision, is at least
+    ``cosine``. ``n_links`` counts a vector's links to other rows, and
+    ``component_id`` is the smallest key reachable by links. Null, empty and
+    zero vectors and those with a null or non-finite component link with
+    nothing. Vectors of different lengths are never linked, and each length is
+    joined by itself, so lengths should be few. Keys should be distinct longs;
+    equal vectors are joined once and counted as often as they occur.
+    ``sample_rows`` bounds only the sample that places the tree's cuts.
+    """
+    floats = F.col(embedding).cast("array<double>")
+    ok = F.forall(floats, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(floats, lambda x: x != 0)
+    rows = vectors.select(F.col(key).alias("id"), F.when(ok, floats).alias("vector"))
+    usable = rows.where("vector IS NOT NULL AND id IS NOT NULL")
+    distinct = usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    distinct = stored(distinct.withColumn("length", F.size("vector")), "distinct-vectors")
+    lengths = distinct.groupBy("length").count().where("count > 1").orderBy("length").collect()
+    kind = "float32" if vectors.schema[embedding].dataType.elementType == FloatType() else "float64"
+    found = vectors.sparkSession.createDataFrame([], LINKS)
+    for length, total in lengths:
+        found = found.union(_joined(distinct.where(F.col("length") == length), total, kind, cosine, blocks, tile_rows, sample_rows))
     found = stored(found, "embedding-links")
 
     groups = components(found.where("other >= 0").select(F.col("id").alias("u"), F.col("other").alias("v")))
