@@ -186,7 +186,8 @@ def _find_in_block(docs: DataFrame, text: str, phrases: Phrases, block: int, kee
             hit[text_no].add(known.names[item])
         kind = pa.list_(pa.struct([(n, pa.int64()) for n in _SPAN]))
         rows = [[dict(zip(_SPAN, s)) for s in found] for found in spans]
-        return [pa.array(np.diff(bounds)), pa.array(rows, kind), pa.array([sorted(h) for h in hit], pa.list_(pa.string()))]
+        names = [sorted(h - {None}) + [None] * (None in h) for h in hit]
+        return [pa.array(np.diff(bounds)), pa.array(rows, kind), pa.array(names, pa.list_(pa.string()))]
 
     span = ", ".join(f"{n}: long" for n in _SPAN)
     new = f"n_words long, _spans{block} array<struct<{span}>>, _items{block} array<string>"
@@ -215,7 +216,8 @@ def find_contamination(
     it has fewer. Words are runs of ASCII letters and digits and of anything
     outside ASCII; A-Z count as lower case. ``spans`` are the covered words and
     bytes. Null and empty texts have no words, and items without words are
-    never found. The benchmark is searched for in blocks of about
+    never found. Those without an id cover words like others and are one null at
+    the end of ``items``. The benchmark is searched for in blocks of about
     ``block_bytes``, so a large one needs more passes but no more memory.
     """
     items = benchmark.select(F.col(item).cast("string").alias("item"), F.col(text).alias("text")).where("text IS NOT NULL")

@@ -184,6 +184,14 @@ def test_contamination_equals_a_direct_search(spark, block_bytes):
         assert all(words_of(data[s.first_byte : s.end_byte].decode()) == words[s.first_word : s.end_word] for s in r.spans)
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 12])
+def test_items_without_an_id_are_found_too(spark, block_bytes):
+    bench = spark.createDataFrame([(None, "one two"), (None, "five six"), (7, "three four")], "item_id long, text string")
+    docs = table(spark, ["one two three four five six", "five six", "three four"])
+    found = decontamination.find_contamination(docs, bench, block_bytes=block_bytes).orderBy("doc_id").collect()
+    assert [r["items"] for r in found] == [["7", None], [None], ["7"]] and [len(r.spans) for r in found] == [1, 1, 1]
+
+
 def test_spans_are_cut_out_of_texts(spark):
     text = "ab é cd ef"
     docs = spark.sql(f"select '{text}' t, array(named_struct('first_byte', 3L, 'end_byte', 8L)) s union all select '{text}', array() union all select '{text}', null")
