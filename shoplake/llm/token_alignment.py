@@ -1,13 +1,13 @@
 """Alignment of two tokenizers' tokens over the same text.
 
-Byte-level BPE (side A) reports character offsets and sentencepiece (side B)
-spans of the text. Where these stand still, because several tokens share one
-character, the tokens' own bytes place the cuts inside it.
+Side A is byte-level BPE, side B sentencepiece. The bytes that each token stands
+for add up to the text, so their sizes say where tokens end, also inside a character.
 
 Neither side has a token that runs over a single space between two words, so
 each distinct word of a block of texts is aligned once. Only the block's distinct
 pairs of ids travel to be counted over the corpus, and what they count comes
-back to the block.
+back to the texts of the block. Every text stays a row of its own, so no row grows
+with the block.
 """
 
 from __future__ import annotations
@@ -22,10 +22,12 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
@@ -35,8 +37,9 @@ from shoplake.llm.text import blocks
 BLOCK_BYTES = 3 << 20
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 RESULT = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
-BLOCK = (
-    "counts array<array<long>>, groups array<string>, sizes array<int>, used array<int>, times array<int>, "
+# of a text: its counts, its groups, which of the block's pairs it uses and how often; and its share of the block's list of pairs
+ALIGNED = (
+    "n_a long, n_b long, n_groups long, n_links long, groups string, used array<int>, times array<int>, "
     "pairs array<long>, totals array<long>"
 )
 WORDS_AT_ONCE = 200
@@ -85,38 +88,15 @@ class Aligner:
         self.marks = [f"{i}{end}" for side, ends in ((self.bytes_a, ",|"), (self.bytes_b, ",;")) for i in range(len(side)) for end in ends]
         self.mark_sizes = np.array([len(m) for m in self.marks])
 
-    def _ends(self, side: int, ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Where tokens end in bytes: their reported end, or within a character what their own bytes say."""
-        total = np.cumsum(self.sizes[side][ids])
-        new = np.ones(len(ids), bool)  # tokens that begin where the last character ended
-        new[1:] = (starts[1:] >= np.maximum.accumulate(ends)[:-1]) & (ends[:-1] > starts[:-1])
-        first = np.maximum.accumulate(np.where(new, np.arange(len(ids)), 0))
-        inside = starts[first] + total - np.concatenate([[0], total])[first]
-        last = np.concatenate([new[1:], [True]])
-        return np.where(last, ends, inside)
-
     def _cut(self, words: Sequence[str]):
         """Ids and ends of both sides over the words, or None where a side's bytes are not the words'."""
-        texts = [" ".join(words[i : i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
-        data = "".join(f" {t}" for t in texts)
-        found = self.a.encode_batch([f" {t}" for t in texts], add_special_tokens=False)
-        a = _flat(f.ids for f in found)
-        points = np.frombuffer(data.encode("utf-32-le"), np.uint32)
-        at = np.concatenate([[0], np.cumsum(1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF))])
-        starts = np.cumsum([0, *(len(t) + 1 for t in texts)])  # in characters
-        spans = _flat(chain.from_iterable(f.offsets) for f in found).reshape(-1, 2)
-        spans = at[spans + np.repeat(starts[:-1], [len(f.ids) for f in found])[:, None]]
-
-        pieces = self.b.encode([t.encode() for t in texts], num_threads=1, return_type="offset_mapping")
-        b, sizes = _flat(p["ids"] for p in pieces), [len(p["ids"]) for p in pieces]
-        reported = _flat(chain.from_iterable(p["offsets"]) for p in pieces).reshape(-1, 2) + 1  # B adds the leading space itself
-        first = np.cumsum([0, *sizes])[:-1]
-        reported[first[np.array(sizes) > 0], 0] = 0
-        reported += np.repeat(at[starts[:-1]], sizes)[:, None]
-        data = data.encode()
+        texts = _joined(words)
+        data = "".join(f" {t}" for t in texts).encode()
+        a = _flat(f.ids for f in self.a.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False))
+        b = _flat(self.b.encode(texts, num_threads=1, out_type=int))  # B adds the leading space itself
         if any(b"".join(map(known.__getitem__, ids.tolist())) != data for known, ids in ((self.bytes_a, a), (self.bytes_b, b))):
             return None
-        return a, self._ends(0, a, *spans.T), b, self._ends(1, b, *reported.T), len(data)
+        return a, np.cumsum(self.sizes[0][a]), b, np.cumsum(self.sizes[1][b]), len(data)
 
     def align(self, words: Sequence[str]) -> Aligned:
         """Align words that each follow a space; a word that a side cannot give back has no tokens."""
@@ -152,6 +132,17 @@ class Aligner:
         return [written[i:j] for i, j in zip(bounds, bounds[1:])]
 
 
+def _joined(words: Sequence[str]) -> list[str]:
+    """The words in texts of a few hundred; white space at a word's end or beginning never meets another word's space."""
+    texts, held = [], []
+    for word in words:
+        if held and (len(held) == WORDS_AT_ONCE or held[-1][-1].isspace() or word[0].isspace()):
+            texts.append(" ".join(held))
+            held = []
+        held.append(word)
+    return [*texts, " ".join(held)]
+
+
 def _flat(parts: Iterable[Iterable[int]]) -> np.ndarray:
     return np.fromiter(chain.from_iterable(parts), np.int64)
 
@@ -161,13 +152,13 @@ def _aligner(byte_level: str, pieces: str) -> Aligner:
     return Aligner(byte_level, pieces)
 
 
-def _row(values, kind: pa.DataType | None = None) -> pa.Array:
-    """The values as the list of a single row."""
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values, kind))
+def _lists(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """Consecutive lists of the given sizes."""
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(values, kind))
 
 
-def _write_block(aligner: Aligner, texts: list[str | None], written: Callable[[str], str]) -> list[pa.Array]:
-    """One block of texts as the columns of ``BLOCK``, in one row."""
+def _align_block(aligner: Aligner, texts: list[str | None], written: Callable[[str], str]) -> list[pa.Array]:
+    """The columns of ``ALIGNED`` for one block of texts."""
     places: dict[str, int] = {}
     words = [[places.setdefault(w, len(places)) for w in BETWEEN_WORDS.split(t)] if t else [] for t in texts]
     known = aligner.align(list(places))
@@ -188,10 +179,13 @@ def _write_block(aligner: Aligner, texts: list[str | None], written: Callable[[s
     new = np.flatnonzero(np.diff(used, prepend=-1))
     times = np.diff(new, append=len(used))
     owner, used = used[new] // max(len(pair), 1), used[new] % max(len(pair), 1)
+    totals = np.bincount(used, times, len(pair)).astype(np.int64)
+    sizes = np.bincount(owner, minlength=len(texts))
+    shares = np.diff(np.arange(len(texts) + 1) * len(pair) // len(texts))
     return [
-        _row(list(np.diff(sums)), pa.list_(pa.int64())), _row([written(g) for g in groups], pa.string()),
-        _row(np.bincount(owner, minlength=len(texts)), pa.int32()), _row(used, pa.int32()), _row(times, pa.int32()),
-        _row(pair, pa.int64()), _row(np.bincount(used, times, len(pair)).astype(np.int64)),
+        *map(pa.array, np.diff(sums)), pa.array([written(g) for g in groups], pa.string()),
+        _lists(used, sizes, pa.int32()), _lists(times, sizes, pa.int32()),
+        _lists(pair, shares, pa.int64()), _lists(totals, shares, pa.int64()),
     ]
 
 
@@ -204,14 +198,13 @@ def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[order][new], place
 
 
-def _read_block(row: pa.RecordBatch) -> list[pa.Array]:
-    """The columns of ``RESULT`` for the texts of one block, whose pairs have been counted."""
-    column = lambda name: row.column(name).flatten()
-    sizes, used, times, n = (column(c).to_numpy() for c in ("sizes", "used", "times", "n"))
-    best = column("best").to_numpy(zero_copy_only=False)
-    upto = np.concatenate([[0], np.cumsum(sizes)])
-    sums = [np.concatenate([[0], np.cumsum(times * values[used], dtype=np.int64)])[upto] for values in (best, n)]
-    return [*(c.values for c in column("counts")), *(pa.array(np.diff(s)) for s in sums), column("groups")]
+def _count_links(texts: pa.Table, found: pa.Table) -> list[pa.Array]:
+    """``n_best`` and ``count_sum`` of one block's texts, from the corpus-wide counts of its pairs."""
+    found = found.sort_by("pair")
+    used, times = (pc.list_flatten(texts[c]).to_numpy() for c in ("used", "times"))
+    upto = np.concatenate([[0], np.cumsum(pc.list_value_length(texts["used"]).to_numpy())])
+    sums = (np.concatenate([[0], np.cumsum(times * found[c].to_numpy()[used], dtype=np.int64)]) for c in ("best", "n"))
+    return [pa.array(np.diff(s[upto])) for s in sums]
 
 
 def align_tokens(
@@ -236,37 +229,31 @@ def align_tokens(
     added = StructType.fromDDL(RESULT)
     gone = {text.lower(), *(n.lower() for n in added.names)}
     kept = StructType([f for f in docs.schema.fields if f.name.lower() not in gone])
-    rows = docs.select(F.struct(*[docs[n] for n in kept.names]).alias("row") if kept.names else F.struct(F.lit(0).alias("_")).alias("row"), docs[text].alias("text"))
-    schema = StructType.fromDDL("block long, rows array<int>, " + BLOCK)
-    schema["rows"].dataType.elementType = rows.schema["row"].dataType
+    row = F.struct(*[docs[n] for n in kept.names]) if kept.names else F.struct(F.lit(0).alias("_"))
+    rows = docs.select(row.alias("row"), docs[text].alias("text"))
+    schema = StructType([*StructType.fromDDL("block long"), rows.schema["row"], *StructType.fromDDL(ALIGNED)])
+    result = StructType(kept.fields + added.fields)
+    types = to_arrow_schema(result)
 
-    def write(batches):
+    def align(batches):
         aligner, part, count = _aligner(byte_level, pieces), TaskContext.get().partitionId(), 0
         for batch in batches:
             for block in blocks(batch, "text", BLOCK_BYTES):
-                rows = pa.ListArray.from_arrays(pa.array([0, len(block)], pa.int32()), block.column("row"))
-                columns = _write_block(aligner, block.column("text").to_pylist(), written)
-                yield pa.RecordBatch.from_arrays([pa.array([part << 32 | count]), rows, *columns], names=schema.names)
+                columns = _align_block(aligner, block.column("text").to_pylist(), written)
+                number = pa.array(np.full(len(block), part << 32 | count))
+                yield pa.RecordBatch.from_arrays([number, block.column("row"), *columns], names=schema.names)
                 count += 1
 
-    def read(batches):
-        for batch in batches:
-            for i in range(len(batch)):
-                one = batch.slice(i, 1)
-                rows = one.column("rows").flatten()
-                held = rows.flatten() if kept.names else []
-                yield pa.RecordBatch.from_arrays([*held, *_read_block(one)], names=[*kept.names, *added.names])
-
-    held = stored(rows.mapInArrow(write, schema), "token-blocks")
-    pairs = held.select(F.explode(F.arrays_zip("pairs", "totals")).alias("p")).groupBy(F.col("p.pairs").alias("pair")).agg(F.sum("p.totals").alias("n"))
-    pairs = stored(pairs, "token-pairs").withColumn("b", F.col("pair").bitwiseAND(0xFFFFFFFF))
+    def count(texts: pa.Table, found: pa.Table) -> pa.Table:
+        held = texts["row"].flatten() if kept.names else []
+        counts = [texts[c] for c in ("n_a", "n_b", "n_groups", "n_links")]
+        return pa.table([*held, *counts, *_count_links(texts, found), texts["groups"]], names=result.names).cast(types)
+
+    held = stored(rows.mapInArrow(align, schema), "aligned-texts")
+    listed = held.select("block", F.explode(F.arrays_zip("pairs", "totals")).alias("p")).select("block", F.col("p.pairs").alias("pair"), "p.totals")
+    pairs = stored(listed.groupBy("pair").agg(F.sum("totals").alias("n")), "token-pairs").withColumn("b", F.col("pair").bitwiseAND(0xFFFFFFFF))
     most = pairs.groupBy("b").agg(F.max("n").alias("most"))  # one row per id of B's vocabulary
-    pairs = pairs.join(F.broadcast(most), "b").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
-    asked = held.select("block", F.explode("pairs").alias("pair"))
-    answers = asked.join(pairs, "pair").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("pair", "n", "best"))).alias("found"))
-    counted = held.drop("pairs", "totals").join(answers, "block", "left")
-    nothing = F.array().cast("array<struct<pair: long, n: long, best: boolean>>")
-    found = F.coalesce("found", nothing)
-    return counted.select("rows", "counts", "groups", "sizes", "used", "times", found["n"].alias("n"), found["best"].alias("best")).mapInArrow(
-        read, StructType(kept.fields + added.fields)
-    )
+    pairs = pairs.join(F.broadcast(most), "b").select("pair", "n", (F.col("n") == F.col("most")).cast("long").alias("best"))
+    answers = listed.select(F.col("block").alias("asked_by"), "pair").join(pairs, "pair")
+    texts = held.drop("pairs", "totals")
+    return texts.groupBy("block").cogroup(answers.groupBy("asked_by")).applyInArrow(count, result)
