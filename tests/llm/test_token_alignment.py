@@ -10,6 +10,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from shoplake.llm import token_alignment
 from shoplake.llm.token_alignment import align_tokens
 
 A, B = (os.path.join(os.environ["TOKENIZER_DIR"], n) for n in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
@@ -72,5 +73,19 @@ def test_alignment_equals_a_walk_over_bytes(spark):
     assert sorted((str(r.doc_id), *r[2:]) for r in found) == sorted((str(r[0]), *p) for r, p in zip(rows, plain(TEXTS)))
 
 
+def test_white_space_at_the_end_of_a_text_leaves_the_next_text_alone(spark):
+    texts = ["ends in a space ", "next words", "and more  ", " begins with one", "ends in a line\n", "last"]  # made up for the test
+    found = align_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), A, B).collect()
+    assert [tuple(r[1:]) for r in sorted(found)] == plain(texts)
+
+
+def test_stored_rows_hold_one_text_each(spark, monkeypatch):
+    sizes, stored = [], token_alignment.stored
+    monkeypatch.setattr(token_alignment, "stored", lambda rows, name: sizes.append(stored(rows, name)) or sizes[-1])
+    docs = spark.range(500).selectExpr("id AS doc_id", "concat('text number ', id) AS text").coalesce(1)
+    assert align_tokens(docs, A, B).count() == 500
+    assert sizes[0].count() == 500
+
+
 def test_empty_table(spark):
     assert align_tokens(spark.createDataFrame([], "text string"), A, B).count() == 0
