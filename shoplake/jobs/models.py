@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from shoplake.jobs.reports import priced_orders
 from shoplake.operators.sessions import sessionize
+from shoplake.operators.sizing import with_known_size
 from shoplake.plans.clicks import distinct_events, identified_events
 from shoplake.sources.tables import feeds
 
@@ -129,7 +130,7 @@ def checkout_propensity_model(spark: SparkSession, root: str) -> DataFrame:
     sessions are held out, and the held-out area under the ROC curve is
     attached to every row.
     """
-    sessions = session_features(spark, root)
+    sessions = with_known_size(session_features(spark, root), "session-features")  # training and scoring read them many times
     bounds = sessions.agg(F.min(F.to_date("session_start")).alias("lo"), F.max(F.to_date("session_start")).alias("hi")).first()
     cutoff = bounds["lo"] + dt.timedelta(days=int((bounds["hi"] - bounds["lo"]).days * 0.8))
     _, scored, auc = train_propensity(sessions, cutoff)
