@@ -80,7 +80,7 @@ def segment_customers(features: DataFrame, k: int = SEGMENTS, seed: int = SEED)
 
 def customer_segments_kmeans(spark: SparkSession, root: str) -> DataFrame:
     """Customers grouped into behavioural segments by order value, order frequency and click activity."""
-    return segment_customers(customer_features(spark, root))
+    return segment_customers(with_known_size(customer_features(spark, root), "customer-features"))
 
 
 def session_features(spark: SparkSession, root: str) -> DataFrame:

@@ -55,3 +55,9 @@ def test_propensity_beats_chance_on_held_out_sessions(spark, small_root):
     _, scored, auc = models.train_propensity(sessions, dt.date(2024, 3, 1))
     assert scored.where("split = 'test'").count() > 100
     assert auc > 0.6
+
+
+def test_features_are_computed_once(spark, tiny_root, capsys):
+    for job, step in ((models.checkout_propensity_model, "Window"), (models.customer_segments_kmeans, "Join")):
+        job(spark, tiny_root).explain()
+        assert step not in capsys.readouterr().out
