@@ -1,15 +1,10 @@
-"""Near-duplicate embeddings by a subspace pigeonhole join.
-
-Unit vectors are rotated at random and split into blocks of coordinates. If two
-vectors lie within a squared distance, then in at least one block they lie
-within that block's share of it. So each block alone is range-joined under its
-share, and every pair that any block finds is verified by its cosine.
-
-In each block, a tree of coordinate cuts fitted on a bounded sample of vectors
-sends near vectors to the same leaf. Full leaves are dealt over several tiles.
-Only tiles whose leaves come close enough are compared, two tiles to a task, so
-no task grows with the data or with a crowded region. Tiles return link counts
-and a few edges that keep linked vectors connected, not the pairs themselves.
+"""Near-duplicate embeddings: all vectors compared, tile by tile.
+
+Vectors are dealt over tiles of bounded size, and each pair of tiles is one task.
+There a product in single precision finds what may link, and the cosine in double
+precision decides. Each vector travels once per tile, not once per pair, and no
+task grows with the data. Tasks return link counts and a few edges that keep
+linked vectors connected, not the pairs themselves.
 """
 
 from __future__ import annotations
@@ -24,7 +19,8 @@ from pyspark.sql.types import FloatType
 
 from shoplake.llm.graph import components, stored
 
-STRIP = 512  # rows of a tile compared at once
+STRIP = 128  # rows of a tile compared at once
+LEAST_TILES = 8  # so that few vectors are spread over tasks too
 LINKS = "id long, links long, other long"
 
 
@@ -34,83 +30,28 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-class SubspaceTrees:
-    """The rotation, and for each block the cuts that lead a vector to its leaf."""
-
-    def __init__(self, sample: np.ndarray, blocks: int, depth: int, squared_distance: float):
-        dims = sample.shape[1]
-        self.rotation = np.linalg.qr(np.random.default_rng(11).normal(size=(dims, dims)))[0]
-        self.parts = np.array_split(np.arange(dims), min(blocks, dims))
-        self.budgets = [squared_distance * len(p) / dims for p in self.parts]
-        self.depth = depth
-        rotated = sample @ self.rotation
-        self.cuts = [self._fit(rotated[:, part]) for part in self.parts]
-
-    def _fit(self, points: np.ndarray) -> np.ndarray:
-        """The threshold of each inner node; level by level, cuts take the coordinates in turn."""
-        cuts, leaf = np.zeros(1 << self.depth), np.ones(len(points), np.int64)
-        for level in range(self.depth):
-            values = points[:, level % points.shape[1]]
-            for node in range(1 << level, 2 << level):
-                inside = values[leaf == node]
-                cuts[node] = np.median(inside) if len(inside) else 0.0
-            leaf = 2 * leaf + (values > cuts[leaf])
-        return cuts
-
-    def leaves(self, rotated: np.ndarray, block: int) -> np.ndarray:
-        points, leaf = rotated[:, self.parts[block]], np.ones(len(rotated), np.int64)
-        for level in range(self.depth):
-            leaf = 2 * leaf + (points[:, level % points.shape[1]] > self.cuts[block][leaf])
-        return leaf - (1 << self.depth)
-
-    def near_leaves(self, block: int) -> list[tuple[int, int]]:
-        """Pairs of leaves, each with itself too, whose regions are within the block's budget."""
-        n, width = 1 << self.depth, len(self.parts[block])
-        low, high = np.full((n, width), -2.0), np.full((n, width), 2.0)
-        for leaf in range(n):
-            for level in range(self.depth):
-                node, side = (leaf + n) >> (self.depth - level), (leaf >> (self.depth - level - 1)) & 1
-                bound, pick = (low, np.maximum) if side else (high, np.minimum)
-                at = level % width
-                bound[leaf, at] = pick(bound[leaf, at], self.cuts[block][node])
-        found = []
-        for leaf in range(n):
-            gap = np.maximum(0, np.maximum(low[leaf:] - high[leaf], low[leaf] - high[leaf:]))
-            found += [(leaf, leaf + int(k)) for k in np.flatnonzero((gap**2).sum(1) <= self.budgets[block] * 1.001)]
-        return found
-
-
-def _links(left: np.ndarray, right: np.ndarray, trees: SubspaceTrees, block: int, cosine: float):
-    """Rows and columns that may link, and which of them do, for pairs first found in this block."""
-    part = trees.parts[block]
-    a, b = left[0][:, part], right[0][:, part]
-    one, other = np.ones((len(a), 1)), np.ones((len(b), 1))  # so that one product holds minus half the squared distance
-    a = np.hstack([a, (a**2).sum(1, keepdims=True) / -2, one]).astype(np.float32)
-    b = np.hstack([b, other, (b**2).sum(1, keepdims=True) / -2]).astype(np.float32)
-    near = a @ b.T >= trees.budgets[block] / -2 - 1e-5
+def _links(left: np.ndarray, right: np.ndarray, rough: tuple[np.ndarray, np.ndarray], cosine: float):
+    """Rows and columns that link with any, and which of them do; ``rough`` has both sides in single precision."""
+    near = rough[0] @ rough[1].T >= cosine - 1e-5 - 1e-7 * left.shape[1]
     rows, cols = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
-    linked = left[1][rows] @ right[1][cols].T >= cosine
-    for k in range(block + 1):
-        a, b = left[0][rows][:, trees.parts[k]], right[0][cols][:, trees.parts[k]]
-        within = (a**2).sum(1)[:, None] + (b**2).sum(1) - 2 * (a @ b.T) <= trees.budgets[k] + 1e-12
-        linked &= within if k == block else ~within
-    return rows, cols, linked
+    return rows, cols, left[rows] @ right[cols].T >= cosine
 
 
-def _join_tiles(trees: SubspaceTrees, cosine: float, kind: str):
-    """For a group of two tiles: link counts, and edges that keep what is linked connected."""
+def _join_tiles(cosine: float, kind: str):
+    """For a group of one or two tiles: link counts, and edges that keep what is linked connected."""
 
     def join(group: pd.DataFrame) -> pd.DataFrame:
-        unit = _unit(np.stack([np.frombuffer(p, kind) for p in group.payload]))
-        rotated, home = unit @ trees.rotation, group.side.to_numpy() == 0
-        same, block = bool(group.same.iloc[0]), int(group.block.iloc[0])
+        unit = _unit(np.frombuffer(b"".join(group.payload), kind).reshape(len(group), -1))
+        rough = unit.astype(np.float32)
+        same, home = bool((group.a == group.b).iloc[0]), (group.tile == group.a).to_numpy()
         ids, copies = group.id.to_numpy(), group.copies.to_numpy()
         first = np.flatnonzero(home)
         other = first if same else np.flatnonzero(~home)
+        unit_other, rough_other = unit[other], rough[other]
         links, edges = np.zeros(len(group), np.int64), []
         for at in range(0, len(first), STRIP):
             strip = first[at : at + STRIP]
-            rows, cols, linked = _links((rotated[strip], unit[strip]), (rotated[other], unit[other]), trees, block, cosine)
+            rows, cols, linked = _links(unit[strip], unit_other, (rough[strip], rough_other), cosine)
             rows, cols = strip[rows], other[cols]
             if same:
                 linked &= rows[:, None] != cols
@@ -139,38 +80,20 @@ def _forest(rows: np.ndarray, cols: np.ndarray, linked: np.ndarray) -> tuple[np.
         low_rows, low_cols = new_rows, new_cols
 
 
-def _joined(distinct: DataFrame, total: int, kind: str, cosine: float, blocks: int, tile_rows: int, sample_rows: int) -> DataFrame:
+def _joined(distinct: DataFrame, total: int, kind: str, cosine: float, tile_rows: int) -> DataFrame:
     """Link counts and connecting edges among ``total`` distinct vectors of one length."""
-    sample = distinct.orderBy(F.xxhash64("id")).select("vector").limit(sample_rows).toPandas()
-    sample = _unit(np.stack(sample.vector.map(np.asarray)))
-    depth = min(10, max(0, math.ceil(math.log2(total / tile_rows))))
-    trees = SubspaceTrees(sample, blocks, depth, 2 - 2 * cosine + 1e-9)
+    tiles = max(LEAST_TILES, math.ceil(total / tile_rows))
 
-    def place(batches):
+    def pack(batches):
         for batch in batches:
-            raw = np.stack(batch.vector.map(np.asarray)).astype(kind)
-            rotated = _unit(raw) @ trees.rotation
-            payload = [v.tobytes() for v in raw]
-            for block in range(len(trees.parts)):
-                yield pd.DataFrame({"id": batch.id, "copies": batch.copies, "payload": payload, "block": block, "leaf": trees.leaves(rotated, block)})
-
-    placed = distinct.mapInPandas(place, "id long, copies long, payload binary, block int, leaf int")
-    sizes = {(r.block, r.leaf): math.ceil(r["count"] / tile_rows) for r in placed.groupBy("block", "leaf").count().collect()}
-    spark = distinct.sparkSession
-    tiles = spark.createDataFrame([(*k, n) for k, n in sizes.items()], "block int, leaf int, tiles int")
-    near = [(b, x, y, sizes[b, x], sizes[b, y]) for b in range(len(trees.parts)) for x, y in trees.near_leaves(b) if (b, x) in sizes and (b, y) in sizes]
-    pairs = (
-        spark.createDataFrame(near, "block int, a int, b int, na int, nb int")
-        .withColumn("ta", F.explode(F.sequence(F.lit(0), F.col("na") - 1)))
-        .withColumn("tb", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)))
-        .where("a < b OR ta <= tb")
-        .withColumn("same", F.expr("a = b AND ta = tb"))
-    )
-    one = pairs.select("block", "a", "ta", "b", "tb", "same", F.col("a").alias("leaf"), F.col("ta").alias("tile"), F.lit(0).alias("side"))
-    two = pairs.where("NOT same").select("block", "a", "ta", "b", "tb", "same", F.col("b").alias("leaf"), F.col("tb").alias("tile"), F.lit(1).alias("side"))
-    dealt = placed.join(F.broadcast(tiles), ["block", "leaf"]).withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int"))
-    met = dealt.join(one.union(two), ["block", "leaf", "tile"])
-    return met.groupBy("block", "a", "ta", "b", "tb").applyInPandas(_join_tiles(trees, cosine, kind), LINKS)
+            payload = [np.asarray(v, kind).tobytes() for v in batch.vector]
+            yield pd.DataFrame({"id": batch.id, "copies": batch.copies, "payload": payload})
+
+    packed = distinct.select("id", "copies", "vector").mapInPandas(pack, "id long, copies long, payload binary")
+    dealt = packed.withColumn("tile", F.pmod(F.xxhash64("id"), F.lit(tiles)).cast("int"))
+    met = dealt.withColumn("with", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
+    met = met.select("id", "copies", "payload", "tile", F.least("tile", "with").alias("a"), F.greatest("tile", "with").alias("b"))
+    return met.groupBy("a", "b").applyInPandas(_join_tiles(cosine, kind), LINKS)
 
 
 def link_embeddings(
@@ -178,9 +101,7 @@ def link_embeddings(
     key: str = "vec_id",
     embedding: str = "embedding",
     cosine: float = 0.95,
-    blocks: int = 4,
-    tile_rows: int = 8192,
-    sample_rows: int = 20_000,
+    tile_rows: int = 32_768,
 ) -> DataFrame:
     """One row per input row: its key, ``n_links``, ``component_id`` and ``kept``.
 
@@ -191,7 +112,7 @@ def link_embeddings(
     nothing. Vectors of different lengths are never linked, and each length is
     joined by itself, so lengths should be few. Keys should be distinct longs;
     equal vectors are joined once and counted as often as they occur.
-    ``sample_rows`` bounds only the sample that places the tree's cuts.
+    ``tile_rows`` bounds the memory of a task; larger tiles mean less to shuffle.
     """
     floats = F.col(embedding).cast("array<double>")
     ok = F.forall(floats, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(floats, lambda x: x != 0)
@@ -203,7 +124,7 @@ def link_embeddings(
     kind = "float32" if vectors.schema[embedding].dataType.elementType == FloatType() else "float64"
     found = vectors.sparkSession.createDataFrame([], LINKS)
     for length, total in lengths:
-        found = found.union(_joined(distinct.where(F.col("length") == length), total, kind, cosine, blocks, tile_rows, sample_rows))
+        found = found.union(_joined(distinct.where(F.col("length") == length), total, kind, cosine, tile_rows))
     found = stored(found, "embedding-links")
 
     groups = components(found.where("other >= 0").select(F.col("id").alias("u"), F.col("other").alias("v")))
