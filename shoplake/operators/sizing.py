@@ -26,5 +26,11 @@ def set_aside(df: DataFrame, bad: Column, name: str) -> DataFrame:
     """
     path = work_dir(df.sparkSession, name)
     marked = df.withColumn("quarantined", F.coalesce(bad, F.lit(False)))
-    marked.write.partitionBy("quarantined").parquet(path)
+    conf, writers = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(writers)
+    conf.set(writers, 4)  # a task keeps both folders' files open instead of sorting its rows by folder first
+    try:
+        marked.write.partitionBy("quarantined").parquet(path)
+    finally:
+        conf.set(writers, before)
     return df.sparkSession.read.schema(marked.schema).parquet(path).where("quarantined").drop("quarantined")

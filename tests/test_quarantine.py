@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shoplake.jobs import clicks, orders
@@ -46,6 +47,15 @@ def test_bad_clicks_and_files(spark, tmp_path):
     assert [tuple(r) for r in found.where("source = 'arrays'").collect()] == [("arrays", "broken.json", None, "invalid_json")]
 
 
+def test_rows_are_not_sorted_to_set_some_aside(spark, monkeypatch):
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    write, before = DataFrameWriter.parquet, spark.conf.get(setting)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **k: (seen.append(int(spark.conf.get(setting))), write(self, *a, **k)))
+    assert sorted(r.id for r in set_aside(spark.range(100), F.col("id") % 40 == 1, "mixed").collect()) == [1, 41, 81]
+    assert seen[0] >= 2  # one file of each kind is open at once
+    assert spark.conf.get(setting) == before
+
+
 def test_nothing_to_set_aside(spark):
     assert set_aside(spark.range(3), F.col("id") > 5, "clean").count() == 0
     assert set_aside(spark.range(0), F.col("id") > 5, "empty").count() == 0
