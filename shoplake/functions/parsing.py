@@ -74,9 +74,7 @@ def click_time(c: str | Column) -> Column:
     A trailing ``Z`` or offset is dropped without shifting the clock, because the
     producers append ``Z`` to local times. Unreadable text gives NULL.
     """
-    text = _col(c)
-    wall = F.regexp_extract(text, CLICK_TIME_PATTERN, 1)
-    return F.when(text.rlike(CLICK_TIME_PATTERN), wall.try_cast("timestamp_ntz"))
+    return F.regexp_extract(_col(c), CLICK_TIME_PATTERN, 1).try_cast("timestamp_ntz")  # no match gives an empty text, which is no time
 
 
 def rate_decimal(c: str | Column) -> Column:

@@ -9,15 +9,20 @@ through the daily chain's own loads, on the tables as stored.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.operators.incremental import replay_runs
+from shoplake.operators.sizing import with_known_size
 from shoplake.plans import history
 from shoplake.plans.gold import click_fact_rows, dim_date, order_fact_rows
 from shoplake.plans.refresh import LOADS, SILVER_TABLES, RawFeeds, daily_refresh, load_tables
+from shoplake.plans.silver import readable_clicks
 from shoplake.plans.storage import Warehouse
 from shoplake.session import work_dir
+from shoplake.sources.feeds import click_records
 from shoplake.sources.tables import feeds
 
 FEEDS = ("order_feed", "click_events", "click_payloads", "rate_files")
@@ -31,14 +36,22 @@ NEEDS = {
 }
 
 
+def stored_click_runs(click_events: DataFrame, click_payloads: DataFrame) -> DataFrame:
+    """As :func:`history.click_runs`, with the records read and checked once, however many tables follow from them."""
+    columns = ("event_id", "user_id", "event_type", "timestamp", "device", "event_date", "landed_at")
+    records = readable_clicks(click_records(click_events, click_payloads)).select(*columns)
+    return replay_runs(with_known_size(records, "readable-clicks"))
+
+
 def catch_up(wh: Warehouse, landed: Sequence[DataFrame], names: Sequence[str]) -> None:
     """Write these tables as the daily runs leave them after everything in ``landed``, given in the order of ``FEEDS``."""
     orders, lines, arrays, rates = landed
+    clicks = cache(lambda: stored_click_runs(lines, arrays))
     makers = {
         "silver_orders": lambda: history.silver_orders_final(orders),
-        "silver_clickstream": lambda: history.silver_clickstream_final(lines, arrays),
+        "silver_clickstream": lambda: history.silver_clickstream_final(lines, arrays, clicks()),
         "silver_exchange_rate": lambda: history.silver_rates_final(rates),
-        "dim_customer": lambda: history.dim_customer_final(orders, lines, arrays),
+        "dim_customer": lambda: history.dim_customer_final(orders, lines, arrays, clicks_tagged=clicks()),
         "dim_date": lambda: dim_date(wh.spark),
         "dim_exchange_rates": lambda: history.dim_exchange_rates_final(rates),
         "fact_orders": lambda: order_fact_rows(wh.read("silver_orders")),

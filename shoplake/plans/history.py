@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.keys import surrogate_key
 from shoplake.operators.dedupe import latest_per_key, latest_per_key_keep_null
 from shoplake.operators.incremental import replay_runs, run_marks
+from shoplake.operators.sizing import with_known_size
 from shoplake.plans.gold import (
     DIM_CUSTOMER_COLUMNS,
     click_fact_rows,
@@ -127,19 +128,19 @@ def visible_customer_rows(
     orders_tagged: DataFrame | None = None,
     clicks_tagged: DataFrame | None = None,
 ) -> DataFrame:
-    """Ids each dimension run reads, with the run's date and the side (``o`` or ``c``) that saw them."""
+    """Ids each dimension run reads, once per folder date, with the run's date and the side (``o`` or ``c``) that saw them."""
     spark = order_feed.sparkSession
     orders_tagged = order_runs(order_feed) if orders_tagged is None else orders_tagged
     clicks_tagged = click_runs(click_events, click_payloads) if clicks_tagged is None else clicks_tagged
     orders = orders_tagged.where("loaded")
     # each run's silver upsert keeps one row per order
     orders = latest_per_key(
-        orders.drop("mark_before", "loaded"), ["landing_day", "order_id"], list(ORDER_PREFERENCE)
+        orders.select("landing_day", "order_id", "customer_id", *ORDER_PREFERENCE), ["landing_day", "order_id"], list(ORDER_PREFERENCE)
     ).select("landing_day", "event_date", F.col("customer_id").cast("string").alias("cid"), F.lit("o").alias("side"))
     clicks = clicks_tagged.where("loaded").select(
         "landing_day", "event_date", F.col("user_id").alias("cid"), F.lit("c").alias("side")
     )
-    batch_rows = orders.unionByName(clicks)
+    batch_rows = with_known_size(orders.unionByName(clicks).distinct(), "customers-by-run")
     loaded_marks = run_marks(batch_rows.withColumn("landed_at", F.col("landing_day").cast("timestamp_ntz")))
     per_run = batch_rows.groupBy("landing_day").agg(F.max("event_date").alias("batch_max"))
     schedule = loaded_marks.join(per_run, "landing_day", "left").select(

@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplake.jobs import audit, backfill, erasure, gold
-from shoplake.plans.catch_up import FEEDS, refreshed
+from shoplake.plans import history
+from shoplake.plans.catch_up import FEEDS, refreshed, stored_click_runs
 from shoplake.plans.check_history import check_history
 from shoplake.plans.storage import Warehouse
 from shoplake.session import work_dir
 from shoplake.sources.feeds import click_array_records
 from shoplake.sources.tables import feeds
+from tests import golden
 
 
 def same(a, b):
@@ -75,3 +77,16 @@ def test_erasing_from_a_file_keeps_all_other_events(spark):
     got = {r.file_id: r for r in erasure.erase_from_arrays(files, [17]).collect()}
     assert got[0].body == "[" + kept + ",\nnull]" and (got[0].records, got[0].erased) == (4, 2)
     assert [got[i].body for i in range(1, 5)] == [bodies[1], "", bodies[3], "[]"]
+
+
+def test_a_busy_customer_is_one_row_per_run_and_folder(spark):
+    orders, lines, arrays, _ = golden.landing_tables(spark)
+    seen = history.visible_customer_rows(orders, lines.union(lines), arrays)
+    assert seen.count() == seen.distinct().count() > 0
+
+
+def test_clicks_are_read_once_for_all_tables(spark, tiny_root):
+    lines, arrays = feeds(spark, tiny_root, "click_events", "click_payloads")
+    runs = stored_click_runs(lines, arrays)
+    assert not {*runs.inputFiles()} & {*lines.inputFiles(), *arrays.inputFiles()}
+    assert same(runs, history.click_runs(lines, arrays).select(*runs.columns))
