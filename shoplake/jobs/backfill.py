@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.parsing import click_time
 from shoplake.operators.incremental import replay_runs
+from shoplake.operators.sizing import with_known_size
 from shoplake.plans import history
 from shoplake.plans.catch_up import FEEDS, refreshed
 from shoplake.plans.gold import click_fact_rows, customer_profile, customers_seen, order_fact_rows, rate_dimension_rows
@@ -37,22 +38,24 @@ def load_late_files(wh: Warehouse, landed: list[DataFrame]) -> None:
 
     # whole days are written again from their files, so repeats stay and none is doubled
     records = click_records(click_events, click_payloads)
-    days = _days(history.click_runs(click_events, click_payloads).where(late))
+    unreadable = F.col("timestamp").isNotNull() & click_time("timestamp").isNull()
+    arrivals = records.select(F.to_date("landed_at").alias("landed_at"), "event_date", unreadable.alias("unreadable")).distinct()
+    arrivals = with_known_size(arrivals, "click-arrivals")  # bounded by the calendar, and all that the run rule needs
+    days = _days(replay_runs(arrivals.where("NOT unreadable")).where(late))
     clicks = type_clicks(readable_clicks(records))
     wh.replace_days("silver_clickstream", clicks, days)
     wh.replace_days("fact_clickstream", click_fact_rows(clicks), days)
-    unreadable = records.where(F.col("timestamp").isNotNull() & click_time("timestamp").isNull())
-    wh.replace_days("quarantine_clicks", unreadable, _days(replay_runs(unreadable).where(late)) + days)
+    wh.replace_days("quarantine_clicks", records.where(unreadable), _days(replay_runs(arrivals.where("unreadable")).where(late)) + days)
     wh.rebuild("quarantine_files", invalid_click_files(click_payloads))
 
     lines = type_rates(history.rate_runs(rate_files).where(late))
     stored = wh.read("silver_exchange_rate")
     replaced = stored.join(lines.select("rate_date", "currency").distinct(), ["rate_date", "currency"], "left_semi")
-    days = sorted({*_days(lines), *_days(replaced)})
+    rate_days = sorted({*_days(lines), *_days(replaced)})
     rates = silver_rates_all(rate_files)
-    wh.replace_days("silver_exchange_rate", rates, days)
-    _add_rates(wh, rate_dimension_rows(rates.where(F.col("event_date").isin(days))))
-    _add_customers(wh, orders, clicks.where(F.col("event_date").isin(_days(history.click_runs(click_events, click_payloads).where(late)))))
+    wh.replace_days("silver_exchange_rate", rates, rate_days)
+    _add_rates(wh, rate_dimension_rows(rates.where(F.col("event_date").isin(rate_days))))
+    _add_customers(wh, orders, clicks.where(F.col("event_date").isin(days)))
     orders.unpersist()
 
 
