@@ -18,7 +18,9 @@ from shoplake.functions.keys import date_id, surrogate_key
 from shoplake.functions.parsing import order_time
 from shoplake.operators.dedupe import latest_per_key, latest_per_key_keep_null
 from shoplake.operators.quality import STAR_CHECKS, Check
+from shoplake.operators.sizing import with_known_size
 from shoplake.plans import history
+from shoplake.plans.catch_up import stored_click_runs
 from shoplake.plans.gold import PROFILES, dim_date
 from shoplake.plans.silver import ORDER_PREFERENCE, RATE_PREFERENCE, type_rates
 
@@ -26,7 +28,7 @@ from shoplake.plans.silver import ORDER_PREFERENCE, RATE_PREFERENCE, type_rates
 def star_versions(landed: Sequence[DataFrame]) -> dict[str, DataFrame]:
     """The checked columns of every gold row that ever stood, with its first run ``since`` and the run ``until`` that replaced it."""
     order_feed, click_events, click_payloads, rate_files = landed
-    orders_tagged, clicks_tagged = history.order_runs(order_feed), history.click_runs(click_events, click_payloads)
+    orders_tagged, clicks_tagged = history.order_runs(order_feed), stored_click_runs(click_events, click_payloads)
     never = F.lit(None).cast("date").alias("until")
     exports = latest_per_key(
         orders_tagged.where("loaded").drop("mark_before", "loaded"), ["landing_day", "order_id"], list(ORDER_PREFERENCE)
@@ -90,7 +92,7 @@ def _changes(check: Check, tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def check_history(landed: Sequence[DataFrame], checks: Sequence[Check] = STAR_CHECKS) -> DataFrame:
     """Every check's failures after the run of every landing day."""
-    tables = star_versions(landed)
+    tables = {name: with_known_size(rows, f"versions-{name}") for name, rows in star_versions(landed).items()}  # read by several checks
     names = F.array(*[F.struct(F.lit(c.table).alias("table_name"), F.lit(c.column).alias("column_name"), F.lit(c.kind).alias("check_name")) for c in checks])
     days = reduce(DataFrame.union, [t.select(F.to_date("landed_at").alias("landing_day")) for t in landed]).distinct()
     grid = days.select("landing_day", F.explode(names).alias("c"), F.lit(0).cast("bigint").alias("change"))
